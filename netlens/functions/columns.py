@@ -22,6 +22,18 @@ _LOCAL_TIME = r"^\s*[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\s+[0-9]{1,2}:[0-9]{1,2}:[0-9]
 SIZE_UNITS = ["B", "KB", "MB", "GB", "TB", "PB", "EB"]
 
 
+def as_instant(df, col: str) -> Column:
+    """An instant column from ``col``; a zone-less timestamp is read as UTC wall time.
+
+    Independent of the session zone: the zone-less value is printed and
+    re-read with an explicit UTC offset.
+    """
+    dtype = df.schema[col].dataType.typeName()
+    if dtype == "timestamp_ntz":
+        return F.concat(F.col(col).cast("string"), F.lit("+00:00")).cast("timestamp")
+    return F.col(col).cast("timestamp")
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant, independent of the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

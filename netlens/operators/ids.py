@@ -75,9 +75,14 @@ def parsed(lines: DataFrame) -> DataFrame:
 
 
 def decoded(lines: DataFrame) -> DataFrame:
-    """One typed row per line that is a JSON object (copies kept), with the raw ``j`` struct."""
+    """One typed row per line that is a JSON object (copies kept), with its raw
+    ``_dns`` and ``_flow`` bodies for the companion tables."""
+    return decoded_from_parsed(parsed(lines))
+
+
+def decoded_from_parsed(parsed_lines: DataFrame) -> DataFrame:
     j = F.col("j")
-    rows = parsed(lines).where(F.col("is_object")).select(
+    rows = parsed_lines.where(F.col("is_object")).select(
         F.sha1(F.col("line")).alias("event_hash"),
         _instant(j.timestamp).alias("timestamp"),
         j.flow_id.alias("flow_id"), j.in_iface.alias("in_iface"), j.event_type.alias("event_type"),
@@ -140,10 +145,14 @@ def ids_flows(lines: DataFrame) -> DataFrame:
 
 def rejects(lines: DataFrame) -> DataFrame:
     """IDS lines that are not one JSON object: feed, file_name, line_no, line, reason."""
+    return rejects_from_parsed(parsed(lines))
+
+
+def rejects_from_parsed(parsed_lines: DataFrame) -> DataFrame:
     strict = F.try_parse_json(F.col("line"))
     # An object that still failed has text after its closing brace.
     reason = (F.when(F.col("line").rlike(r"^\s*$"), F.lit(BLANK))
               .when(strict.isNull() | F.schema_of_variant(strict).startswith("OBJECT"), F.lit(INVALID_JSON))
               .otherwise(F.lit(NOT_AN_OBJECT)))
-    return (parsed(lines).where(~F.col("is_object"))
+    return (parsed_lines.where(~F.col("is_object"))
             .select(F.lit("ids").alias("feed"), "file_name", "line_no", "line", reason.alias("reason")))

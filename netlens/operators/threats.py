@@ -23,7 +23,8 @@ URL_ACTIONS = ["allow", "alert", "block", "continue", "override"]
 
 
 def _window(df: DataFrame, now: datetime, length: timedelta | None) -> DataFrame:
-    return df.where(trailing_window(length, now))
+    date_col = "event_date" if "event_date" in df.columns else None
+    return df.where(trailing_window(length, now, date_col=date_col))
 
 
 def non_url_threats(threat: DataFrame, now: datetime, length: timedelta | None = DAY) -> DataFrame:

@@ -29,7 +29,9 @@ def _volume(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def in_window(df: DataFrame, now: datetime, length: timedelta | None = DAY) -> DataFrame:
-    return df.where(trailing_window(length, now))
+    """Rows of the trailing window; on stored tables the date bound prunes partitions."""
+    date_col = "event_date" if "event_date" in df.columns else None
+    return df.where(trailing_window(length, now, date_col=date_col))
 
 
 def kpis(traffic: DataFrame, threat: DataFrame, url: DataFrame, now: datetime,
