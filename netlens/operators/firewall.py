@@ -278,6 +278,28 @@ def _prefilter(lines: DataFrame, log_type: str) -> DataFrame:
     return lines.where(F.instr(F.col("line"), log_type) > 0)
 
 
+def _key_parts(route: str) -> list[Column]:
+    """The parts of a record's ID, from the routed record's fields."""
+    t = F.col("id_time")
+    if route == "traffic":
+        return [F.lit("traffic"), t, lenient_int(field(22)), text_field(7), text_field(8),
+                lenient_int(field(24), "int"), lenient_int(field(25), "int")]
+    if route == "threat":
+        return [F.lit("threat"), t, text_field(31), text_field(4), text_field(30), lenient_int(field(22)),
+                text_field(7), text_field(8)]
+    if route == "url":
+        return [F.lit("url"), t, text_field(32), text_field(31), text_field(30), text_field(7), text_field(8)]
+    return [F.lit("system"), t, text_field(7), text_field(10)]
+
+
+def record_keys(rt: DataFrame) -> DataFrame:
+    """``route``, ``serial``, ``event_id`` and ``timestamp`` of every accepted record, in one pass."""
+    event_id = F.lit(None).cast("string")
+    for route in ROUTES.values():
+        event_id = F.when(F.col("route") == route, sha1_of_parts(*_key_parts(route))).otherwise(event_id)
+    return rt.where(F.col("route").isNotNull()).select("route", "serial", event_id.alias("event_id"), "timestamp")
+
+
 def rejects(lines: DataFrame, zone: str = DEVICE_ZONE) -> DataFrame:
     """Firewall lines that yield no record: feed, file_name, line_no, line, reason."""
     return (routed(lines, zone).where(F.col("reason").isNotNull())
