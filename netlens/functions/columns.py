@@ -18,6 +18,10 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 # Device wall-clock time as firewalls print it: yyyy/M/d H:m:s, fields may be unpadded.
 _LOCAL_TIME = r"^\s*[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\s+[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\s*$"
 
+# The characters that count as white space around a value (Unicode white space).
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004"
+              "\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
 # Units of the readable byte size, in steps of 1024.
 SIZE_UNITS = ["B", "KB", "MB", "GB", "TB", "PB", "EB"]
 
@@ -34,6 +38,11 @@ def as_instant(df, col: str) -> Column:
     return F.col(col).cast("timestamp")
 
 
+def strip_space(col: Column) -> Column:
+    """The text without surrounding white space (only the ends are examined)."""
+    return F.btrim(col, F.lit(WHITESPACE))
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant, independent of the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -26,6 +26,7 @@ from netlens.functions.columns import (
     lenient_int,
     local_time_parts,
     sha1_of_parts,
+    strip_space,
     utc_date,
 )
 
@@ -39,9 +40,6 @@ PAYLOAD_START = r"(?<![0-9])1,[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]
 CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
 # Parts of a quoted field: the quoted content, and any text after the closing quote.
 QUOTED_FIELD = r'(?s)^"((?:[^"]++|"")*+)(?:"(.*))?$'
-# Surrounding white space, as a line is stripped before decoding.
-EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
-
 # Minimum field count of each handled record type, and the table it feeds.
 MIN_FIELDS = {"TRAFFIC": 35, "THREAT": 35, "URL": 33, "SYSTEM": 11}
 ROUTES = {"TRAFFIC": "traffic", "THREAT": "threat", "URL": "url", "SYSTEM": "system"}
@@ -56,8 +54,9 @@ BAD_TIMESTAMP = "bad_timestamp"
 
 def strip_frame(line: Column) -> Column:
     """The CSV payload of a syslog line, or NULL when the line has none."""
-    stripped = F.regexp_replace(line, EDGE_SPACE, "")
-    unframed = F.regexp_replace(stripped, r"^<[^>]*>", "")
+    stripped = strip_space(line)
+    close = F.instr(stripped, ">")
+    unframed = F.when(stripped.startswith("<") & (close > 1), F.substr(stripped, close + 1)).otherwise(stripped)
     start = F.regexp_instr(unframed, F.lit(PAYLOAD_START))
     return F.when(start > 0, F.substr(unframed, start))
 
@@ -188,7 +187,7 @@ def threat_rows(rt: DataFrame) -> DataFrame:
         text_field(14).alias("app"), lenient_int(field(22)).alias("session_id"),
         text_field(30).alias("action"), text_field(31).alias("threat_name"),
         F.when(combo.contains(","),
-               F.regexp_replace(F.regexp_extract(combo, r"(?s)^[^,]*,(.*)$", 1), EDGE_SPACE, ""))
+               strip_space(F.regexp_extract(combo, r"(?s)^[^,]*,(.*)$", 1)))
         .otherwise(F.lit("")).alias("subcategory"))
     df = df.select(
         "*",

@@ -17,8 +17,21 @@ LINE_COLUMNS = ["file_name", "line_no", "line"]
 
 
 def landed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A landed Parquet table ``<data_dir>/<name>.parquet``, spread over all cores."""
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session has cores.
+
+    Decoding is CPU-bound; a small file with few row groups would otherwise
+    run on a few cores. Large inputs already split into many partitions and
+    are returned untouched, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
