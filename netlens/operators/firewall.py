@@ -89,9 +89,12 @@ def records(lines: DataFrame, zone: str = DEVICE_ZONE) -> DataFrame:
     ``log_type``, ``subtype``, ``timestamp``, ``received`` and ``id_time`` (the
     device wall time with its UTC offset, as it enters record IDs).
     """
-    split = lines.select(
+    # The payload is projected first, where code generation evaluates the
+    # framing expressions once; the split then runs inside the Generate.
+    framed = lines.select(*lines.columns, strip_frame(F.col("line")).alias("_payload"))
+    split = framed.select(
         *lines.columns,
-        F.inline(F.array(F.struct(split_csv(strip_frame(F.col("line"))).alias("fields")))))
+        F.inline(F.array(F.struct(split_csv(F.col("_payload")).alias("fields")))))
     event_text = F.coalesce(F.nullif(field(6), F.lit("")), field(1))
     parts = split.select(
         *lines.columns, "fields",
