@@ -95,6 +95,13 @@ def decoded_from_parsed(parsed_lines: DataFrame) -> DataFrame:
     return rows.withColumn("event_date", utc_date(F.col("timestamp")))
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line once. A line's decode depends on its text alone, so
+    de-duplicating the raw text (a hash aggregate on one string, combined
+    map-side) gives one row per event hash and skips decoding copies."""
+    return lines.select("line").distinct()
+
+
 def distinct_events(rows: DataFrame) -> DataFrame:
     """One row per event hash. Copies of a line decode identically, so any copy
     may stand; partial aggregation drops copies map-side before the shuffle."""
@@ -132,15 +139,15 @@ def flows_from(rows: DataFrame) -> DataFrame:
 
 
 def ids_events(lines: DataFrame) -> DataFrame:
-    return events_from(distinct_events(decoded(lines)))
+    return events_from(decoded(distinct_lines(lines)))
 
 
 def ids_dns(lines: DataFrame) -> DataFrame:
-    return dns_from(distinct_events(decoded(lines).where(F.col("event_type") == "dns")))
+    return dns_from(decoded(distinct_lines(lines)))
 
 
 def ids_flows(lines: DataFrame) -> DataFrame:
-    return flows_from(distinct_events(decoded(lines).where(F.col("event_type") == "flow")))
+    return flows_from(decoded(distinct_lines(lines)))
 
 
 def rejects(lines: DataFrame) -> DataFrame:

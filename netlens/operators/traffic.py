@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netlens.functions.columns import blocked_action, floor_time, mib, readable_size
@@ -131,8 +131,8 @@ def top_apps(traffic: DataFrame, now: datetime, length: timedelta | None = DAY,
 
 
 def _with_share(counts: DataFrame, measure: str) -> DataFrame:
-    """Percentage share of each row; the input is already one row per group (small)."""
-    total = F.sum(measure).over(Window.partitionBy())
+    """Percentage share of each row of the total, the total being one scalar subquery."""
+    total = counts.agg(F.sum(measure)).scalar()
     return counts.withColumn("share", F.col(measure) * 100.0 / total)
 
 

@@ -10,7 +10,6 @@ from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from netlens.operators import hosts as h
 from netlens.operators import ids
@@ -34,24 +33,25 @@ class Decoded:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.lines = ids_lines(spark, data_dir)
-        self.rows = ids.decoded(self.lines)
+        self.rows = ids.decoded(ids.distinct_lines(self.lines))
 
     @property
     def events(self) -> DataFrame:
-        return ids.events_from(ids.distinct_events(self.rows))
+        return ids.events_from(self.rows)
 
     @property
     def dns(self) -> DataFrame:
-        return ids.dns_from(ids.distinct_events(self.rows.where(F.col("event_type") == "dns")))
+        return ids.dns_from(self.rows)
 
     @property
     def flows(self) -> DataFrame:
-        return ids.flows_from(ids.distinct_events(self.rows.where(F.col("event_type") == "flow")))
+        return ids.flows_from(self.rows)
 
     @property
     def anchor(self):
-        # Copies share their time, so the newest time needs no de-duplication.
-        return r.newest_event(self.rows)
+        # Copies share their time, so the newest time needs no de-duplication
+        # and is read straight from the decoded lines, without a shuffle.
+        return r.newest_event(ids.decoded(self.lines).select("timestamp"))
 
 
 # Decode jobs.

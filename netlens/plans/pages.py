@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.operators import health as hl
@@ -27,12 +27,17 @@ from netlens.sources.store import read_table
 
 
 def _section(name: str, df: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """A section's rows as (section, position, row JSON); sections are small (top-k or few groups)."""
+    """A section's rows as (section, position, row JSON).
+
+    Positions increase with the section's order (measures descending, then
+    every column); the sort is distributed, so a long section such as a
+    fleet's health history never gathers in one task.
+    """
     cols = df.columns
-    w = Window.orderBy(*[F.col(c).desc_nulls_last() for c in (order or [])], *cols) if order else \
-        Window.orderBy(*cols)
-    return df.select(F.lit(name).alias("section"), F.row_number().over(w).alias("position"),
-                     F.to_json(F.struct(*cols)).alias("row"))
+    keys = [F.col(c).desc_nulls_last() for c in (order or [])] + [F.col(c).asc_nulls_last() for c in cols]
+    return df.orderBy(*keys).select(F.lit(name).alias("section"),
+                                    F.monotonically_increasing_id().alias("position"),
+                                    F.to_json(F.struct(*cols)).alias("row"))
 
 
 def _page(sections: list[DataFrame]) -> DataFrame:
