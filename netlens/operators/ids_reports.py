@@ -42,12 +42,26 @@ def latest_scope(length: timedelta | None, anchor: Column, ts: str = "timestamp"
     return trailing_window(length, anchor, ts)
 
 
-def kpis(events: DataFrame, dns: DataFrame, anchor: Column, length: timedelta | None = DAY) -> DataFrame:
-    """Non-flow events, DNS rows and suppressed alerts of the window, in one aggregation."""
+def kpis(events: DataFrame, dns: DataFrame, anchor: Column, length: timedelta | None = DAY,
+         protocols: Iterable[str] | None = None, catalog: Iterable[str] | None = None) -> DataFrame:
+    """Non-flow events, DNS rows and suppressed alerts of the window, in one aggregation.
+
+    With a protocol selection the events are filtered by protocol and by the
+    source scope; DNS rows are restricted by the source scope only, which is
+    how a protocol choice reaches DNS.
+    """
     scope = latest_scope(length, anchor)
-    narrow = (events.where(scope).select(F.lit("event").alias("kind"), non_flow().alias("nf"),
+    window_events = events.where(scope)
+    events = scoped(events, anchor, length, protocols, catalog)
+    dns = dns.where(scope)
+    if protocols is not None:
+        chosen = set(protocols)
+        proper = catalog is None or not chosen >= set(catalog)
+        if chosen and proper:
+            dns = scope_sources(dns, window_events, chosen)
+    narrow = (events.select(F.lit("event").alias("kind"), non_flow().alias("nf"),
                                          alert_predicate().alias("al"))
-              .unionByName(dns.where(scope).select(F.lit("dns").alias("kind"), F.lit(False).alias("nf"),
+              .unionByName(dns.select(F.lit("dns").alias("kind"), F.lit(False).alias("nf"),
                                                    F.lit(False).alias("al"))))
     kind = F.col("kind")
     return narrow.agg(

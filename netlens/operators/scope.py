@@ -22,8 +22,10 @@ WINDOWS = {
     "7d": timedelta(days=7), "all": None,
 }
 
-# Named protocol presets; "all" and "custom" are handled by the caller.
+# Application protocols of the "web" preset.
 WEB_PROTOCOLS = ("http", "tls", "quic")
+# Named protocol presets of the IDS scope.
+PRESETS = ("all", "no_dns", "alerts_only", "web")
 
 # The unknown-ethertype rule that alert reports suppress by default.
 ETHERTYPE_UNKNOWN = "ENGINE Ethertype unknown"
@@ -74,6 +76,25 @@ def protocol_label(col: str = "app_proto") -> Column:
     return F.coalesce(F.col(col), F.lit(NO_PROTOCOL))
 
 
+def preset_protocols(preset: str, catalog: Iterable[str]) -> list[str]:
+    """The protocols a named preset selects among the observed ``catalog``.
+
+    'all' selects the whole catalog (no filter); 'no_dns' all but dns;
+    'alerts_only' a protocol literally named 'alert' if one was observed,
+    else the whole catalog; 'web' the observed web protocols.
+    """
+    observed = list(catalog)
+    if preset == "all":
+        return observed
+    if preset == "no_dns":
+        return [p for p in observed if p != "dns"]
+    if preset == "alerts_only":
+        return [p for p in observed if p == "alert"] or observed
+    if preset == "web":
+        return [p for p in observed if p in WEB_PROTOCOLS]
+    raise ValueError(f"unknown preset {preset!r}; one of {PRESETS}")
+
+
 def filter_protocols(df: DataFrame, selected: Iterable[str] | None, col: str = "app_proto") -> DataFrame:
     """Rows whose protocol (NULL read as '(none)') is selected; None means no filter, empty means no rows."""
     if selected is None:

@@ -21,6 +21,7 @@ from netlens.plans.params import (
     REPORT_WINDOW,
     SOURCE_PROTOCOLS,
 )
+from netlens.operators.scope import preset_protocols
 from netlens.sources.landed import landed_table
 
 
@@ -75,11 +76,29 @@ def kpis(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW)
     return r.kpis(d.events, d.dns, d.anchor, length)
 
 
+def scoped_kpis(spark: SparkSession, data_dir: str, preset: str = "no_dns",
+                length: timedelta = REPORT_WINDOW) -> DataFrame:
+    """Headline counts under a protocol preset: the selection filters events and,
+    through the source scope, DNS rows. Only the catalog of distinct protocol
+    labels is brought to the driver to resolve the preset."""
+    d = Decoded(spark, data_dir)
+    catalog = [row.app_proto for row in r.protocol_catalog(d.events).select("app_proto").collect()]
+    chosen = preset_protocols(preset, catalog)
+    return r.kpis(d.events, d.dns, d.anchor, length, protocols=chosen, catalog=catalog)
+
+
 def top_talkers(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW, k: int = 15) -> DataFrame:
     d = Decoded(spark, data_dir)
     return r.top_talkers(d.events, d.anchor, length, k)
 
 
+def top_destination_talkers(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW,
+                            k: int = 15) -> DataFrame:
+    """Busiest destination addresses of the window, flows included."""
+    d = Decoded(spark, data_dir)
+    return r.top_talkers(d.events, d.anchor, length, k, side="dest_ip")
+
+
 def event_type_mix(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW) -> DataFrame:
     d = Decoded(spark, data_dir)
     return r.event_type_mix(d.events, d.anchor, length)
