@@ -62,7 +62,11 @@ def strip_frame(line: Column) -> Column:
 
 
 def split_csv(payload: Column) -> Column:
-    """Comma-separated fields of a payload, quotes honoured and removed."""
+    """Comma-separated fields of a payload, quotes honoured and removed.
+
+    A payload without any double quote is a plain comma split; only the
+    others take the quote-aware expression and the per-field unquoting.
+    """
     tokens = F.regexp_extract_all(payload, F.lit(CSV_FIELD), 1)
 
     def unquote(token: Column) -> Column:
@@ -70,7 +74,8 @@ def split_csv(payload: Column) -> Column:
         return F.when(token.startswith('"'),
                       F.concat(inner, F.regexp_extract(token, QUOTED_FIELD, 2))).otherwise(token)
 
-    return F.transform(tokens, unquote)
+    return (F.when(F.instr(payload, '"') == 0, F.split(payload, ",", -1))
+            .otherwise(F.transform(tokens, unquote)))
 
 
 def field(i: int) -> Column:
