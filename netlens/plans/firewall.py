@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netlens.functions.columns import WHITESPACE
 from netlens.operators import firewall as fw
 from netlens.operators import threats as th
 from netlens.operators import traffic as tr
@@ -212,3 +213,216 @@ def threat_category_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_subcategory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return th.url_subcategory_audit(threat_table(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over ``fw_log_lines`` registered as a view,
+# stating what the decode and report jobs return. Field i (zero-based) is
+# ``fields[i + 1]`` in DuckDB's one-based lists.
+
+_WS = WHITESPACE
+_START = "[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},"
+_TOKEN = '(?:^|,)("(?:[^"]|"")*(?:"[^,]*)?|[^,]*)'
+_LOCAL = r"\s*[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\s+[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\s*"
+
+
+def _f(i: int) -> str:
+    return f"fields[{i + 1}]"
+
+
+def _text(i: int) -> str:
+    return f"coalesce({_f(i)}, '')"
+
+
+def _int_sql(i: int, dtype: str = "BIGINT") -> str:
+    return f"coalesce(TRY_CAST(regexp_extract({_f(i)}, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS {dtype}), 0)"
+
+
+def _parts(text: str) -> str:
+    return (f"CASE WHEN regexp_full_match({text}, '{_LOCAL}') "
+            f"THEN list_transform(regexp_extract_all({text}, '[0-9]+'), lambda v: CAST(v AS INTEGER)) END")
+
+
+def _fmt(p: str, sep: str) -> str:
+    return f"printf('%04d-%02d-%02d{sep}%02d:%02d:%02d', {p}[1], {p}[2], {p}[3], {p}[4], {p}[5], {p}[6])"
+
+
+def _instant(p: str) -> str:
+    return (f"CASE WHEN try_strptime({_fmt(p, ' ')}, '%Y-%m-%d %H:%M:%S') IS NOT NULL "
+            f"THEN make_timestamptz({p}[1], {p}[2], {p}[3], {p}[4], {p}[5], {p}[6], 'America/Chicago') "
+            f"AT TIME ZONE 'UTC' END")
+
+
+FW_RECORDS_SQL = f"""
+WITH f0 AS (SELECT file_name, line_no, line, trim(line, '{_WS}') AS s FROM fw_log_lines),
+f1 AS (SELECT *, CASE WHEN starts_with(s, '<') AND strpos(s, '>') > 1 THEN substr(s, strpos(s, '>') + 1)
+                      ELSE s END AS u FROM f0),
+f2 AS (SELECT *, CASE WHEN regexp_matches(u, '(^|[^0-9])1,{_START}')
+                      THEN regexp_extract(u, '(?s)(^|[^0-9])(1,{_START}.*)$', 2) END AS payload FROM f1),
+f3 AS (SELECT *, CASE WHEN payload IS NULL THEN NULL
+                      WHEN NOT contains(payload, '"') THEN string_split(payload, ',')
+                      ELSE list_transform(regexp_extract_all(payload, '{_TOKEN}', 1), lambda x:
+                        CASE WHEN starts_with(x, '"')
+                             THEN replace(regexp_extract(x, '(?s)^"((?:[^"]|"")*)', 1), '""', '"')
+                                  || regexp_extract(x, '(?s)^"(?:[^"]|"")*"(.*)$', 1)
+                             ELSE x END) END AS fields FROM f2),
+f4 AS (SELECT *, {_parts(f"coalesce(nullif({_f(6)}, ''), {_f(1)})")} AS ep, {_parts(_f(1))} AS rp FROM f3)
+SELECT file_name, line_no, line, fields, CAST(len(fields) AS INTEGER) AS n_fields,
+  {_f(2)} AS serial, {_f(3)} AS log_type, {_f(4)} AS subtype,
+  {_instant('ep')} AS timestamp, {_instant('rp')} AS received, ep
+FROM f4 WHERE fields IS NOT NULL
+"""
+
+_ROUTED_SQL = f"""
+WITH r AS ({FW_RECORDS_SQL}),
+o AS (SELECT *, (epoch(make_timestamp(ep[1], ep[2], ep[3], ep[4], ep[5], ep[6])) - epoch(timestamp)) AS off FROM r
+      WHERE timestamp IS NOT NULL AND n_fields >= 7)
+SELECT *, {_fmt('ep', 'T')} || CASE WHEN off < 0 THEN '-' ELSE '+' END
+          || printf('%02d:%02d', CAST(abs(off) // 3600 AS INTEGER), CAST((abs(off) % 3600) // 60 AS INTEGER)) AS id_time
+FROM o
+"""
+
+
+def _decoded_sql(log_type: str, min_fields: int, columns: str, key_parts: str, out: str) -> str:
+    return f"""
+WITH rt AS ({_ROUTED_SQL}),
+t AS (SELECT serial, timestamp, received, line, id_time, CAST(timestamp AS DATE) AS event_date, {columns}
+      FROM rt WHERE log_type = '{log_type}' AND n_fields >= {min_fields}),
+k AS (SELECT *, sha1(concat_ws('|', {key_parts})) AS event_id FROM t),
+d AS (SELECT *, row_number() OVER (PARTITION BY serial, event_id
+                                   ORDER BY received IS NULL, received, line) AS rn FROM k)
+SELECT {out} FROM d WHERE rn = 1
+"""
+
+
+FW_TRAFFIC_SQL = _decoded_sql(
+    "TRAFFIC", 35,
+    f"{_text(7)} AS src_ip, {_text(8)} AS dest_ip, {_text(11)} AS rule, {_text(12)} AS \"user\", "
+    f"{_text(14)} AS app, {_text(16)} AS src_zone, {_text(17)} AS dest_zone, {_int_sql(22)} AS session_id, "
+    f"{_int_sql(24, 'INTEGER')} AS src_port, {_int_sql(25, 'INTEGER')} AS dest_port, {_text(29)} AS proto, "
+    f"{_text(30)} AS action, {_int_sql(32)} AS bytes_sent, {_int_sql(33)} AS bytes_recv, "
+    f"{_int_sql(34)} AS packets, {_text(105)} AS app_subcategory, {_text(106)} AS app_category, "
+    f"{_text(107)} AS app_technology, {_int_sql(108, 'INTEGER')} AS app_risk",
+    "'traffic', id_time, CAST(session_id AS VARCHAR), src_ip, dest_ip, CAST(src_port AS VARCHAR), "
+    "CAST(dest_port AS VARCHAR)",
+    "serial, event_id, timestamp, src_ip, src_zone, src_port, dest_ip, dest_zone, dest_port, app, action, "
+    "bytes_sent, bytes_recv, packets, session_id, proto, rule, \"user\", app_category, app_subcategory, "
+    "app_technology, app_risk, event_date")
+
+FW_THREAT_SQL = _decoded_sql(
+    "THREAT", 35,
+    f"{_text(4)} AS threat_type, {_text(7)} AS src_ip, {_text(8)} AS dest_ip, {_text(14)} AS app, "
+    f"{_int_sql(22)} AS session_id, {_text(30)} AS action, {_text(31)} AS threat_name, "
+    f"CASE WHEN {_text(4)} = 'url' THEN {_text(33)} ELSE {_text(32)} END AS category, "
+    f"CASE WHEN {_text(4)} = 'url' THEN {_text(34)} ELSE {_text(33)} END AS severity, "
+    f"CASE WHEN contains({_text(75)}, ',') THEN trim(regexp_extract({_text(75)}, '(?s)^[^,]*,(.*)$', 1), "
+    f"'{_WS}') ELSE '' END AS subcategory",
+    "'threat', id_time, threat_name, threat_type, action, CAST(session_id AS VARCHAR), src_ip, dest_ip",
+    "serial, event_id, timestamp, src_ip, dest_ip, app, threat_name, threat_type, severity, action, category, "
+    "subcategory, session_id, event_date")
+
+FW_URL_SQL = _decoded_sql(
+    "URL", 33,
+    f"{_text(7)} AS src_ip, {_text(8)} AS dest_ip, {_text(12)} AS \"user\", {_text(14)} AS app, "
+    f"{_text(30)} AS action, {_text(31)} AS category, {_text(32)} AS url, {_int_sql(34, 'INTEGER')} AS risk",
+    "'url', id_time, url, category, action, src_ip, dest_ip",
+    "serial, event_id, timestamp, src_ip, dest_ip, app, category, url, action, risk, \"user\", event_date")
+
+FW_SYSTEM_SQL = _decoded_sql(
+    "SYSTEM", 11,
+    f"{_text(7)} AS event_name, {_text(8)} AS severity, {_text(9)} AS module, {_text(10)} AS description",
+    "'system', id_time, event_name, description",
+    "serial, event_id, timestamp, severity, event_name, module, description, event_date")
+
+_SINCE = f"TIMESTAMP '{REPORT_NOW.replace(tzinfo=None) - REPORT_WINDOW}'"
+_BEFORE = f"TIMESTAMP '{REPORT_NOW.replace(tzinfo=None) - 2 * REPORT_WINDOW}'"
+_BLOCKED = "action NOT IN ('allow', 'alert')"
+
+
+def _over_traffic(body: str) -> str:
+    return f"WITH t AS ({FW_TRAFFIC_SQL}), w AS (SELECT * FROM t WHERE timestamp >= {_SINCE})\n{body}"
+
+
+def _over_threat(body: str) -> str:
+    return f"WITH t AS ({FW_THREAT_SQL}), w AS (SELECT * FROM t WHERE timestamp >= {_SINCE})\n{body}"
+
+
+def _volume_sql(keys: str, order: str, k: int, extra: str = "") -> str:
+    return _over_traffic(
+        f"SELECT {keys}{extra}, count(*) AS sessions, CAST(sum(bytes_sent + bytes_recv) AS BIGINT) AS bytes, "
+        f"sum(bytes_sent + bytes_recv) / 1048576.0 AS mib FROM w GROUP BY {keys} "
+        f"ORDER BY bytes DESC, {order} LIMIT {k}")
+
+
+FW_TOP_SOURCES_SQL = _volume_sql("src_ip", "src_ip", 25)
+FW_TOP_APPS_SQL = _volume_sql("app", "app", 25)
+FW_TOP_DESTINATIONS_SQL = _over_traffic(
+    "SELECT dest_ip, dest_port, dest_ip || ':' || CAST(dest_port AS VARCHAR) AS label, count(*) AS sessions, "
+    "CAST(sum(bytes_sent + bytes_recv) AS BIGINT) AS bytes, sum(bytes_sent + bytes_recv) / 1048576.0 AS mib "
+    "FROM w GROUP BY dest_ip, dest_port ORDER BY bytes DESC, dest_ip, dest_port LIMIT 25")
+FW_ACTION_MIX_SQL = _over_traffic(
+    "SELECT action, count(*) AS sessions, 100.0 * count(*) / sum(count(*)) OVER () AS share "
+    "FROM w GROUP BY action")
+FW_THROUGHPUT_SQL = _over_traffic(
+    "SELECT date_trunc('minute', timestamp) AS minute, CAST(sum(bytes_sent) AS BIGINT) AS tx_bytes, "
+    "CAST(sum(bytes_recv) AS BIGINT) AS rx_bytes, sum(bytes_sent) / 1048576.0 AS tx_mib, "
+    "sum(bytes_recv) / 1048576.0 AS rx_mib FROM w GROUP BY 1")
+FW_FOCUS_SUMMARY_SQL = _over_traffic(
+    f"SELECT count(*) AS rows, CAST(coalesce(sum(bytes_sent + bytes_recv), 0) AS BIGINT) AS bytes, "
+    f"count(DISTINCT session_id) AS sessions FROM w WHERE src_ip = '{FOCUS_HOST}' OR dest_ip = '{FOCUS_HOST}'")
+FW_APPLICATION_USAGE_SQL = _over_traffic(
+    "SELECT app, app_category, app_subcategory, app_technology, app_risk, count(*) AS sessions, "
+    "CAST(sum(bytes_sent + bytes_recv) AS BIGINT) AS bytes, sum(bytes_sent + bytes_recv) / 1048576.0 AS mib "
+    "FROM w WHERE app <> '' AND app_category <> '' "
+    "GROUP BY app, app_category, app_subcategory, app_technology, app_risk "
+    "ORDER BY bytes DESC, app, app_category, app_subcategory, app_technology, app_risk LIMIT 25")
+FW_KPIS_SQL = f"""
+WITH t AS ({FW_TRAFFIC_SQL}), h AS ({FW_THREAT_SQL}), u AS ({FW_URL_SQL}),
+m AS (
+  SELECT
+    (SELECT count(DISTINCT session_id) FROM t WHERE timestamp >= {_SINCE}) AS sessions,
+    (SELECT count(DISTINCT session_id) FROM t WHERE timestamp >= {_BEFORE} AND timestamp < {_SINCE}) AS sessions_prev,
+    (SELECT count(*) FROM h WHERE timestamp >= {_SINCE} AND {_BLOCKED}) AS threats_blocked,
+    (SELECT count(*) FROM h WHERE timestamp >= {_BEFORE} AND timestamp < {_SINCE} AND {_BLOCKED}) AS threats_blocked_prev,
+    (SELECT count(*) FROM u WHERE timestamp >= {_SINCE} AND {_BLOCKED}) AS url_blocks,
+    (SELECT count(*) FROM u WHERE timestamp >= {_BEFORE} AND timestamp < {_SINCE} AND {_BLOCKED}) AS url_blocks_prev,
+    (SELECT CAST(coalesce(sum(bytes_sent + bytes_recv), 0) AS BIGINT) FROM t WHERE timestamp >= {_SINCE}) AS bytes,
+    (SELECT CAST(coalesce(sum(bytes_sent + bytes_recv), 0) AS BIGINT) FROM t
+       WHERE timestamp >= {_BEFORE} AND timestamp < {_SINCE}) AS bytes_prev)
+SELECT sessions, sessions_prev, sessions - sessions_prev AS sessions_delta,
+  threats_blocked, threats_blocked_prev, threats_blocked - threats_blocked_prev AS threats_blocked_delta,
+  url_blocks, url_blocks_prev, url_blocks - url_blocks_prev AS url_blocks_delta,
+  bytes, bytes_prev, bytes - bytes_prev AS bytes_delta, threats_blocked > 0 AS threat_flag, url_blocks > 0 AS url_flag
+FROM m
+"""
+THREATS_BY_TYPE_SQL = _over_threat(
+    "SELECT threat_type, count(*) AS hits FROM w WHERE threat_type <> 'url' GROUP BY threat_type")
+TOP_THREATS_SQL = _over_threat(
+    f"SELECT threat_name, threat_type, severity, hits, blocked, hits / max(hits) OVER () AS ratio FROM ("
+    f"SELECT threat_name, threat_type, severity, count(*) AS hits, count(*) FILTER (WHERE {_BLOCKED}) AS blocked "
+    f"FROM w WHERE threat_type <> 'url' GROUP BY threat_name, threat_type, severity "
+    f"ORDER BY hits DESC, threat_name, threat_type, severity LIMIT 15)")
+URL_KPIS_SQL = _over_threat(
+    f"SELECT count(*) AS total, count(*) FILTER (WHERE action = 'allow') AS allowed, "
+    f"count(*) FILTER (WHERE action = 'alert') AS alerted, count(*) FILTER (WHERE {_BLOCKED}) AS blocked "
+    f"FROM w WHERE threat_type = 'url'")
+URL_ACTION_MIX_SQL = _over_threat(
+    "SELECT action, count(*) AS hits FROM w WHERE threat_type = 'url' GROUP BY action")
+BLOCKED_URL_CATEGORIES_SQL = _over_threat(
+    f"SELECT category, count(*) AS hits FROM w WHERE threat_type = 'url' AND {_BLOCKED} "
+    f"GROUP BY category ORDER BY hits DESC, category LIMIT 15")
+URL_CATEGORY_PIVOT_SQL = _over_threat(
+    "SELECT category, subcategory, count(*) AS total, count(*) FILTER (WHERE action = 'allow') AS allow, "
+    "count(*) FILTER (WHERE action = 'alert') AS alert, count(*) FILTER (WHERE action = 'block') AS block, "
+    "count(*) FILTER (WHERE action = 'continue') AS \"continue\", "
+    "count(*) FILTER (WHERE action = 'override') AS override "
+    "FROM w WHERE threat_type = 'url' AND category <> '' GROUP BY category, subcategory "
+    "ORDER BY total DESC, category, subcategory LIMIT 30")
+THREAT_CATEGORY_AUDIT_SQL = f"""
+WITH t AS ({FW_THREAT_SQL}),
+tot AS (SELECT count(*) AS total, count(*) FILTER (WHERE category = '(9999)') AS bad,
+               count(*) FILTER (WHERE category <> '' AND NOT starts_with(category, '(')) AS good FROM t),
+g AS (SELECT threat_type, category, severity, action, count(*) AS hits FROM t
+      GROUP BY threat_type, category, severity, action
+      ORDER BY hits DESC, threat_type, category, severity, action LIMIT 8)
+SELECT g.*, tot.total, tot.bad, tot.good FROM g, tot
+"""
