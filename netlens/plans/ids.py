@@ -21,7 +21,7 @@ from netlens.plans.params import (
     REPORT_WINDOW,
     SOURCE_PROTOCOLS,
 )
-from netlens.operators.scope import preset_protocols
+from netlens.operators.scope import filter_protocols, preset_protocols
 from netlens.sources.landed import landed_table
 
 
@@ -152,7 +152,6 @@ def latest_window(spark: SparkSession, data_dir: str, length: timedelta = IDS_LA
 
 def protocol_filter(spark: SparkSession, data_dir: str,
                     selection: Iterable[str] = PROTOCOL_SELECTION) -> DataFrame:
-    from netlens.operators.scope import filter_protocols
     return filter_protocols(Decoded(spark, data_dir).events, selection).select("event_hash", "app_proto")
 
 
@@ -197,3 +196,137 @@ def host_destinations(spark: SparkSession, data_dir: str, ip: str = FOCUS_HOST)
 
 def host_event_matrix(spark: SparkSession, data_dir: str, ip: str = FOCUS_HOST) -> DataFrame:
     return h.host_event_matrix(host_breakdown(spark, data_dir, ip))
+
+
+# Reference SQL (DuckDB dialect) over ``ids_log_lines`` registered as a view,
+# stating what the decode and report jobs return.
+
+def _js(path: str) -> str:
+    return f"CASE WHEN json_type(line, '{path}') = 'VARCHAR' THEN json_extract_string(line, '{path}') END"
+
+
+def _ji(path: str, dtype: str) -> str:
+    return (f"CASE WHEN json_type(line, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string(line, '{path}') AS {dtype}) END")
+
+
+def _jb(path: str) -> str:
+    return f"CASE WHEN json_type(line, '{path}') = 'BOOLEAN' THEN json_extract_string(line, '{path}') = 'true' END"
+
+
+def _jt(path: str) -> str:
+    return f"TRY_CAST({_js(path)} AS TIMESTAMPTZ) AT TIME ZONE 'UTC'"
+
+
+_VLAN = ("CASE WHEN json_type(line, '$.vlan') IN ('BIGINT', 'UBIGINT') "
+         "THEN [TRY_CAST(json_extract_string(line, '$.vlan') AS INTEGER)] "
+         "WHEN json_type(line, '$.vlan') = 'ARRAY' THEN (SELECT CASE WHEN list_count(v) = len(v) THEN v END FROM "
+         "(SELECT list_transform(json_extract(line, '$.vlan[*]'), lambda x: CASE WHEN json_type(x) IN "
+         "('BIGINT', 'UBIGINT') THEN TRY_CAST(x AS INTEGER) END) AS v)) END")
+
+_OBJECTS = """
+l AS (SELECT DISTINCT line FROM ids_log_lines),
+o AS (SELECT line FROM l WHERE CASE WHEN json_valid(line) AND regexp_matches(line, '\\}[ \\t\\r\\n]*$')
+                                    THEN json_type(line) = 'OBJECT' ELSE false END)"""
+
+IDS_EVENTS_SQL = f"""
+WITH {_OBJECTS},
+e AS (SELECT line, sha1(line) AS event_hash, {_jt('$.timestamp')} AS timestamp, {_ji('$.flow_id', 'BIGINT')} AS flow_id,
+  {_js('$.in_iface')} AS in_iface, {_js('$.event_type')} AS event_type, {_VLAN} AS vlan,
+  {_js('$.src_ip')} AS src_ip, {_ji('$.src_port', 'INTEGER')} AS src_port, {_js('$.dest_ip')} AS dest_ip,
+  {_ji('$.dest_port', 'INTEGER')} AS dest_port, {_ji('$.ip_v', 'SMALLINT')} AS ip_v, {_js('$.proto')} AS proto,
+  {_js('$.app_proto')} AS app_proto, {_js('$.pkt_src')} AS pkt_src,
+  {_js('$.alert.signature')} AS alert_signature, {_ji('$.alert.severity', 'INTEGER')} AS alert_severity FROM o)
+SELECT event_hash, timestamp, flow_id, in_iface, event_type, vlan, src_ip, src_port, dest_ip, dest_port, ip_v, proto,
+  app_proto, pkt_src, alert_signature, alert_severity, CAST(timestamp AS DATE) AS event_date FROM e
+"""
+
+IDS_DNS_SQL = f"""
+WITH {_OBJECTS}
+SELECT sha1(line) AS event_hash, {_jt('$.timestamp')} AS timestamp, {_ji('$.flow_id', 'BIGINT')} AS flow_id,
+  {_js('$.src_ip')} AS src_ip, {_js('$.dest_ip')} AS dest_ip, {_js('$.dns.type')} AS dns_type,
+  {_ji('$.dns.tx_id', 'INTEGER')} AS tx_id, {_ji('$.dns.id', 'INTEGER')} AS id, {_js('$.dns.flags')} AS flags,
+  {_js('$.dns.rcode')} AS rcode, {_ji('$.dns.opcode', 'INTEGER')} AS opcode,
+  CASE WHEN json_type(line, '$.dns.queries[0].rrname') <> 'NULL'
+       THEN json_extract_string(line, '$.dns.queries[0].rrname') END AS rrname,
+  CASE WHEN json_type(line, '$.dns.queries[0].rrtype') <> 'NULL'
+       THEN json_extract_string(line, '$.dns.queries[0].rrtype') END AS rrtype,
+  CASE WHEN coalesce(json_type(line, '$.dns.queries'), 'NULL') = 'NULL' THEN '[]'
+       ELSE CAST(json_extract(line, '$.dns.queries') AS VARCHAR) END AS queries
+FROM o WHERE {_js('$.event_type')} = 'dns' AND json_type(line, '$.dns') = 'OBJECT'
+"""
+
+IDS_FLOWS_SQL = f"""
+WITH {_OBJECTS}
+SELECT sha1(line) AS event_hash, {_jt('$.timestamp')} AS timestamp, {_ji('$.flow_id', 'BIGINT')} AS flow_id,
+  {_js('$.src_ip')} AS src_ip, {_js('$.dest_ip')} AS dest_ip,
+  {_ji('$.flow.pkts_toserver', 'BIGINT')} AS pkts_toserver, {_ji('$.flow.pkts_toclient', 'BIGINT')} AS pkts_toclient,
+  {_ji('$.flow.bytes_toserver', 'BIGINT')} AS bytes_toserver,
+  {_ji('$.flow.bytes_toclient', 'BIGINT')} AS bytes_toclient,
+  {_jt('$.flow.start')} AS start, {_jt('$.flow.end')} AS "end", {_ji('$.flow.age', 'INTEGER')} AS age,
+  {_js('$.flow.state')} AS state, {_js('$.flow.reason')} AS reason, {_jb('$.flow.alerted')} AS alerted,
+  {_ji('$.flow.tx_cnt', 'INTEGER')} AS tx_cnt, {_js('$.app_proto')} AS app_proto
+FROM o WHERE {_js('$.event_type')} = 'flow' AND json_type(line, '$.flow') = 'OBJECT'
+"""
+
+
+def _scoped(body: str) -> str:
+    return f"""
+WITH e AS ({IDS_EVENTS_SQL}), d AS ({IDS_DNS_SQL}), f AS ({IDS_FLOWS_SQL}),
+a AS (SELECT max(timestamp) AS anchor FROM e),
+s AS (SELECT e.* FROM e, a WHERE e.timestamp >= a.anchor - INTERVAL 24 HOUR),
+nf AS (SELECT * FROM s WHERE event_type IS NOT NULL AND event_type <> 'flow'),
+al AS (SELECT * FROM s WHERE event_type = 'alert' AND alert_signature IS NOT NULL
+       AND alert_signature <> 'ENGINE Ethertype unknown'),
+dw AS (SELECT d.* FROM d, a WHERE d.timestamp >= a.anchor - INTERVAL 24 HOUR),
+b AS (SELECT event_type, coalesce(proto, '(none)') AS proto, coalesce(app_proto, '(none)') AS app_proto, dest_ip,
+             dest_port, count(*) AS events
+      FROM (SELECT * FROM nf WHERE src_ip = '{FOCUS_HOST}' UNION ALL SELECT * FROM nf WHERE dest_ip = '{FOCUS_HOST}')
+      GROUP BY ALL ORDER BY events DESC, event_type NULLS LAST, proto NULLS LAST, app_proto NULLS LAST,
+               dest_ip NULLS LAST, dest_port NULLS LAST LIMIT 200)
+{body}"""
+
+
+IDS_KPIS_SQL = _scoped("SELECT (SELECT count(*) FROM nf) AS events, (SELECT count(*) FROM dw) AS dns_rows, "
+                       "(SELECT count(*) FROM al) AS alerts")
+IDS_TOP_TALKERS_SQL = _scoped("SELECT src_ip, count(*) AS events FROM s WHERE src_ip IS NOT NULL GROUP BY src_ip "
+                              "ORDER BY events DESC, src_ip LIMIT 15")
+IDS_EVENT_TYPE_MIX_SQL = _scoped("SELECT event_type, count(*) AS events FROM nf GROUP BY event_type")
+IDS_TOP_ALERTS_SQL = _scoped("SELECT alert_signature, count(*) AS alerts FROM al GROUP BY alert_signature "
+                             "ORDER BY alerts DESC, alert_signature LIMIT 25")
+IDS_ALERT_SEVERITY_SQL = _scoped(
+    "SELECT alert_severity, CASE alert_severity WHEN 1 THEN '1 High' WHEN 2 THEN '2 Medium' WHEN 3 THEN '3 Low' "
+    "ELSE 'Other' END AS label, count(*) AS alerts FROM al GROUP BY alert_severity")
+IDS_TRANSPORT_MIX_SQL = _scoped("SELECT coalesce(proto, '(none)') AS proto, count(*) AS events FROM nf GROUP BY 1")
+IDS_TOP_APP_PROTOCOLS_SQL = _scoped(
+    "SELECT coalesce(app_proto, '(unknown)') AS app_proto, count(*) AS events FROM nf GROUP BY 1 "
+    "ORDER BY events DESC, app_proto LIMIT 15")
+IDS_PROTOCOL_CATALOG_SQL = _scoped(
+    "SELECT coalesce(app_proto, '(none)') AS app_proto, count(*) AS events FROM e GROUP BY 1")
+IDS_PROTOCOL_COUNTS_SQL = _scoped(
+    "SELECT coalesce(app_proto, '(none)') AS app_proto, count(*) AS events FROM nf GROUP BY 1")
+IDS_THROUGHPUT_SQL = _scoped(
+    "SELECT date_trunc('minute', f.timestamp) AS minute, CAST(sum(coalesce(bytes_toserver, 0)) AS BIGINT) AS tx_bytes, "
+    "CAST(sum(coalesce(bytes_toclient, 0)) AS BIGINT) AS rx_bytes, sum(coalesce(bytes_toserver, 0)) / 1048576.0 "
+    "AS tx_mib, sum(coalesce(bytes_toclient, 0)) / 1048576.0 AS rx_mib FROM f, a "
+    "WHERE f.timestamp >= a.anchor - INTERVAL 24 HOUR GROUP BY 1")
+IDS_TOP_DNS_NAMES_SQL = _scoped("SELECT rrname, count(*) AS queries FROM dw WHERE rrname IS NOT NULL GROUP BY rrname "
+                                "ORDER BY queries DESC, rrname LIMIT 20")
+IDS_LATEST_WINDOW_SQL = _scoped(
+    "SELECT f.event_hash, f.timestamp FROM f, a WHERE a.anchor IS NULL OR f.timestamp >= a.anchor - INTERVAL 15 MINUTE")
+IDS_PROTOCOL_FILTER_SQL = _scoped(
+    "SELECT event_hash, app_proto FROM e WHERE coalesce(app_proto, '(none)') IN ('dns', 'tls', '(none)')")
+IDS_WEB_PRESET_SQL = _scoped("SELECT event_hash, app_proto FROM s WHERE app_proto IN ('http', 'tls', 'quic')")
+IDS_DNS_BY_PROTOCOL_SOURCES_SQL = _scoped(
+    "SELECT event_hash, src_ip, rrname FROM dw WHERE src_ip IN "
+    "(SELECT src_ip FROM s WHERE src_ip IS NOT NULL AND app_proto IN ('tls', 'quic'))")
+IDS_ACTIVE_HOSTS_SQL = _scoped(
+    "SELECT ip, count(*) AS events FROM (SELECT src_ip AS ip FROM nf UNION ALL SELECT dest_ip FROM nf) "
+    "WHERE ip IS NOT NULL GROUP BY ip ORDER BY events DESC, ip LIMIT 1000")
+IDS_HOST_BREAKDOWN_SQL = _scoped("SELECT * FROM b")
+IDS_HOST_APP_MIX_SQL = _scoped("SELECT app_proto, sum(events) AS events, (SELECT sum(events) FROM b) AS total "
+                               "FROM b GROUP BY app_proto")
+IDS_HOST_DESTINATIONS_SQL = _scoped(
+    "SELECT coalesce(dest_ip, '?') || ':' || coalesce(CAST(dest_port AS VARCHAR), '?') AS label, "
+    "sum(events) AS events FROM b GROUP BY 1 ORDER BY events DESC, label LIMIT 15")
+IDS_HOST_EVENT_MATRIX_SQL = _scoped("SELECT event_type, proto, sum(events) AS events FROM b GROUP BY event_type, proto")

@@ -5,7 +5,10 @@ from __future__ import annotations
 import duckdb
 import pytest
 
+import json
+
 from netlens.plans import firewall as fwp
+from netlens.plans import ids as idp
 
 FIREWALL_CASES = [
     (fwp.traffic_decode, fwp.FW_TRAFFIC_SQL), (fwp.threat_decode, fwp.FW_THREAT_SQL),
@@ -42,3 +45,32 @@ def norm(rows):
 def test_firewall_jobs_match_reference_sql(spark, odd_dir, job, sql):
     got = [r.asDict() for r in job(spark, odd_dir).collect()]
     assert norm(got) == norm(duck(odd_dir, sql))
+
+
+IDS_CASES = [
+    (idp.events_decode, idp.IDS_EVENTS_SQL), (idp.dns_decode, idp.IDS_DNS_SQL), (idp.flows_decode, idp.IDS_FLOWS_SQL),
+    (idp.kpis, idp.IDS_KPIS_SQL), (idp.top_talkers, idp.IDS_TOP_TALKERS_SQL),
+    (idp.event_type_mix, idp.IDS_EVENT_TYPE_MIX_SQL), (idp.top_alerts, idp.IDS_TOP_ALERTS_SQL),
+    (idp.alert_severity, idp.IDS_ALERT_SEVERITY_SQL), (idp.transport_mix, idp.IDS_TRANSPORT_MIX_SQL),
+    (idp.top_app_protocols, idp.IDS_TOP_APP_PROTOCOLS_SQL), (idp.protocol_catalog, idp.IDS_PROTOCOL_CATALOG_SQL),
+    (idp.protocol_counts, idp.IDS_PROTOCOL_COUNTS_SQL), (idp.throughput, idp.IDS_THROUGHPUT_SQL),
+    (idp.top_dns_names, idp.IDS_TOP_DNS_NAMES_SQL), (idp.latest_window, idp.IDS_LATEST_WINDOW_SQL),
+    (idp.protocol_filter, idp.IDS_PROTOCOL_FILTER_SQL), (idp.web_preset, idp.IDS_WEB_PRESET_SQL),
+    (idp.dns_by_protocol_sources, idp.IDS_DNS_BY_PROTOCOL_SOURCES_SQL), (idp.active_hosts, idp.IDS_ACTIVE_HOSTS_SQL),
+    (idp.host_breakdown, idp.IDS_HOST_BREAKDOWN_SQL), (idp.host_app_mix, idp.IDS_HOST_APP_MIX_SQL),
+    (idp.host_destinations, idp.IDS_HOST_DESTINATIONS_SQL), (idp.host_event_matrix, idp.IDS_HOST_EVENT_MATRIX_SQL),
+]
+
+
+def _parsed_queries(rows):
+    for r in rows:
+        if isinstance(r.get("queries"), str):
+            r["queries"] = json.dumps(json.loads(r["queries"]), sort_keys=True)
+    return rows
+
+
+@pytest.mark.parametrize("job,sql", IDS_CASES, ids=[c[0].__name__ for c in IDS_CASES])
+def test_ids_jobs_match_reference_sql(spark, odd_dir, job, sql):
+    got = _parsed_queries([r.asDict() for r in job(spark, odd_dir).collect()])
+    want = _parsed_queries(duck(odd_dir, sql, ("ids_log_lines",)))
+    assert norm(got) == norm(want)
