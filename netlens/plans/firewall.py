@@ -426,3 +426,70 @@ g AS (SELECT threat_type, category, severity, action, count(*) AS hits FROM t
       ORDER BY hits DESC, threat_type, category, severity, action LIMIT 8)
 SELECT g.*, tot.total, tot.bad, tot.good FROM g, tot
 """
+
+_FOCUS = f"(src_ip = '{FOCUS_HOST}' OR dest_ip = '{FOCUS_HOST}')"
+
+FW_FOCUS_APPS_SQL = _over_traffic(
+    f"SELECT app, count(*) AS sessions, CAST(sum(bytes_sent + bytes_recv) AS BIGINT) AS bytes, "
+    f"sum(bytes_sent + bytes_recv) / 1048576.0 AS mib FROM w WHERE {_FOCUS} GROUP BY app "
+    f"ORDER BY bytes DESC, app LIMIT 10")
+FW_FOCUS_DESTINATIONS_SQL = _over_traffic(
+    f"SELECT dest_ip, dest_port, count(*) AS sessions FROM w WHERE {_FOCUS} GROUP BY dest_ip, dest_port "
+    f"ORDER BY sessions DESC, dest_ip, dest_port LIMIT 10")
+FW_FOCUS_ACTIONS_SQL = _over_traffic(
+    f"SELECT action, count(*) AS sessions FROM w WHERE {_FOCUS} GROUP BY action")
+FW_FOCUS_THREATS_SQL = _over_threat(
+    f"SELECT threat_type, count(*) AS hits, count(*) FILTER (WHERE {_BLOCKED}) AS blocked FROM w "
+    f"WHERE {_FOCUS} GROUP BY threat_type")
+FW_RISK_SCORE_SQL = f"""
+WITH u AS ({FW_APPLICATION_USAGE_SQL}),
+r AS (SELECT count(*) AS n, sum(app_risk * bytes) AS weighted, sum(bytes) AS total_bytes FROM u)
+SELECT CASE WHEN coalesce(total_bytes, 0) = 0 THEN 0.0 ELSE weighted / total_bytes END AS score,
+  CASE WHEN (CASE WHEN coalesce(total_bytes, 0) = 0 THEN 0.0 ELSE weighted / total_bytes END) <= 2 THEN 'low'
+       WHEN (CASE WHEN coalesce(total_bytes, 0) = 0 THEN 0.0 ELSE weighted / total_bytes END) <= 3.5 THEN 'moderate'
+       ELSE 'elevated' END AS band,
+  (SELECT app FROM u ORDER BY bytes DESC, app, app_category, app_subcategory, app_technology, app_risk LIMIT 1)
+    AS top_app,
+  CAST(total_bytes AS BIGINT) AS total_bytes
+FROM r WHERE n > 0
+"""
+TOP_URLS_SQL = _over_threat(
+    f"SELECT threat_name AS url, category, subcategory, action, severity, count(*) AS hits FROM w "
+    f"WHERE threat_type = 'url' AND contains(threat_name, '{URL_SEARCH}') "
+    f"GROUP BY ALL ORDER BY hits DESC, url, category, subcategory, action, severity LIMIT 30")
+THREAT_TIMELINE_SQL = _over_threat(
+    "SELECT date_trunc('hour', timestamp) AS hour, threat_type, count(*) AS hits FROM w "
+    "WHERE threat_type <> 'url' GROUP BY 1, 2")
+RECENT_SYSTEM_EVENTS_SQL = f"""
+WITH s AS ({FW_SYSTEM_SQL})
+SELECT serial, event_id, timestamp, severity, event_name, module, description FROM s
+WHERE timestamp >= {_SINCE} ORDER BY timestamp DESC, serial, event_id LIMIT 50
+"""
+APP_METADATA_AUDIT_SQL = f"""
+WITH t AS ({FW_TRAFFIC_SQL}),
+tot AS (SELECT count(*) AS total, count(*) FILTER (WHERE app_category <> '') AS with_category FROM t),
+g AS (SELECT app, app_category, app_subcategory, app_technology, app_risk, count(*) AS rows FROM t
+      WHERE app_category <> '' GROUP BY ALL
+      ORDER BY rows DESC, app, app_category, app_subcategory, app_technology, app_risk LIMIT 8)
+SELECT g.*, tot.total, tot.with_category FROM g, tot
+"""
+URL_SUBCATEGORY_AUDIT_SQL = f"""
+WITH t AS ({FW_THREAT_SQL})
+SELECT category, subcategory, count(*) AS hits FROM t WHERE threat_type = 'url' GROUP BY ALL
+ORDER BY hits DESC, category, subcategory LIMIT 8
+"""
+
+
+def _readable_sql(col: str) -> str:
+    cases = " ".join(f"WHEN abs({col} / {float(1024 ** i)}) < 1024 THEN printf('%.1f {u}', {col} / {float(1024 ** i)})"
+                     for i, u in enumerate(["B", "KB", "MB", "GB", "TB", "PB"]))
+    return f"CASE {cases} ELSE printf('%.1f EB', {col} / {float(1024 ** 6)}) END"
+
+
+THROUGHPUT_TOTALS_SQL = f"""
+WITH s AS ({FW_THROUGHPUT_SQL}),
+t AS (SELECT CAST(coalesce(sum(tx_bytes), 0) AS BIGINT) AS tx_bytes,
+             CAST(coalesce(sum(rx_bytes), 0) AS BIGINT) AS rx_bytes FROM s)
+SELECT tx_bytes, rx_bytes, {_readable_sql('CAST(tx_bytes AS DOUBLE)')} AS tx_text,
+  {_readable_sql('CAST(rx_bytes AS DOUBLE)')} AS rx_text FROM t
+"""

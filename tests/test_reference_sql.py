@@ -22,6 +22,12 @@ FIREWALL_CASES = [
     (fwp.blocked_url_categories, fwp.BLOCKED_URL_CATEGORIES_SQL),
     (fwp.url_category_pivot, fwp.URL_CATEGORY_PIVOT_SQL),
     (fwp.threat_category_audit, fwp.THREAT_CATEGORY_AUDIT_SQL),
+    (fwp.focus_apps, fwp.FW_FOCUS_APPS_SQL), (fwp.focus_destinations, fwp.FW_FOCUS_DESTINATIONS_SQL),
+    (fwp.focus_actions, fwp.FW_FOCUS_ACTIONS_SQL), (fwp.focus_threats, fwp.FW_FOCUS_THREATS_SQL),
+    (fwp.risk_score, fwp.FW_RISK_SCORE_SQL), (fwp.top_urls, fwp.TOP_URLS_SQL),
+    (fwp.threat_timeline, fwp.THREAT_TIMELINE_SQL), (fwp.recent_system_events, fwp.RECENT_SYSTEM_EVENTS_SQL),
+    (fwp.app_metadata_audit, fwp.APP_METADATA_AUDIT_SQL), (fwp.url_subcategory_audit, fwp.URL_SUBCATEGORY_AUDIT_SQL),
+    (fwp.throughput_totals, fwp.THROUGHPUT_TOTALS_SQL),
 ]
 
 
