@@ -19,9 +19,9 @@ __version__ = "0.1.0"
 def _ship_with_functions() -> None:
     """Serialise this package's Python functions by value.
 
-    Spark runs the few Python functions of the library (the address sort key,
-    the streaming state function) in worker processes; shipping them by value
-    means workers need not have the package installed.
+    Spark runs the library's one Python function, the per-device state
+    function of the streaming counter rates, in worker processes; shipping it
+    by value means workers need not have the package installed.
     """
     try:
         from pyspark import cloudpickle

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import ipaddress
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from netlens.operators.ids_reports import scoped
-from netlens.operators.scope import NO_PROTOCOL, non_flow
+from netlens.operators.scope import NO_PROTOCOL, filter_substring, non_flow
 from netlens.operators.topk import top
 
 DAY = timedelta(hours=24)
@@ -32,28 +29,59 @@ def active_hosts(events: DataFrame, anchor: Column, length: timedelta | None = D
     return top(counts, k, ["events"], ["ip"])
 
 
-@F.pandas_udf(StructType([StructField("family", IntegerType()), StructField("key", StringType())]))
-def ip_sort_key(ip: pd.Series) -> pd.DataFrame:
-    """Address family (0 not an address, 4, 6) and a fixed-width hex value for ordering."""
-    families, keys = [], []
-    for value in ip:
-        try:
-            addr = ipaddress.ip_address(value)
-            families.append(addr.version)
-            keys.append(format(int(addr), "032x"))
-        except ValueError:
-            families.append(0)
-            keys.append("")
-    return pd.DataFrame({"family": families, "key": keys})
+def _hex_groups(part: Column) -> Column:
+    """Colon-separated hex groups of one side of an IPv6 address; an IPv4 tail gives two groups."""
+    v4_tail = part.rlike(r"(^|:)[0-9]{1,3}(\.[0-9]{1,3}){3}$")
+    tail = F.regexp_extract(part, r"([0-9.]+)$", 1)
+    head = F.regexp_replace(part, r"(^|:)[0-9.]+$", "")
+    octets = F.split(tail, r"\.")
+    v4_hex = F.array(
+        F.concat(F.lpad(F.hex(F.get(octets, 0).cast("int")), 2, "0"), F.lpad(F.hex(F.get(octets, 1).cast("int")), 2, "0")),
+        F.concat(F.lpad(F.hex(F.get(octets, 2).cast("int")), 2, "0"), F.lpad(F.hex(F.get(octets, 3).cast("int")), 2, "0")))
+    plain = F.when(part == "", F.array().cast("array<string>")).otherwise(F.split(part, ":"))
+    with_v4 = F.concat(F.when(head == "", F.array().cast("array<string>")).otherwise(F.split(head, ":")), v4_hex)
+    return F.when(v4_tail, with_v4).otherwise(plain)
 
 
-def host_directory(active: DataFrame) -> DataFrame:
-    """Active hosts numbered in address order: non-addresses, then IPv4, then IPv6.
+def _valid_v4(text: Column) -> Column:
+    """Four decimal octets 0-255 without leading zeros."""
+    return text.rlike(r"^((25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])$")
 
-    Runs on the bounded active-host list only; the per-row address parsing
-    is a small Arrow-batched helper on at most ``k`` rows.
+
+def ip_sort_key(ip: Column) -> Column:
+    """Address family (0 not an address, 4, 6) and a fixed-width hex value for ordering.
+
+    Built-in expressions only: IPv4 octets become 8 hex digits; IPv6 groups
+    (with one '::' expanded and an IPv4 tail converted) become 32 hex digits.
+    """
+    v4_octets = F.split(ip, r"\.")
+    v4_key = F.concat(*[F.lpad(F.hex(F.get(v4_octets, i).cast("int")), 2, "0") for i in range(4)])
+    addr = F.regexp_replace(ip, "%.+$", "")
+    halves = F.split(addr, "::", -1)
+    compressed = F.size(halves) == 2
+    left = _hex_groups(F.get(halves, 0))
+    right = F.when(compressed, _hex_groups(F.get(halves, 1))).otherwise(F.array().cast("array<string>"))
+    explicit = F.size(left) + F.size(right)
+    fill = F.array_repeat(F.lit("0"), F.greatest(F.lit(8) - explicit, F.lit(0)))
+    groups = F.when(compressed, F.concat(left, fill, right)).otherwise(left)
+    group_ok = F.forall(groups, lambda g: g.rlike("^[0-9A-Fa-f]{1,4}$"))
+    v4_tail_ok = ~addr.rlike(r"[0-9.]+$") | ~addr.contains(".") | _valid_v4(F.regexp_extract(addr, r"([0-9.]+)$", 1))
+    v6_ok = (addr.contains(":") & (F.size(halves) <= 2) & group_ok & v4_tail_ok
+             & F.when(compressed, explicit <= 7).otherwise(explicit == 8)
+             & ~addr.rlike("(^:[^:])|([^:]:$)") & ~ip.rlike("%$"))
+    v6_key = F.lower(F.concat_ws("", F.transform(groups, lambda g: F.lpad(g, 4, "0"))))
+    family = F.when(_valid_v4(ip), F.lit(4)).when(F.coalesce(v6_ok, F.lit(False)), F.lit(6)).otherwise(F.lit(0))
+    key = F.when(family == 4, F.lower(v4_key)).when(family == 6, v6_key).otherwise(F.lit(""))
+    return F.struct(family.alias("family"), key.alias("key"))
+
+
+def host_directory(active: DataFrame, search: str | None = None) -> DataFrame:
+    """Active hosts numbered in address order: non-addresses (by text), then IPv4, then IPv6.
+
+    Runs on the bounded active-host list; an optional literal search text
+    filters that list before numbering.
     """
-    keyed = active.withColumn("_k", ip_sort_key(F.col("ip")))
+    keyed = filter_substring(active, "ip", search).withColumn("_k", ip_sort_key(F.col("ip")))
     order = Window.orderBy(F.col("_k.family"), F.col("_k.key"), F.col("ip"))
     return keyed.withColumn("position", F.row_number().over(order)).select("ip", "events", "position")
 

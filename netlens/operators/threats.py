@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from netlens.functions.columns import blocked_action, floor_time
 from netlens.operators.scope import host_predicate, trailing_window, url_hit
-from netlens.operators.topk import counted, top
-from netlens.operators.traffic import _attach_totals
+from netlens.operators.topk import counted, top, with_totals
 
 DAY = timedelta(hours=24)
 
@@ -125,7 +124,7 @@ def threat_category_audit(threat: DataFrame, k: int = 8) -> DataFrame:
         F.count(F.lit(1)).alias("total"), F.count_if(cat == "(9999)").alias("bad"),
         F.count_if((cat != "") & ~cat.startswith("(")).alias("good"))
     ranked = top(counted(threat, AUDIT_KEYS, "hits"), k, ["hits"], AUDIT_KEYS)
-    return _attach_totals(ranked, totals).select(*AUDIT_KEYS, "hits", "total", "bad", "good")
+    return with_totals(ranked, totals).select(*AUDIT_KEYS, "hits", "total", "bad", "good")
 
 
 def url_subcategory_audit(threat: DataFrame, k: int = 8) -> DataFrame:

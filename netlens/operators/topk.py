@@ -28,3 +28,9 @@ def top(df: DataFrame, k: int | None, desc: Sequence[str], asc: Sequence[str] =
 def counted(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Row count per key (map-side partial counts, so hot keys stay cheap)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def with_totals(ranked: DataFrame, totals: DataFrame) -> DataFrame:
+    """Repeat a one-row totals frame on every ranked row, as one scalar subquery."""
+    packed = totals.select(F.struct(*totals.columns).alias("t")).scalar()
+    return ranked.select("*", *[packed.getField(c).alias(c) for c in totals.columns])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from netlens.functions.columns import blocked_action, floor_time, mib, readable_size
 from netlens.operators.scope import host_predicate, previous_window, trailing_window
-from netlens.operators.topk import counted, top
+from netlens.operators.topk import counted, top, with_totals
 
 DAY = timedelta(hours=24)
 
@@ -205,13 +205,7 @@ def app_metadata_audit(traffic: DataFrame, k: int = 8) -> DataFrame:
                          F.count_if(F.col("app_category") != "").alias("with_category"))
     combos = counted(traffic.where(F.col("app_category") != ""), ["app"] + USAGE_KEYS[1:], "rows")
     ranked = top(combos, k, ["rows"], USAGE_KEYS)
-    return _attach_totals(ranked, totals).select(*USAGE_KEYS, "rows", "total", "with_category")
-
-
-def _attach_totals(ranked: DataFrame, totals: DataFrame) -> DataFrame:
-    """Repeat a one-row totals frame on every ranked row, as one scalar subquery."""
-    packed = totals.select(F.struct(*totals.columns).alias("t")).scalar()
-    return ranked.select("*", *[packed.getField(c).alias(c) for c in totals.columns])
+    return with_totals(ranked, totals).select(*USAGE_KEYS, "rows", "total", "with_category")
 
 
 def hourly_sessions_estimate(traffic: DataFrame, lg_config_k: int = 14) -> DataFrame:
