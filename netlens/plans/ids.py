@@ -176,8 +176,9 @@ def active_hosts(spark: SparkSession, data_dir: str, length: timedelta = REPORT_
     return h.active_hosts(d.events, d.anchor, length, k)
 
 
-def host_directory(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW) -> DataFrame:
-    return h.host_directory(active_hosts(spark, data_dir, length))
+def host_directory(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW,
+                   search: str | None = None) -> DataFrame:
+    return h.host_directory(active_hosts(spark, data_dir, length), search)
 
 
 def host_breakdown(spark: SparkSession, data_dir: str, ip: str = FOCUS_HOST,
