@@ -269,7 +269,22 @@ f4 AS (SELECT *, {_parts(f"coalesce(nullif({_f(6)}, ''), {_f(1)})")} AS ep, {_pa
 SELECT file_name, line_no, line, fields, CAST(len(fields) AS INTEGER) AS n_fields,
   {_f(2)} AS serial, {_f(3)} AS log_type, {_f(4)} AS subtype,
   {_instant('ep')} AS timestamp, {_instant('rp')} AS received, ep
-FROM f4 WHERE fields IS NOT NULL
+FROM f4
+"""
+FW_PARSED_SQL = FW_RECORDS_SQL
+FW_RECORDS_SQL = f"SELECT * FROM ({FW_PARSED_SQL}) WHERE fields IS NOT NULL"
+FW_RECORDS_DECODE_SQL = (f"SELECT file_name, line_no, serial, log_type, subtype, n_fields, timestamp, received, "
+                         f"fields FROM ({FW_RECORDS_SQL})")
+FW_REJECTS_SQL = f"""
+SELECT 'firewall' AS feed, file_name, line_no, line,
+  CASE WHEN fields IS NULL THEN 'no_payload'
+       WHEN n_fields < 7 THEN 'short_record'
+       WHEN log_type NOT IN ('TRAFFIC', 'THREAT', 'URL', 'SYSTEM') OR log_type IS NULL THEN 'unhandled_type'
+       WHEN n_fields < CASE log_type WHEN 'URL' THEN 33 WHEN 'SYSTEM' THEN 11 ELSE 35 END THEN 'too_few_fields'
+       WHEN timestamp IS NULL THEN 'bad_timestamp' END AS reason
+FROM ({FW_PARSED_SQL})
+WHERE fields IS NULL OR n_fields < 7 OR log_type IS NULL OR log_type NOT IN ('TRAFFIC', 'THREAT', 'URL', 'SYSTEM')
+   OR n_fields < CASE log_type WHEN 'URL' THEN 33 WHEN 'SYSTEM' THEN 11 ELSE 35 END OR timestamp IS NULL
 """
 
 _ROUTED_SQL = f"""

@@ -331,3 +331,14 @@ IDS_HOST_DESTINATIONS_SQL = _scoped(
     "SELECT coalesce(dest_ip, '?') || ':' || coalesce(CAST(dest_port AS VARCHAR), '?') AS label, "
     "sum(events) AS events FROM b GROUP BY 1 ORDER BY events DESC, label LIMIT 15")
 IDS_HOST_EVENT_MATRIX_SQL = _scoped("SELECT event_type, proto, sum(events) AS events FROM b GROUP BY event_type, proto")
+
+IDS_REJECTS_SQL = """
+SELECT 'ids' AS feed, file_name, line_no, line,
+  CASE WHEN regexp_full_match(line, '\\s*') THEN 'blank'
+       WHEN NOT json_valid(line) THEN 'invalid_json'
+       WHEN json_type(line) = 'OBJECT' THEN 'invalid_json'
+       ELSE 'not_object' END AS reason
+FROM ids_log_lines
+WHERE NOT (CASE WHEN json_valid(line) AND regexp_matches(line, '\\}[ \\t\\r\\n]*$')
+                THEN json_type(line) = 'OBJECT' ELSE false END)
+"""

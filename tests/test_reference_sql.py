@@ -80,3 +80,19 @@ def test_ids_jobs_match_reference_sql(spark, odd_dir, job, sql):
     got = _parsed_queries([r.asDict() for r in job(spark, odd_dir).collect()])
     want = _parsed_queries(duck(odd_dir, sql, ("ids_log_lines",)))
     assert norm(got) == norm(want)
+
+
+def test_record_split_and_rejects_match_reference_sql(spark, odd_dir):
+    from netlens.plans import ingest
+    got = [r.asDict() for r in fwp.records_decode(spark, odd_dir).collect()]
+    assert norm(got) == norm(duck(odd_dir, fwp.FW_RECORDS_DECODE_SQL))
+    got = [r.asDict() for r in ingest.rejected_lines(spark, odd_dir).collect()]
+    assert norm(got) == norm(duck(odd_dir, ingest.REJECTED_LINES_SQL, ("ids_log_lines", "fw_log_lines")))
+
+
+def test_spans_and_counts_match_reference_sql(spark, odd_dir):
+    from netlens.plans import ingest
+    tables = ("ids_log_lines", "fw_log_lines", "snmp_samples", "snmp_interfaces", "fw_devices")
+    for job, sql in ((ingest.data_span, ingest.DATA_SPAN_SQL), (ingest.table_counts, ingest.TABLE_COUNTS_SQL)):
+        got = [r.asDict() for r in job(spark, odd_dir).collect()]
+        assert norm(got) == norm(duck(odd_dir, sql, tables)), job.__name__
