@@ -37,6 +37,17 @@ def newest_event(events: DataFrame) -> Column:
     return events.agg(F.max("timestamp").alias("anchor")).scalar()
 
 
+def newest_stored_event(events: DataFrame) -> Column:
+    """The newest event time of a table partitioned by the UTC date of that time.
+
+    The newest time lies in the newest date partition, so only that
+    partition's time column is read: the date is found from the partition
+    column alone, and the second subquery's partition filter prunes the rest.
+    """
+    newest_day = events.agg(F.max("event_date")).scalar()
+    return events.where(F.col("event_date") == newest_day).agg(F.max("timestamp").alias("anchor")).scalar()
+
+
 def latest_scope(length: timedelta | None, anchor: Column, ts: str = "timestamp") -> Column:
     """``ts >= anchor - length``; rows with a NULL time are out."""
     return trailing_window(length, anchor, ts)

@@ -55,7 +55,7 @@ def ids_overview_page(spark: SparkSession, data_dir: str, length: timedelta = RE
     events = read_table(spark, root, "ids_events").drop("ingested_at")
     dns = read_table(spark, root, "ids_dns")
     flows = read_table(spark, root, "ids_flows")
-    anchor = r.newest_event(events)
+    anchor = r.newest_stored_event(events)
     alerts = r.top_alerts(events, anchor, length)
     return _page([
         _section("protocol_catalog", r.protocol_catalog(events), ["events"]),
