@@ -132,3 +132,25 @@ def test_decode_runs_the_split_once(spark, small_dir):
     plan = fw.fw_traffic(frame).where(F.col("action") == "allow")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(fw.CSV_FIELD) == 1
     assert "WindowGroupLimit" in plan
+
+
+def test_repeated_autumn_hour_takes_the_earlier_offset(spark):
+    lines = [_traffic({22: "5"}, generated="2024/11/03 01:30:00"), _traffic({22: "6"}, generated="2024/11/03 03:00:00")]
+    got = {r.session_id: r for r in fw.fw_traffic(lines_frame(spark, [("n.log", i, x) for i, x in
+                                                                      enumerate(lines)])).collect()}
+    assert got[5].timestamp == datetime(2024, 11, 3, 6, 30)
+    assert got[6].timestamp == datetime(2024, 11, 3, 9, 0)
+    for line in lines:
+        _, row = bf.fw_record(line)
+        assert got[row["session_id"]].event_id == row["event_id"]
+
+
+@pytest.mark.parametrize("partitions", [1, 13])
+def test_results_do_not_depend_on_partitioning(spark, odd_dir, partitions):
+    from netlens.operators import traffic as tr
+    from netlens.plans.params import REPORT_NOW
+    frame = spark.read.parquet(f"{odd_dir}/fw_log_lines.parquet")
+    base = fw.fw_traffic(frame)
+    moved = fw.fw_traffic(frame.repartition(partitions))
+    assert base.exceptAll(moved).count() == 0 and moved.exceptAll(base).count() == 0
+    assert tr.top_sources(base, REPORT_NOW).collect() == tr.top_sources(moved, REPORT_NOW).collect()
