@@ -68,7 +68,10 @@ def parsed(lines: DataFrame) -> DataFrame:
     """Lines with the decoded JSON struct ``j`` and the verdict ``is_object``."""
     df = lines.select("*", F.from_json(F.col("line"), EVENT_SCHEMA, JSON_OPTIONS).alias("j"))
     strict = F.try_parse_json(F.col("line"))
-    is_object = (F.col("j").isNotNull() & F.col("line").rlike(_ENDS_AS_OBJECT)
+    # A line ending in a closing brace is never blank, so the parser always
+    # returns a row for it; only the corrupt marker is consulted, which lets
+    # Spark parse just the fields a job reads.
+    is_object = (F.col("line").rlike(_ENDS_AS_OBJECT)
                  & F.when(F.col("j._corrupt").isNull(), F.lit(True))
                  .otherwise(F.coalesce(F.schema_of_variant(strict).startswith("OBJECT"), F.lit(False))))
     return df.withColumn("is_object", is_object)
