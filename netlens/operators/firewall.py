@@ -15,6 +15,7 @@ predicates on decoded fields cannot be pushed below it and re-run the split.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -234,8 +235,8 @@ def system_rows(rt: DataFrame) -> DataFrame:
 class FirewallTable:
     """How one firewall table is built from routed records."""
     name: str
-    rows: callable
-    columns: list
+    rows: Callable[[DataFrame], DataFrame]
+    columns: list[str]
 
 
 TABLES = {

@@ -41,11 +41,12 @@ def kpis(traffic: DataFrame, threat: DataFrame, url: DataFrame, now: datetime,
     The three tables are unioned into one narrow frame and measured by a
     single aggregation, so each table is scanned once for both windows.
     """
-    lower = trailing_window(length * 2, now)
     cur = trailing_window(length, now)
     prev = previous_window(length, now)
 
     def narrow(df, kind, session=None, nbytes=None, blocked=None):
+        date_col = "event_date" if "event_date" in df.columns else None
+        lower = trailing_window(length * 2, now, date_col=date_col)
         return df.where(lower).select(
             F.lit(kind).alias("kind"), cur.alias("cur"), prev.alias("prev"),
             (session if session is not None else F.lit(None).cast("bigint")).alias("session_id"),

@@ -35,7 +35,10 @@ def test_stored_reports_prune_partitions_and_columns(spark, warehouse):
     assert "src_ip" in read_schema and "app" not in read_schema and "rule" not in read_schema
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in scan
     threat = read_table(spark, warehouse, "fw_threat")
-    assert "PartitionFilters" in _plan(th.url_kpis(threat, REPORT_NOW))
+    assert "PartitionFilters: [isnotnull(event_date" in _plan(th.url_kpis(threat, REPORT_NOW))
+    url = read_table(spark, warehouse, "fw_url")
+    kpi_plan = _plan(tr.kpis(traffic, threat, url, REPORT_NOW))
+    assert kpi_plan.count("PartitionFilters: [isnotnull(event_date") == 3
 
 
 @pytest.mark.parametrize("job", [fwp.top_sources, fwp.kpis, fwp.url_category_pivot, idp.top_talkers,
