@@ -105,3 +105,23 @@ def threat_timeline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     view = _timeline(spark, threat_timeline_stream_df(landed_line_stream(spark, data_dir, "fw_log_lines")),
                      "threat-timeline", ["w", "threat_type"])
     return view.select(F.col("w.start").alias("hour"), "threat_type", F.col("hits").cast("bigint"))
+
+
+def session_sketch_timeline(lines: DataFrame, lateness: str = "6 hours", lg_config_k: int = 14) -> DataFrame:
+    """HLL sketches of the distinct session ids per device serial and hour, kept by a stream.
+
+    Exact distinct counts cannot be maintained on a stream; a sketch per
+    (serial, hour) can, and sketches of several hours or devices merge.
+    """
+    traffic = fw.traffic_rows(fw.routed(lines))
+    once = traffic.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["serial", "event_id"])
+    return once.groupBy("serial", F.window("timestamp", "1 hour").alias("w")).agg(
+        F.hll_sketch_agg("session_id", lg_config_k).alias("sketch"))
+
+
+def hourly_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct sessions per device and hour from sketches kept by a stream."""
+    view = _timeline(spark, session_sketch_timeline(landed_line_stream(spark, data_dir, "fw_log_lines")),
+                     "session-sketches", ["serial", "w"])
+    return view.select("serial", F.col("w.start").alias("hour"),
+                       F.hll_sketch_estimate("sketch").cast("double").alias("sessions_est"))

@@ -70,3 +70,20 @@ def test_timeline_counts_each_record_once_within_the_lateness_bound(spark):
     # minus 3 hours: the copy of session 1 and session 3 are within it, the copy counting
     # once; session 4 (15:00:00 UTC) is older than the bound and is dropped.
     assert got == {datetime(2024, 3, 5, 16, 0): 105, datetime(2024, 3, 5, 18, 0): 7}
+
+
+def test_session_sketches_on_a_stream_match_the_batch_estimate(spark, odd_dir):
+    from netlens.operators import firewall as fw
+    from netlens.operators.traffic import hourly_sessions_estimate
+    from netlens.streaming.timelines import session_sketch_timeline
+    run = tempfile.mkdtemp(prefix="netlens-sketch-")
+    lines = (spark.readStream.schema("file_name string, line_no bigint, line string")
+             .option("pathGlobFilter", "fw_log_lines.parquet").parquet(odd_dir))
+    run_update_log(session_sketch_timeline(lines, lateness="30 days"), f"{run}/log", f"{run}/ckpt").awaitTermination()
+    view = current_view(spark, f"{run}/log", ["serial", "w"])
+    got = {(r.serial, r.hour): r.est for r in view.select(
+        "serial", F.col("w.start").alias("hour"), F.hll_sketch_estimate("sketch").alias("est")).collect()}
+    batch = hourly_sessions_estimate(fw.fw_traffic(spark.read.parquet(f"{odd_dir}/fw_log_lines.parquet")))
+    want = {(r.serial, r.hour): r.sessions_est for r in batch.collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[k] - v) <= 0.05 * v for k, v in want.items())
