@@ -65,12 +65,16 @@ def _vlan(v: Column) -> Column:
 
 
 def parsed(lines: DataFrame) -> DataFrame:
-    """Lines with the decoded JSON struct ``j`` and the verdict ``is_object``."""
-    df = lines.select("*", F.from_json(F.col("line"), EVENT_SCHEMA, JSON_OPTIONS).alias("j"))
+    """Lines with the decoded JSON struct ``j`` and the verdict ``is_object``.
+
+    The parse result passes through a ``Generate``, so predicates on it are
+    not pushed below the parse and each line is parsed exactly once.
+    """
+    df = lines.select("*", F.inline(F.array(F.struct(
+        F.from_json(F.col("line"), EVENT_SCHEMA, JSON_OPTIONS).alias("j")))))
     strict = F.try_parse_json(F.col("line"))
     # A line ending in a closing brace is never blank, so the parser always
-    # returns a row for it; only the corrupt marker is consulted, which lets
-    # Spark parse just the fields a job reads.
+    # returns a row for it and only the corrupt marker needs checking.
     is_object = (F.col("line").rlike(_ENDS_AS_OBJECT)
                  & F.when(F.col("j._corrupt").isNull(), F.lit(True))
                  .otherwise(F.coalesce(F.schema_of_variant(strict).startswith("OBJECT"), F.lit(False))))

@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from netlens.operators import hosts as h
 from netlens.operators import ids
@@ -30,43 +31,51 @@ def ids_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Decoded:
-    """The three IDS tables of one folder, plus the newest-event anchor."""
+    """The three IDS tables of one folder, plus the newest-event anchor.
+
+    Lines are decoded map-side and de-duplicated on their hash afterwards, so
+    a report parses and shuffles only the fields it reads; the full decode
+    jobs instead drop copies of the raw text before decoding.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.lines = ids_lines(spark, data_dir)
-        self.rows = ids.decoded(ids.distinct_lines(self.lines))
+        self.rows = ids.decoded(self.lines)
 
     @property
     def events(self) -> DataFrame:
-        return ids.events_from(self.rows)
+        return ids.events_from(ids.distinct_events(self.rows))
 
     @property
     def dns(self) -> DataFrame:
-        return ids.dns_from(self.rows)
+        return ids.dns_from(ids.distinct_events(self.rows.where(F.col("event_type") == "dns")))
 
     @property
     def flows(self) -> DataFrame:
-        return ids.flows_from(self.rows)
+        return ids.flows_from(ids.distinct_events(self.rows.where(F.col("event_type") == "flow")))
 
     @property
     def anchor(self):
-        # Copies share their time, so the newest time needs no de-duplication
-        # and is read straight from the decoded lines, without a shuffle.
-        return r.newest_event(ids.decoded(self.lines).select("timestamp"))
+        # Copies share their time, so the newest time needs no de-duplication.
+        return r.newest_event(self.rows.select("timestamp"))
+
+
+def _full_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ids.decoded(ids.distinct_lines(ids_lines(spark, data_dir)))
 
 
 # Decode jobs.
 
 def events_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Decoded(spark, data_dir).events
+    return ids.events_from(_full_decode(spark, data_dir))
 
 
 def dns_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Decoded(spark, data_dir).dns
+    return ids.dns_from(_full_decode(spark, data_dir))
 
 
 def flows_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Decoded(spark, data_dir).flows
+    return ids.flows_from(_full_decode(spark, data_dir))
 
 
 # Reports.
