@@ -109,13 +109,15 @@ def records(lines: DataFrame, zone: str = DEVICE_ZONE) -> DataFrame:
         local_time_parts(event_text).alias("_event_parts"),
         local_time_parts(field(1)).alias("_received_parts"))
     parts = parts.withColumn("n_fields", F.when(F.col("fields").isNotNull(), F.col("n_fields")))
+    # The parsed times also pass through a Generate, so filters on them are
+    # not pushed below and the time parsing runs once per line.
     timed = parts.select(
-        "*",
-        instant_from_parts(F.col("_event_parts"), zone).alias("timestamp"),
-        instant_from_parts(F.col("_received_parts"), zone).alias("received"))
-    return (timed
-            .withColumn("id_time", iso_local_with_offset(F.col("_event_parts"), F.col("timestamp")))
-            .drop("_event_parts", "_received_parts"))
+        *[c for c in parts.columns if c != "_received_parts"],
+        F.inline(F.array(F.struct(
+            instant_from_parts(F.col("_event_parts"), zone).alias("timestamp"),
+            instant_from_parts(F.col("_received_parts"), zone).alias("received")))))
+    return (timed.withColumn("id_time", iso_local_with_offset(F.col("_event_parts"), F.col("timestamp")))
+            .drop("_event_parts"))
 
 
 def routed(lines: DataFrame, zone: str = DEVICE_ZONE) -> DataFrame:
