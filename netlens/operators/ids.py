@@ -65,7 +65,7 @@ def _vlan(v: Column) -> Column:
 
 
 def parsed(lines: DataFrame) -> DataFrame:
-    """Lines with the decoded JSON struct ``j`` and the verdict ``is_object``.
+    """Lines with the decoded JSON struct ``j`` and the flag ``is_object``.
 
     The parse result passes through a ``Generate``, so predicates on it are
     not pushed below the parse and each line is parsed exactly once.
