@@ -51,3 +51,25 @@ def test_batch_reports_run_without_python(spark, small_dir, job):
 def test_decode_skips_lines_without_the_record_type(spark, small_dir):
     plan = _plan(fwp.threat_table(spark, small_dir))
     assert "instr(line" in plan and "THREAT" in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from netlens.plans import health as hp
+
+    def epoch_rows(df):
+        cols = [F.unix_micros(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "timestamp"
+                else F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields]
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    jobs = [fwp.throughput, fwp.traffic_decode, idp.throughput, hp.counter_rates]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = {}
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = [epoch_rows(job(spark, small_dir)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results["UTC"] == results["America/New_York"]
