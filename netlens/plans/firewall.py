@@ -508,3 +508,14 @@ t AS (SELECT CAST(coalesce(sum(tx_bytes), 0) AS BIGINT) AS tx_bytes,
 SELECT tx_bytes, rx_bytes, {_readable_sql('CAST(tx_bytes AS DOUBLE)')} AS tx_text,
   {_readable_sql('CAST(rx_bytes AS DOUBLE)')} AS rx_text FROM t
 """
+
+FW_PARSE_REPORT_SQL = f"""
+WITH p AS ({FW_PARSED_SQL}),
+r AS (SELECT line,
+        CASE WHEN fields IS NOT NULL AND n_fields >= 7 AND log_type IN ('TRAFFIC', 'THREAT', 'URL', 'SYSTEM')
+                  AND n_fields >= CASE log_type WHEN 'URL' THEN 33 WHEN 'SYSTEM' THEN 11 ELSE 35 END
+                  AND timestamp IS NOT NULL
+             THEN lower(log_type) ELSE 'rejected' END AS route FROM p)
+SELECT route, count(*) AS rows, min(line) AS sample FROM r GROUP BY route
+UNION ALL SELECT 'lines', count(*), min(line) FROM r
+"""

@@ -27,7 +27,7 @@ FIREWALL_CASES = [
     (fwp.risk_score, fwp.FW_RISK_SCORE_SQL), (fwp.top_urls, fwp.TOP_URLS_SQL),
     (fwp.threat_timeline, fwp.THREAT_TIMELINE_SQL), (fwp.recent_system_events, fwp.RECENT_SYSTEM_EVENTS_SQL),
     (fwp.app_metadata_audit, fwp.APP_METADATA_AUDIT_SQL), (fwp.url_subcategory_audit, fwp.URL_SUBCATEGORY_AUDIT_SQL),
-    (fwp.throughput_totals, fwp.THROUGHPUT_TOTALS_SQL),
+    (fwp.throughput_totals, fwp.THROUGHPUT_TOTALS_SQL), (fwp.parse_report, fwp.FW_PARSE_REPORT_SQL),
 ]
 
 
