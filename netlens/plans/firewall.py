@@ -519,3 +519,15 @@ r AS (SELECT line,
 SELECT route, count(*) AS rows, min(line) AS sample FROM r GROUP BY route
 UNION ALL SELECT 'lines', count(*), min(line) FROM r
 """
+
+
+def stored_top_sources(spark: SparkSession, data_dir: str, now: datetime = REPORT_NOW,
+                       length: timedelta = REPORT_WINDOW, k: int = 25, root: str | None = None) -> DataFrame:
+    """Top sources from the stored tables: ingest the landed lines once, then report
+    from the date-partitioned ``fw_traffic``, reading only the window's partitions."""
+    from netlens.plans.ingest import firewall_batch_ingest
+    from netlens.session import run_folder
+    from netlens.sources.store import read_table
+    root = root or run_folder(spark, "warehouse")
+    firewall_batch_ingest(spark, data_dir, root).collect()
+    return tr.top_sources(read_table(spark, root, "fw_traffic"), now, length, k)

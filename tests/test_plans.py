@@ -73,3 +73,7 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results["UTC"] == results["America/New_York"]
+
+
+def test_stored_top_sources_equal_the_raw_line_job(spark, small_dir):
+    assert fwp.stored_top_sources(spark, small_dir).collect() == fwp.top_sources(spark, small_dir).collect()
