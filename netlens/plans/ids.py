@@ -293,8 +293,7 @@ b AS (SELECT event_type, coalesce(proto, '(none)') AS proto, coalesce(app_proto,
              dest_port, count(*) AS events
       FROM (SELECT * FROM nf WHERE src_ip = '{FOCUS_HOST}' UNION ALL SELECT * FROM nf WHERE dest_ip = '{FOCUS_HOST}')
       GROUP BY ALL ORDER BY events DESC, event_type NULLS LAST, proto NULLS LAST, app_proto NULLS LAST,
-               dest_ip NULLS LAST, dest_port NULLS LAST LIMIT 200)
-{body}"""
+               dest_ip NULLS LAST, dest_port NULLS LAST LIMIT 200){"" if body.startswith(",") else chr(10)}{body}"""
 
 
 IDS_KPIS_SQL = _scoped("SELECT (SELECT count(*) FROM nf) AS events, (SELECT count(*) FROM dw) AS dns_rows, "
@@ -351,3 +350,15 @@ FROM ids_log_lines
 WHERE NOT (CASE WHEN json_valid(line) AND regexp_matches(line, '\\}[ \\t\\r\\n]*$')
                 THEN json_type(line) = 'OBJECT' ELSE false END)
 """
+
+IDS_TOP_DESTINATION_TALKERS_SQL = _scoped(
+    "SELECT dest_ip, count(*) AS events FROM s WHERE dest_ip IS NOT NULL GROUP BY dest_ip "
+    "ORDER BY events DESC, dest_ip LIMIT 15")
+IDS_SCOPED_KPIS_SQL = _scoped("""
+, chosen AS (SELECT DISTINCT coalesce(app_proto, '(none)') AS p FROM e WHERE coalesce(app_proto, '(none)') <> 'dns'),
+src AS (SELECT DISTINCT src_ip FROM s WHERE src_ip IS NOT NULL AND coalesce(app_proto, '(none)') IN (SELECT p FROM chosen)),
+picked AS (SELECT * FROM s WHERE coalesce(app_proto, '(none)') IN (SELECT p FROM chosen) AND src_ip IN (SELECT src_ip FROM src))
+SELECT (SELECT count(*) FROM picked WHERE event_type IS NOT NULL AND event_type <> 'flow') AS events,
+  (SELECT count(*) FROM dw WHERE src_ip IN (SELECT src_ip FROM src)) AS dns_rows,
+  (SELECT count(*) FROM picked WHERE event_type = 'alert' AND alert_signature IS NOT NULL
+     AND alert_signature <> 'ENGINE Ethertype unknown') AS alerts""".lstrip("\n"))

@@ -65,6 +65,7 @@ IDS_CASES = [
     (idp.dns_by_protocol_sources, idp.IDS_DNS_BY_PROTOCOL_SOURCES_SQL), (idp.active_hosts, idp.IDS_ACTIVE_HOSTS_SQL),
     (idp.host_breakdown, idp.IDS_HOST_BREAKDOWN_SQL), (idp.host_app_mix, idp.IDS_HOST_APP_MIX_SQL),
     (idp.host_destinations, idp.IDS_HOST_DESTINATIONS_SQL), (idp.host_event_matrix, idp.IDS_HOST_EVENT_MATRIX_SQL),
+    (idp.top_destination_talkers, idp.IDS_TOP_DESTINATION_TALKERS_SQL), (idp.scoped_kpis, idp.IDS_SCOPED_KPIS_SQL),
 ]
 
 
@@ -96,3 +97,9 @@ def test_spans_and_counts_match_reference_sql(spark, odd_dir):
     for job, sql in ((ingest.data_span, ingest.DATA_SPAN_SQL), (ingest.table_counts, ingest.TABLE_COUNTS_SQL)):
         got = [r.asDict() for r in job(spark, odd_dir).collect()]
         assert norm(got) == norm(duck(odd_dir, sql, tables)), job.__name__
+
+
+def test_reject_summary_matches_reference_sql(spark, odd_dir):
+    from netlens.plans import ingest
+    got = [r.asDict() for r in ingest.reject_summary(spark, odd_dir).collect()]
+    assert norm(got) == norm(duck(odd_dir, ingest.REJECT_SUMMARY_SQL, ("ids_log_lines", "fw_log_lines")))
