@@ -90,7 +90,7 @@ def token_pieces(docs: DataFrame, sequence_tokens: int, tokenizer_dir: str | Non
 
         from pyspark import TaskContext
 
-        encoder, part = text.Encoder(tokenizer_dir), TaskContext.get().partitionId()
+        encoder, part = text.process_encoder(tokenizer_dir), TaskContext.get().partitionId()
         seen, end = Counter(), np.array([end_id], np.uint32)
         for batch in batches:
             rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())

@@ -105,14 +105,14 @@ def chunks(rows: Iterable, size, limit: int) -> Iterator[list]:
 class Encoder:
     """Token ids of texts, by a file of the tokenizers library.
 
-    The byte-level pre-tokenizer always cuts where a space follows a word, so
-    each space-separated piece has the same ids wherever it stands. The pieces
-    not met before are encoded together and remembered. Texts in which a space
-    meets other white space, where this does not hold, are encoded whole.
+    The byte-level pre-tokenizer always cuts where a space or line feed follows a
+    word, so each piece between these has the same ids wherever it stands. The pieces
+    not met before are encoded together, and the first ones are remembered. Texts in which one of
+    them meets other white space, where this does not hold, are encoded whole.
     Strings of special tokens are ordinary text.
     """
 
-    REMEMBERED = 1_000_000
+    REMEMBERED = 500_000
 
     def __init__(self, folder: str | None = None, name: str = TOKENIZER_FILE):
         import re
@@ -122,32 +122,29 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
         self.tokenizer.encode_special_tokens = True
-        self.uneven = re.compile(r" (?=\s|\Z)")
-        self.spaced = re.compile(r"\s")
-        self._forget()
-
-    def _forget(self) -> None:
+        self.uneven = re.compile(r"[ \n](?=\s|\Z)")
+        self.other = re.compile(r"[^\S \n]")
+        self.after_space = np.array([
+            self.tokenizer.id_to_token(k).startswith(("Ġ", "Ċ")) for k in range(self.tokenizer.get_vocab_size())])
         self.known: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(1 << 18, np.int64)
         self.used = 0
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, each with a space before it; a carriage return parts them."""
-        plain = [w for w in pieces if w and not self.spaced.search(w)]
-        rest = [w for w in pieces if not w or self.spaced.search(w)]
+        """Encode new pieces, each with the white space before it, by which its first token can be told."""
+        joined, plain, rest = self._joined(pieces), pieces, []
+        if self.other.search(joined):
+            plain = [w for w in pieces if not self.other.search(w)]
+            rest = [w for w in pieces if self.other.search(w)]
+            joined = self._joined(plain)
         found, lengths = [], []
         if plain:
-            ids = np.array(self.whole(" " + "\r ".join(plain) + "\r"), np.uint32)
-            part = self.tokenizer.token_to_id("č")  # the vocabulary's sign for byte 13
-            cuts = np.flatnonzero(ids == part)
-            if len(cuts) == len(plain):
-                found.append(np.delete(ids, cuts))
-                lengths.append(np.diff(cuts, prepend=-1) - 1)
-            else:
-                plain, rest = [], pieces
+            ids = np.array(self.whole(joined), np.uint32)
+            found.append(ids)
+            lengths.append(np.diff(np.flatnonzero(self.after_space[ids]), append=len(ids)))
         for w in rest:
-            ids = np.array(self.whole(" " + w), np.uint32)
+            ids = np.array(self.whole(self._joined([w])), np.uint32)
             found.append(ids)
             lengths.append(np.array([len(ids)]))
         ids, lengths, base = np.concatenate(found), np.concatenate(lengths), len(self.known)
@@ -160,6 +157,11 @@ class Encoder:
         self.used += len(ids)
         self.known.update(zip(plain + rest, range(base, base + len(pieces))))
 
+    @staticmethod
+    def _joined(pieces: list[str]) -> str:
+        """The text of these pieces, in which a line feed takes the place of the space."""
+        return "".join(" " + w for w in pieces).replace(" \n", "\n")
+
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
@@ -177,12 +179,11 @@ class Encoder:
         # A text's first piece has no space before it, so it is encoded by itself.
         heads, tails, pieces = [], [], []
         for k in even:
-            head, *tail = texts[k].split(" ")
+            head, *tail = texts[k].replace("\n", " \n").split(" ")
             heads.append(head)
             tails.append(len(tail))
             pieces += tail
-        if len(self.known) > self.REMEMBERED:
-            self._forget()
+        full, used = len(self.known) > self.REMEMBERED, self.used
         new = [w for w in set(pieces) if w not in self.known]
         if new:
             self._learn(new)
@@ -192,7 +193,25 @@ class Encoder:
         ends = np.cumsum(length)
         ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - length), length)]
         ends = np.concatenate([[0], ends])[np.cumsum([0, *tails])]
+        if full:
+            self.used = used
+            for w in new:
+                del self.known[w]
         first_ids = self.tokenizer.encode_batch_fast(heads, add_special_tokens=False)
         for j, k in enumerate(even):
             out[k] = np.concatenate([np.array(first_ids[j].ids, np.uint32), ids[ends[j] : ends[j + 1]]])
         return out
+
+
+def process_encoder(folder: str | None = None) -> Encoder:
+    """This process's encoder, with what it remembers from earlier tasks.
+
+    It is kept with the tokenizers library, as a worker process gets new copies of
+    this package's functions with each task.
+    """
+    import tokenizers
+
+    held = vars(tokenizers).setdefault("netlens_encoders", {})
+    if folder not in held:
+        held[folder] = Encoder(folder)
+    return held[folder]

@@ -71,7 +71,7 @@ def write_token_planes(docs: DataFrame, path: str, tokenizer_dir: str | None = N
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, shard = text.Encoder(tokenizer_dir), TaskContext.get().partitionId()
+        encoder, shard = text.process_encoder(tokenizer_dir), TaskContext.get().partitionId()
         chunk = before = count = 0
         doc_ids, held = [], []
 
