@@ -31,8 +31,9 @@ class LineHasher:
         self._grow(4096)
 
     def _grow(self, n: int) -> None:
-        self.power = np.cumprod(np.concatenate([[1], np.full(n, FACTOR, np.uint64)]).astype(np.uint64))
-        self.back = np.cumprod(np.concatenate([[1], np.full(n, pow(FACTOR, -1, 2**64), np.uint64)]).astype(np.uint64))
+        one = np.ones(1, np.uint64)
+        self.power = np.cumprod(np.concatenate([one, np.full(n, FACTOR, np.uint64)]))
+        self.back = np.cumprod(np.concatenate([one, np.full(n, pow(FACTOR, -1, 2**64), np.uint64)]))
 
     def totals(self, line: bytes) -> np.ndarray:
         """Running hashes: element k stands for the line's first k words."""
