@@ -94,7 +94,9 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     total, right = 0.0, other.T.astype(np.float32)
     for row, bits in zip(one, own):
         common, fewer = row.astype(np.float32) @ right, np.minimum(bits, others)
+        # As many common bits as unrelated filters may well have count for nothing.
         chance = bits * others / FILTER_BITS
+        chance = np.minimum(chance + 3 * np.sqrt(chance), fewer - 1)
         total += bits * float(np.clip((common - chance) / np.maximum(fewer - chance, 1e-9), 0, 1).max())
     return min(1.0, total / float(own.sum()))
 
