@@ -48,11 +48,22 @@ NOT_AN_OBJECT = "not_object"
 
 # JSON white space, the only text allowed after an object's closing brace.
 _ENDS_AS_OBJECT = r"\}[ \t\r\n]*$"
+# A closing brace before anything but white space, a comma or another closing sign: in a
+# string, or where one object ends and more text follows.
+_GOES_ON = r"\}[ \t\r\n]*[^ \t\r\n,\]}]"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_HAS_OFFSET = r"T.*([+-][0-9]{2}:?[0-9]{2}|Z)\s*$"
+
+
+def _goes_on(line: Column) -> Column:
+    """Whether text follows the object; strings are only taken out where they may hold the brace."""
+    outside = F.regexp_replace(line, _STRING, "")
+    return F.when(line.rlike(_GOES_ON), outside.rlike(_GOES_ON)).otherwise(F.lit(False))
 
 
 def _instant(text: Column) -> Column:
     """ISO-8601 time text with its own offset as an instant; NULL when unparsable."""
-    return text.try_cast("timestamp")
+    return F.when(text.rlike(_HAS_OFFSET), text.try_cast("timestamp"))
 
 
 def _vlan(v: Column) -> Column:
@@ -76,7 +87,7 @@ def parsed(lines: DataFrame) -> DataFrame:
     # A line ending in a closing brace is never blank, so the parser always
     # returns a row for it and only the corrupt marker needs checking.
     is_object = (F.col("line").rlike(_ENDS_AS_OBJECT)
-                 & F.when(F.col("j._corrupt").isNull(), F.lit(True))
+                 & F.when(F.col("j._corrupt").isNull(), ~_goes_on(F.col("line")))
                  .otherwise(F.coalesce(F.schema_of_variant(strict).startswith("OBJECT"), F.lit(False))))
     return df.withColumn("is_object", is_object)
 

@@ -7,7 +7,6 @@ Only a local session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,8 +60,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
-    path = f"{checkpoint_root(spark)}/netlens/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder under the checkpoint root for one run of a job; its first writer makes it."""
+    return f"{checkpoint_root(spark)}/netlens/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -10,28 +10,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
 
 
 def landed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed Parquet table ``<data_dir>/<name>.parquet``, spread over all cores."""
-    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the session has cores.
-
-    Decoding is CPU-bound; a small file with few row groups would otherwise
-    run on a few cores. Large inputs already split into many partitions and
-    are returned untouched, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """A landed Parquet table ``<data_dir>/<name>.parquet``."""
+    return (spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
@@ -57,11 +44,16 @@ def read_logs(spark: SparkSession, path: str) -> DataFrame:
     per_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(per_file), F.lit(0)))
     lines = raw.join(splits.select("_path", "_block", "_first", "_before"), ["_path", "_block"])
-    rel = F.regexp_replace(F.url_decode(F.col("_path")), r"^.*?" + _quote(root) + "/", "")
+    rel = F.regexp_replace(decoded_path("_path"), r"^.*?" + _quote(root) + "/", "")
     return lines.select(rel.alias("file_name"),
                         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
                         "line")
 
 
+def decoded_path(col: str) -> Column:
+    """A file's URI as a plain path; only ``%XX`` stands for other characters."""
+    return F.url_decode(F.replace(F.col(col), F.lit("+"), F.lit("%2B")))
+
+
 def _quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)

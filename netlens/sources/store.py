@@ -8,7 +8,6 @@ reads the partitions of the batch's own dates (NULL dates included).
 
 from __future__ import annotations
 
-import os
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,22 +15,17 @@ from pyspark.sql import functions as F
 
 from netlens.sources.schemas import PARTITION_COLUMN, TABLE_KEYS, is_partitioned, schema
 
-FILES_PER_DATE = 4
-
 
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
 def table_exists(spark: SparkSession, root: str, table: str) -> bool:
-    path = table_path(root, table)
-    if "://" not in path:
-        return os.path.isdir(path) and any(
-            not n.startswith(("_", ".")) for n in os.listdir(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether anything was written to the table, on whatever file system its path names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, table))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(path) and any(
+        not f.getPath().getName().startswith(("_", ".")) for f in files.listStatus(path))
 
 
 def read_table(spark: SparkSession, root: str, table: str, ddl: str | None = None) -> DataFrame:
@@ -53,9 +47,8 @@ def _ddl_schema(ddl: str):
 
 def _write(df: DataFrame, path: str, partitioned: bool, mode: str = "append") -> None:
     if partitioned:
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != PARTITION_COLUMN]),
-                        F.lit(FILES_PER_DATE))
-        (df.repartition(PARTITION_COLUMN, spread).write.mode(mode)
+        # Rebalancing brings a date's rows together and splits large dates by their measured size.
+        (df.hint("rebalance", PARTITION_COLUMN).write.mode(mode)
          .partitionBy(PARTITION_COLUMN).parquet(path))
     else:
         df.write.mode(mode).parquet(path)

@@ -26,9 +26,10 @@ LINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
 
 def landed_line_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A landed Parquet table of lines read as a stream of files."""
-    return (spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", "1").parquet(data_dir))
+    """A landed Parquet table of lines, one file or a folder of parts, read as a stream of files."""
+    # The pattern matches the one name; a stream takes a single file only by a pattern.
+    return (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", "1")
+            .parquet(f"{data_dir.rstrip('/')}/{table}.parque[t]"))
 
 
 def fw_throughput_timeline(lines: DataFrame, lateness: str = "6 hours", bucket: str = "1 minute") -> DataFrame:

@@ -95,3 +95,12 @@ def test_matches_bruteforce_decode(spark, request, folder):
         for col, value in row.items():
             assert got_flows[h][col] == value, (col, h)
     assert ids.rejects(frame).count() == rejected
+
+
+def test_joined_objects_and_times_without_offset(spark):
+    # Lines made up for the test.
+    good = '{"timestamp":"2024-03-04T10:00:00.000001+0000","event_type":"dns","note":"a } b"}'
+    lines = lines_frame(spark, [("a", 1, good), ("a", 2, good + good), ("a", 3, good + " junk}"),
+                                ("a", 4, '{"timestamp":"2024","event_type":"dns"}')])
+    assert [r.is_object for r in ids.parsed(lines).orderBy("line_no").collect()] == [True, False, False, True]
+    assert [r.timestamp is None for r in ids.decoded(lines).orderBy("line_no").collect()] == [False, True]

@@ -115,3 +115,14 @@ def test_stream_ingest_equals_batch_across_a_restart(spark, small_dir):
         a = store.read_table(spark, root, table)
         b = store.read_table(spark, batch_root, table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_stored_table_is_found_by_plain_path_and_uri(spark, small_dir):
+    root = _folder()
+    first = _counts(spark, root, ["ids_events"])
+    ingest.ids_batch_ingest(spark, small_dir, f"file:{root}")
+    stored = _counts(spark, root, ["ids_events"])
+    ingest.ids_batch_ingest(spark, small_dir, root)
+    assert first == {"ids_events": 0}
+    assert stored["ids_events"] > 0
+    assert _counts(spark, f"file:{root}", ["ids_events"]) == stored
