@@ -94,7 +94,7 @@ def token_pieces(docs: DataFrame, sequence_tokens: int, tokenizer_dir: str | Non
         seen, end = Counter(), np.array([end_id], np.uint32)
         for batch in batches:
             rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-            for some in text.chunks(rows, lambda r: len(r[1] or ""), 4_000_000):
+            for some in text.chunks(rows, lambda r: len(r[1] or ""), 2_000_000):
                 out = []
                 for (doc_id, _), ids in zip(some, encoder([t for _, t in some])):
                     ids = np.concatenate([ids, end]).astype("<u4")

@@ -112,7 +112,7 @@ class Encoder:
     Strings of special tokens are ordinary text.
     """
 
-    REMEMBERED = 500_000
+    REMEMBERED = 250_000
 
     def __init__(self, folder: str | None = None, name: str = TOKENIZER_FILE):
         import re

@@ -86,7 +86,7 @@ def write_token_planes(docs: DataFrame, path: str, tokenizer_dir: str | None = N
         end = np.array([end_id], np.uint32)
         for batch in batches:
             rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-            for part in text.chunks(rows, lambda r: len(r[1] or ""), 4_000_000):
+            for part in text.chunks(rows, lambda r: len(r[1] or ""), 2_000_000):
                 for (doc_id, _), ids in zip(part, encoder([t for _, t in part])):
                     doc_ids.append(doc_id)
                     held.append(np.concatenate([ids, end]))
