@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ DAY = timedelta(hours=24)
 BREAKDOWN_KEYS = ["event_type", "proto", "app_proto", "dest_ip", "dest_port"]
 
 
-def active_hosts(events: DataFrame, anchor: Column, length: timedelta | None = DAY,
+def active_hosts(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY,
                  k: int = 1000) -> DataFrame:
     """Busiest addresses of scoped non-flow events, source and destination counts added.
 
@@ -86,7 +86,7 @@ def host_directory(active: DataFrame, search: str | None = None) -> DataFrame:
     return keyed.withColumn("position", F.row_number().over(order)).select("ip", "events", "position")
 
 
-def host_breakdown(events: DataFrame, ip: str, anchor: Column, length: timedelta | None = DAY,
+def host_breakdown(events: DataFrame, ip: str, anchor: datetime | Column, length: timedelta | None = DAY,
                    k: int = 200) -> DataFrame:
     """Scoped non-flow events from the host plus those to it, per type, protocols and destination.
 

@@ -52,6 +52,9 @@ _ENDS_AS_OBJECT = r"\}[ \t\r\n]*$"
 # string, or where one object ends and more text follows.
 _GOES_ON = r"\}[ \t\r\n]*[^ \t\r\n,\]}]"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A text field with another value than a string or null.
+_NOT_TEXT = (r'"(?:timestamp|in_iface|event_type|src_ip|dest_ip|proto|app_proto|pkt_src|signature|type|flags|rcode'
+             r'|start|end|state|reason)"\s*+:\s*+(?!null)[^"]')
 _HAS_OFFSET = r"T.*([+-][0-9]{2}:?[0-9]{2}|Z)\s*$"
 
 
@@ -66,6 +69,26 @@ def _instant(text: Column) -> Column:
     return F.when(text.rlike(_HAS_OFFSET), text.try_cast("timestamp"))
 
 
+def _text(path: str) -> Column:
+    """A text field of the parsed line; NULL where the JSON value is not a string.
+
+    The parser turns other values into text, so lines that may hold one are
+    checked against their JSON types. ``not_text`` marks these few lines.
+    """
+    value = F.col(f"j.{path}")
+    shape = F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.col("line")), f"$.{path}", "variant"))
+    # Nested, so that only the marked lines are parsed again.
+    return F.when(F.col("not_text"), F.when(shape.isNull() | (shape == "STRING"), value)).otherwise(value)
+
+
+def _with_text(body: str, fields: list[str]) -> Column:
+    """A nested object of the parsed line with its text fields checked."""
+    value = F.col(f"j.{body}")
+    for name in fields:
+        value = value.withField(name, _text(f"{body}.{name}"))
+    return F.when(F.col("not_text"), value).otherwise(F.col(f"j.{body}"))
+
+
 def _vlan(v: Column) -> Column:
     """An integer list as is, one integer as a one-element list, anything else NULL."""
     shape = F.schema_of_variant(v)
@@ -100,16 +123,18 @@ def decoded(lines: DataFrame) -> DataFrame:
 
 def decoded_from_parsed(parsed_lines: DataFrame) -> DataFrame:
     j = F.col("j")
-    rows = parsed_lines.where(F.col("is_object")).select(
+    checked = parsed_lines.where(F.col("is_object")).withColumn("not_text", F.col("line").rlike(_NOT_TEXT))
+    rows = checked.select(
         F.sha1(F.col("line")).alias("event_hash"),
-        _instant(j.timestamp).alias("timestamp"),
-        j.flow_id.alias("flow_id"), j.in_iface.alias("in_iface"), j.event_type.alias("event_type"),
+        _instant(_text("timestamp")).alias("timestamp"),
+        j.flow_id.alias("flow_id"), _text("in_iface").alias("in_iface"), _text("event_type").alias("event_type"),
         _vlan(j.vlan).alias("vlan"),
-        j.src_ip.alias("src_ip"), j.src_port.alias("src_port"), j.dest_ip.alias("dest_ip"),
-        j.dest_port.alias("dest_port"), j.ip_v.alias("ip_v"), j.proto.alias("proto"),
-        j.app_proto.alias("app_proto"), j.pkt_src.alias("pkt_src"),
-        j.alert.signature.alias("alert_signature"), j.alert.severity.alias("alert_severity"),
-        j.dns.alias("_dns"), j.flow.alias("_flow"))
+        _text("src_ip").alias("src_ip"), j.src_port.alias("src_port"), _text("dest_ip").alias("dest_ip"),
+        j.dest_port.alias("dest_port"), j.ip_v.alias("ip_v"), _text("proto").alias("proto"),
+        _text("app_proto").alias("app_proto"), _text("pkt_src").alias("pkt_src"),
+        _text("alert.signature").alias("alert_signature"), j.alert.severity.alias("alert_severity"),
+        _with_text("dns", ["type", "flags", "rcode"]).alias("_dns"),
+        _with_text("flow", ["start", "end", "state", "reason"]).alias("_flow"))
     return rows.withColumn("event_date", utc_date(F.col("timestamp")))
 
 

@@ -1,14 +1,16 @@
 """IDS reports over typed ``ids_events``, ``ids_dns`` and ``ids_flows`` DataFrames.
 
 The default IDS scope is a trailing window anchored at the newest event of
-the unfiltered event table. The anchor is a scalar subquery: Spark runs it
-once, before the report, and only that single value crosses to the driver.
+the unfiltered event table. Over raw lines the anchor is a scalar subquery,
+which Spark runs once, before the report. Over stored tables it is looked up
+first, so that the window also prunes date partitions. Any fixed instant can
+be the anchor too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import timedelta
+from collections.abc import Iterable, Mapping
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from netlens.functions.columns import floor_time, mib
 from netlens.operators.scope import (
     WEB_PROTOCOLS,
     alert_predicate,
+    as_utc,
     filter_protocols,
     non_flow,
     protocol_label,
@@ -37,23 +40,28 @@ def newest_event(events: DataFrame) -> Column:
     return events.agg(F.max("timestamp").alias("anchor")).scalar()
 
 
-def newest_stored_event(events: DataFrame) -> Column:
-    """The newest event time of a table partitioned by the UTC date of that time.
+def newest_stored_event(events: DataFrame) -> datetime | Column:
+    """The newest event time of a table partitioned by the UTC date of that time; a NULL Column if there is none.
 
-    The newest time lies in the newest date partition, so only that
-    partition's time column is read: the date is found from the partition
-    column alone, and the second subquery's partition filter prunes the rest.
+    It is looked up once, in the newest date partition, as one value. Reports that
+    get it as a plain instant can leave out the dates before their window.
     """
     newest_day = events.agg(F.max("event_date")).scalar()
-    return events.where(F.col("event_date") == newest_day).agg(F.max("timestamp").alias("anchor")).scalar()
+    micros = events.where(F.col("event_date") == newest_day).agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    if micros is None:
+        return F.lit(None).cast("timestamp")
+    return datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
 
 
-def latest_scope(length: timedelta | None, anchor: Column, ts: str = "timestamp") -> Column:
-    """``ts >= anchor - length``; rows with a NULL time are out."""
-    return trailing_window(length, anchor, ts)
+def in_window(df: DataFrame, length: timedelta | None, anchor: datetime | Column) -> DataFrame:
+    """Rows at or after ``anchor - length``; rows with a NULL time are out.
+
+    With a plain instant, tables that have ``event_date`` are read from the window's first date on.
+    """
+    return df.where(trailing_window(length, anchor, date_col="event_date" if "event_date" in df.columns else None))
 
 
-def kpis(events: DataFrame, dns: DataFrame, anchor: Column, length: timedelta | None = DAY,
+def kpis(events: DataFrame, dns: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY,
          protocols: Iterable[str] | None = None, catalog: Iterable[str] | None = None) -> DataFrame:
     """Non-flow events, DNS rows and suppressed alerts of the window, in one aggregation.
 
@@ -61,10 +69,9 @@ def kpis(events: DataFrame, dns: DataFrame, anchor: Column, length: timedelta |
     source scope; DNS rows are restricted by the source scope only, which is
     how a protocol choice reaches DNS.
     """
-    scope = latest_scope(length, anchor)
-    window_events = events.where(scope)
+    window_events = in_window(events, length, anchor)
     events = scoped(events, anchor, length, protocols, catalog)
-    dns = dns.where(scope)
+    dns = in_window(dns, length, anchor)
     if protocols is not None:
         chosen = set(protocols)
         proper = catalog is None or not chosen >= set(catalog)
@@ -81,14 +88,36 @@ def kpis(events: DataFrame, dns: DataFrame, anchor: Column, length: timedelta |
         F.count_if((kind == "event") & F.coalesce(F.col("al"), F.lit(False))).alias("alerts"))
 
 
-def scoped(events: DataFrame, anchor: Column, length: timedelta | None = DAY,
+def window_kpis(rows: DataFrame, latest: Column, now: datetime,
+                windows: Mapping[str, timedelta | None]) -> DataFrame:
+    """Headline counts for every window, back from the newest event and from ``now``.
+
+    ``rows`` are decoded events with their DNS bodies, one for each event. All
+    counts come from one aggregation. ``alerts`` leaves out suppressed and
+    unnamed signatures, ``alerts_all`` counts every alert. Without any event
+    time the windows back from the newest event hold all rows.
+    """
+    flags = rows.select(
+        "timestamp", latest.alias("latest"), F.lit(as_utc(now)).cast("timestamp").alias("now"),
+        non_flow().alias("events"), ((F.col("event_type") == "dns") & F.col("_dns").isNotNull()).alias("dns_rows"),
+        alert_predicate().alias("alerts"), alert_predicate(suppress=()).alias("alerts_all"))
+    counts = []
+    for anchor in ("latest", "now"):
+        for name, length in windows.items():
+            inside = F.col(anchor).isNull() | trailing_window(length, F.col(anchor))
+            counts.append(F.struct(F.lit(anchor).alias("anchor"), F.lit(name).alias("window"), *(
+                F.count_if(inside & F.col(c)).alias(c) for c in ("events", "dns_rows", "alerts", "alerts_all"))))
+    return flags.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
+def scoped(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY,
            protocols: Iterable[str] | None = None, catalog: Iterable[str] | None = None) -> DataFrame:
     """The events of the window, with an optional protocol selection.
 
     A proper, non-empty selection also keeps only rows whose source sent a
     selected protocol in the window; selecting every catalog protocol is no filter.
     """
-    df = events.where(latest_scope(length, anchor))
+    df = in_window(events, length, anchor)
     if protocols is None:
         return df
     chosen = set(protocols)
@@ -101,7 +130,7 @@ def scoped(events: DataFrame, anchor: Column, length: timedelta | None = DAY,
     return df
 
 
-def top_talkers(events: DataFrame, anchor: Column, length: timedelta | None = DAY, k: int = 15,
+def top_talkers(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY, k: int = 15,
                 side: str = "src_ip", contains: str | None = None) -> DataFrame:
     """Events of every type, flows included, per non-NULL source (or destination) address."""
     df = scoped(events, anchor, length).where(F.col(side).isNotNull())
@@ -111,17 +140,17 @@ def top_talkers(events: DataFrame, anchor: Column, length: timedelta | None = DA
     return top(counted(df, [side], "events"), k, ["events"], [side])
 
 
-def event_type_mix(events: DataFrame, anchor: Column, length: timedelta | None = DAY) -> DataFrame:
+def event_type_mix(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY) -> DataFrame:
     df = scoped(events, anchor, length).where(non_flow())
     return top(counted(df, ["event_type"], "events"), None, ["events"], ["event_type"])
 
 
-def top_alerts(events: DataFrame, anchor: Column, length: timedelta | None = DAY, k: int = 25) -> DataFrame:
+def top_alerts(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY, k: int = 25) -> DataFrame:
     df = scoped(events, anchor, length).where(alert_predicate())
     return top(counted(df, ["alert_signature"], "alerts"), k, ["alerts"], ["alert_signature"])
 
 
-def alert_severity(events: DataFrame, anchor: Column, length: timedelta | None = DAY) -> DataFrame:
+def alert_severity(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY) -> DataFrame:
     df = scoped(events, anchor, length).where(alert_predicate())
     label = F.lit("Other")
     for level, text in sorted(SEVERITY_LABELS.items(), reverse=True):
@@ -130,12 +159,12 @@ def alert_severity(events: DataFrame, anchor: Column, length: timedelta | None =
             .select("alert_severity", "label", "alerts").orderBy(F.col("alert_severity").asc_nulls_last()))
 
 
-def transport_mix(events: DataFrame, anchor: Column, length: timedelta | None = DAY) -> DataFrame:
+def transport_mix(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY) -> DataFrame:
     df = scoped(events, anchor, length).where(non_flow()).withColumn("proto", protocol_label("proto"))
     return top(counted(df, ["proto"], "events"), None, ["events"], ["proto"])
 
 
-def top_app_protocols(events: DataFrame, anchor: Column, length: timedelta | None = DAY,
+def top_app_protocols(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY,
                       k: int = 15) -> DataFrame:
     df = scoped(events, anchor, length).where(non_flow()).withColumn(
         "app_proto", F.coalesce(F.col("app_proto"), F.lit(UNKNOWN)))
@@ -148,15 +177,15 @@ def protocol_catalog(events: DataFrame) -> DataFrame:
                None, ["events"], ["app_proto"])
 
 
-def protocol_counts(events: DataFrame, anchor: Column, length: timedelta | None = DAY) -> DataFrame:
-    df = events.where(latest_scope(length, anchor)).where(non_flow()).withColumn("app_proto", protocol_label())
+def protocol_counts(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY) -> DataFrame:
+    df = in_window(events, length, anchor).where(non_flow()).withColumn("app_proto", protocol_label())
     return top(counted(df, ["app_proto"], "events"), None, ["events"], ["app_proto"])
 
 
-def throughput(flows: DataFrame, anchor: Column, length: timedelta | None = DAY,
+def throughput(flows: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY,
                bucket_seconds: int = 60, contains: str | None = None) -> DataFrame:
     """Flow bytes to server (tx) and to client (rx) per bucket of the flow record time."""
-    df = flows.where(latest_scope(length, anchor))
+    df = in_window(flows, length, anchor)
     term = (contains or "").strip()
     if term:
         df = df.where(F.col("src_ip").contains(F.lit(term)))
@@ -166,17 +195,17 @@ def throughput(flows: DataFrame, anchor: Column, length: timedelta | None = DAY,
             .withColumn("tx_mib", mib(F.col("tx_bytes"))).withColumn("rx_mib", mib(F.col("rx_bytes"))))
 
 
-def top_dns_names(dns: DataFrame, anchor: Column, length: timedelta | None = DAY, k: int = 20) -> DataFrame:
-    df = dns.where(latest_scope(length, anchor)).where(F.col("rrname").isNotNull())
+def top_dns_names(dns: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY, k: int = 20) -> DataFrame:
+    df = in_window(dns, length, anchor).where(F.col("rrname").isNotNull())
     return top(counted(df, ["rrname"], "queries"), k, ["queries"], ["rrname"])
 
 
 def latest_window(df: DataFrame, anchor: Column, length: timedelta) -> DataFrame:
     """Rows at or after ``anchor - length``; with no anchor at all, every row."""
-    return df.where(anchor.isNull() | latest_scope(length, anchor))
+    return df.where(anchor.isNull() | trailing_window(length, anchor))
 
 
-def web_preset(events: DataFrame, anchor: Column, length: timedelta | None = DAY) -> DataFrame:
+def web_preset(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY) -> DataFrame:
     """Events of the window whose protocol is one of the web protocols.
 
     The preset picks the web protocols that occur in the catalog; every
@@ -186,8 +215,8 @@ def web_preset(events: DataFrame, anchor: Column, length: timedelta | None = DAY
     return df.where(F.col("app_proto").isin(list(WEB_PROTOCOLS)))
 
 
-def dns_by_protocol_sources(dns: DataFrame, events: DataFrame, anchor: Column, protocols: Iterable[str],
+def dns_by_protocol_sources(dns: DataFrame, events: DataFrame, anchor: datetime | Column, protocols: Iterable[str],
                             length: timedelta | None = DAY) -> DataFrame:
     """DNS rows of the window whose source sent an event with a selected protocol in the window."""
-    window_events = events.where(latest_scope(length, anchor))
-    return scope_sources(dns.where(latest_scope(length, anchor)), window_events, protocols)
+    window_events = in_window(events, length, anchor)
+    return scope_sources(in_window(dns, length, anchor), window_events, protocols)

@@ -7,7 +7,7 @@ default scope is the 24 hours before the newest decoded event.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +18,13 @@ from netlens.operators import ids_reports as r
 from netlens.plans.params import (
     FOCUS_HOST,
     IDS_LATEST_WINDOW,
+    KPI_WINDOWS,
     PROTOCOL_SELECTION,
+    REPORT_NOW,
     REPORT_WINDOW,
     SOURCE_PROTOCOLS,
 )
-from netlens.operators.scope import filter_protocols, preset_protocols
+from netlens.operators.scope import WINDOWS, filter_protocols, preset_protocols
 from netlens.sources.landed import landed_table
 
 
@@ -96,6 +98,13 @@ def scoped_kpis(spark: SparkSession, data_dir: str, preset: str = "no_dns",
     return r.kpis(d.events, d.dns, d.anchor, length, protocols=chosen, catalog=catalog)
 
 
+def window_kpis(spark: SparkSession, data_dir: str, now: datetime = REPORT_NOW) -> DataFrame:
+    """Headline counts for every window of the dashboard, with and without alert suppression."""
+    d = Decoded(spark, data_dir)
+    windows = {name: WINDOWS[name] for name in KPI_WINDOWS}
+    return r.window_kpis(ids.distinct_events(d.rows), d.anchor, now, windows)
+
+
 def top_talkers(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW, k: int = 15) -> DataFrame:
     d = Decoded(spark, data_dir)
     return r.top_talkers(d.events, d.anchor, length, k)
@@ -362,3 +371,13 @@ SELECT (SELECT count(*) FROM picked WHERE event_type IS NOT NULL AND event_type
   (SELECT count(*) FROM dw WHERE src_ip IN (SELECT src_ip FROM src)) AS dns_rows,
   (SELECT count(*) FROM picked WHERE event_type = 'alert' AND alert_signature IS NOT NULL
      AND alert_signature <> 'ENGINE Ethertype unknown') AS alerts""".lstrip("\n"))
+IDS_WINDOW_KPIS_SQL = _scoped("""
+, w(name, length) AS (VALUES ('1m', INTERVAL 1 MINUTE), ('5m', INTERVAL 5 MINUTE), ('15m', INTERVAL 15 MINUTE),
+  ('1h', INTERVAL 1 HOUR), ('24h', INTERVAL 24 HOUR), ('7d', INTERVAL 7 DAY), ('all', NULL)),
+n AS (SELECT 'latest' AS anchor, anchor AS at FROM a UNION ALL SELECT 'now', TIMESTAMP '2024-03-11 00:00:00'),
+x AS (SELECT timestamp, event_type, alert_signature, event_hash IN (SELECT event_hash FROM d) AS has_dns FROM e)
+SELECT n.anchor, w.name AS window, count(*) FILTER (event_type <> 'flow') AS events, count(*) FILTER (has_dns) AS dns_rows,
+  count(*) FILTER (event_type = 'alert' AND alert_signature <> 'ENGINE Ethertype unknown') AS alerts,
+  count(*) FILTER (event_type = 'alert') AS alerts_all
+FROM n CROSS JOIN w LEFT JOIN x ON w.length IS NULL OR n.at IS NULL OR x.timestamp >= n.at - w.length
+GROUP BY n.anchor, w.name""".lstrip("\n"))

@@ -22,6 +22,8 @@ URL_SEARCH = ".example/"
 # Protocol selection of the IDS protocol filter and of the DNS source scope.
 PROTOCOL_SELECTION = ("dns", "tls", "(none)")
 SOURCE_PROTOCOLS = ("tls", "quic")
+# Windows for which the IDS headline counts are shown together.
+KPI_WINDOWS = ("1m", "5m", "15m", "1h", "24h", "7d", "all")
 # IDS window used when anchoring at the newest event.
 IDS_LATEST_WINDOW = timedelta(minutes=15)
 # First and last event date rebuilt by the partition backfill job.

@@ -104,3 +104,16 @@ def test_joined_objects_and_times_without_offset(spark):
                                 ("a", 4, '{"timestamp":"2024","event_type":"dns"}')])
     assert [r.is_object for r in ids.parsed(lines).orderBy("line_no").collect()] == [True, False, False, True]
     assert [r.timestamp is None for r in ids.decoded(lines).orderBy("line_no").collect()] == [False, True]
+
+
+def test_text_fields_of_another_type_are_null(spark):
+    # Lines made up for the test.
+    odd = ('{"event_type":"flow","src_ip":123,"dest_ip":"10.0.0.1","proto":{"a":1},"app_proto":null,'
+           '"flow":{"state":5,"reason":"timeout","age":3}}')
+    dns = '{"event_type":"dns","src_ip":"10.0.0.2","dns":{"type":"answer","rcode":true,"flags": [1],"id":7}}'
+    lines = lines_frame(spark, [("a", 1, odd), ("a", 2, dns)])
+    events = {r.event_type: r for r in ids.ids_events(lines).collect()}
+    assert (events["flow"].src_ip, events["flow"].dest_ip, events["flow"].proto) == (None, "10.0.0.1", None)
+    [flow], [answer] = ids.ids_flows(lines).collect(), ids.ids_dns(lines).collect()
+    assert (flow.state, flow.reason, flow.age) == (None, "timeout", 3)
+    assert (answer.dns_type, answer.rcode, answer["flags"], answer.id, answer.src_ip) == ("answer", None, None, 7, "10.0.0.2")

@@ -6,11 +6,12 @@ import tempfile
 
 import pytest
 
+from netlens.operators import hosts, ids_reports
 from netlens.operators import threats as th
 from netlens.operators import traffic as tr
 from netlens.plans import firewall as fwp
 from netlens.plans import ids as idp
-from netlens.plans.ingest import firewall_batch_ingest
+from netlens.plans.ingest import firewall_batch_ingest, ids_batch_ingest
 from netlens.plans.params import REPORT_NOW
 from netlens.sources.store import read_table
 
@@ -41,6 +42,20 @@ def test_stored_reports_prune_partitions_and_columns(spark, warehouse):
     assert kpi_plan.count("PartitionFilters: [isnotnull(event_date") == 3
 
 
+def test_stored_ids_reports_read_only_the_dates_of_their_window(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="netlens-plans-")
+    ids_batch_ingest(spark, small_dir, root).collect()
+    events, dns, flows = (read_table(spark, root, t) for t in ("ids_events", "ids_dns", "ids_flows"))
+    anchor = ids_reports.newest_stored_event(events)
+    bound = f">= {(anchor - ids_reports.DAY).date()}"
+    for report, scans in ((ids_reports.kpis(events, dns, anchor), 2), (ids_reports.throughput(flows, anchor), 1),
+                          (ids_reports.top_dns_names(dns, anchor), 1), (hosts.active_hosts(events, anchor), 1)):
+        filters = [line.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+                   for line in _plan(report).split("\n") if "FileScan parquet" in line]
+        assert len(filters) == scans and all(bound in f for f in filters)
+    assert ids_reports.kpis(events, dns, anchor).collect() == idp.kpis(spark, small_dir).collect()
+
+
 @pytest.mark.parametrize("job", [fwp.top_sources, fwp.kpis, fwp.url_category_pivot, idp.top_talkers,
                                  idp.host_breakdown, idp.dns_by_protocol_sources])
 def test_batch_reports_run_without_python(spark, small_dir, job):

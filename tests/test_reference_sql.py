@@ -55,7 +55,7 @@ def test_firewall_jobs_match_reference_sql(spark, odd_dir, job, sql):
 
 IDS_CASES = [
     (idp.events_decode, idp.IDS_EVENTS_SQL), (idp.dns_decode, idp.IDS_DNS_SQL), (idp.flows_decode, idp.IDS_FLOWS_SQL),
-    (idp.kpis, idp.IDS_KPIS_SQL), (idp.top_talkers, idp.IDS_TOP_TALKERS_SQL),
+    (idp.kpis, idp.IDS_KPIS_SQL), (idp.window_kpis, idp.IDS_WINDOW_KPIS_SQL), (idp.top_talkers, idp.IDS_TOP_TALKERS_SQL),
     (idp.event_type_mix, idp.IDS_EVENT_TYPE_MIX_SQL), (idp.top_alerts, idp.IDS_TOP_ALERTS_SQL),
     (idp.alert_severity, idp.IDS_ALERT_SEVERITY_SQL), (idp.transport_mix, idp.IDS_TRANSPORT_MIX_SQL),
     (idp.top_app_protocols, idp.IDS_TOP_APP_PROTOCOLS_SQL), (idp.protocol_catalog, idp.IDS_PROTOCOL_CATALOG_SQL),
