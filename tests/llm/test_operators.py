@@ -167,6 +167,14 @@ def test_contamination_is_found_and_clean_texts_are_left(spark, docs, empty):
     assert contamination.find_contamination(planted, benchmark.limit(0)).count() == 0
 
 
+def test_copies_of_every_item_of_a_large_benchmark_are_found(spark):
+    items = [(k, prose(1000 + k, (4, 20, 35, 500)[k % 4])) for k in range(600)]
+    copies = [(k, f"{prose(5000 + k, 30)} {item} {prose(9000 + k, 30)}") for k, item in items]
+    found = contamination.find_contamination(spark.createDataFrame(copies, "doc_id bigint, text string"),
+                                             spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k, _ in items}
+
+
 def test_fingerprints_of_edited_and_other_texts(spark, docs, empty, rows):
     got = fingerprints.compare_with_next(docs).collect()
     order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
