@@ -175,6 +175,14 @@ def test_copies_of_every_item_of_a_large_benchmark_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k, _ in items}
 
 
+def test_items_without_their_closing_words_are_found(spark):
+    words = prose(77, 40).split()
+    given = [(1, " ".join(words[:34])), (2, " ".join(words[:34]) + " " + prose(79, 40)), (3, " ".join(words[:18]))]
+    found = contamination.find_contamination(spark.createDataFrame(given, "doc_id bigint, text string"),
+                                             spark.createDataFrame([(1, " ".join(words))], "item_id bigint, text string"))
+    assert {r.doc_id for r in found.collect()} == {1, 2}
+
+
 def test_fingerprints_of_edited_and_other_texts(spark, docs, empty, rows):
     got = fingerprints.compare_with_next(docs).collect()
     order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
