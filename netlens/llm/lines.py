@@ -1,4 +1,4 @@
-"""Removal of lines that nearly repeat an earlier line.
+"""Removal of lines that repeat an earlier line, or nearly do.
 
 Two lines are near repeats when one word inserted, deleted or replaced makes
 them equal. Then leaving out one word of either, or of the longer one, gives
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from netlens.llm import text
 
-#: Shorter lines say too little to be called repeats; they always stay.
+#: In shorter lines one word says too much for an edit to be a repeat; only their copies go.
 LEAST_WORDS = 8
 FACTOR = 0xD1342543DE82EF95
 
@@ -73,8 +73,10 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
             rows = []
             for doc, version, value in zip(*(c.to_pylist() for c in batch.columns)):
                 for k, line in enumerate((value or "").encode("utf-8", "surrogatepass").split(b"\n")):
-                    if len(line) >= 2 * least_words - 1 and len(totals := hasher.totals(line)) > least_words:
-                        rows.append((doc, version, k, text.mix(totals[-1:]).view(np.int64)[0], hasher.halves(totals).view(np.int64)))
+                    if line.strip():
+                        totals = hasher.totals(line)
+                        halves = hasher.halves(totals).view(np.int64) if len(totals) > least_words else []
+                        rows.append((doc, version, k, text.mix(totals[-1:]).view(np.int64)[0], halves))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], t) for k, t in
                  enumerate((pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())))],
@@ -133,13 +135,14 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` without the lines that repeat an earlier one but for one word at most.
+    """``docs`` without the lines that repeat an earlier one, long ones also but for one word.
 
     ``docs`` has doc_id and text; all other columns stay as they are. Lines are in order of
     doc_id and place; each is compared with the lines as given, removed ones too. Words are
-    compared without regard to the case of A-Z. Lines under ``least_words`` words stay. A null
-    text stays null, and a text all of whose lines go is empty. Rows with equal doc_id and text
-    count as one document and stay alike; a null doc_id comes first.
+    compared without regard to the case of A-Z. Lines under ``least_words`` words go only when
+    all words are equal, and lines without words stay. A null text stays null, and a text all
+    of whose lines go is empty. Rows with equal doc_id and text count as one document and stay
+    alike; a null doc_id comes first.
     """
     least = -(2**63)
     key = [F.coalesce("doc_id", F.lit(least)).alias("doc_id"), F.xxhash64("text").alias("version")]

@@ -145,10 +145,10 @@ def test_repeats_equal_a_scan_of_all_windows(docs, empty, rows):
 
 def test_lines_within_one_word_go(spark, docs, empty):
     given = ["a b c d e f g h i", "A b c d e f g h i", "a b X d e f g h i", "b c d e f g h i", "a b c d e f g h i j",
-             "q b c d e f g h z", "a b c\na b c", None, ""]
+             "q b c d e f g h z", "a b c\n\na b c\n\na b d", None, "", "A  b c"]
     df = spark.createDataFrame(list(enumerate(given)), "doc_id bigint, text string")
     got = [r.text for r in lines.remove_repeated_lines(df).orderBy("doc_id").collect()]
-    assert got == [given[0], "", "", "", "", given[5], given[6], None, ""]
+    assert got == [given[0], "", "", "", "", given[5], "a b c\n\n\na b d", None, "", ""]
     assert lines.remove_repeated_lines(docs).columns == docs.columns
     assert lines.remove_repeated_lines(docs).count() == docs.count()
     assert lines.remove_repeated_lines(empty).count() == 0
