@@ -26,10 +26,18 @@ def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the smallest doc_id of each near-duplicate group.
+
+    Rows are told apart by doc_id and text, so different texts with one doc_id or none all
+    count. A row without doc_id stands for its group only if no other row has one.
+    """
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.group_near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("__key"), "component_id").distinct()
+    first = (keyed.select("doc_id", "__key").join(groups, "__key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "__key")).alias("first"))
+             .select("first.__key"))
+    return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).select(docs.columns)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
