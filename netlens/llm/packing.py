@@ -23,6 +23,8 @@ from netlens.llm import text
 
 SEQUENCE_TOKENS = 1024
 TRIPLES = 6000
+#: Lengths drawn for patterns of four and more.
+DRAWN = 60_000
 STEPS = 400
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, part int, place bigint"
 
@@ -42,6 +44,21 @@ def fit_repeats(counts: np.ndarray, patterns: np.ndarray, steps: int = STEPS) ->
     return x
 
 
+def longer_patterns(counts: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Patterns of four and more lengths, drawn as often as they occur, with a last one that fills the sequence."""
+    size, lengths = len(counts) - 1, np.arange(len(counts))
+    width = max(3, int(2 * size * counts.sum() / (counts @ lengths)))
+    drawn = rng.choice(lengths, (max(1, DRAWN // width), min(width, size)), p=counts / counts.sum())
+    rest = size - np.cumsum(drawn, axis=1)
+    fills = (rest > 0) & (counts[np.maximum(rest, 0)] > 0)
+    fills[:, :2] = False
+    drawn, rest, fills = (x[fills.any(axis=1)] for x in (drawn, rest, fills))
+    last = fills.shape[1] - 1 - np.argmax(fills[:, ::-1], axis=1)
+    drawn[np.arange(fills.shape[1]) > last[:, None]] = 0
+    patterns = np.column_stack([drawn, rest[np.arange(len(rest)), last]])
+    return np.unique(-np.sort(-patterns, axis=1), axis=0)[:, : last.max(initial=1) + 2]
+
+
 def plan_sequences(counts: np.ndarray, triples: int = TRIPLES) -> list[tuple[tuple[int, ...], int]]:
     """Patterns of lengths and their repeats, which use up ``counts`` exactly.
 
@@ -67,6 +84,8 @@ def plan_sequences(counts: np.ndarray, triples: int = TRIPLES) -> list[tuple[tup
         fits = first + second < size
         patterns = np.array(pairs + list(zip(first[fits], second[fits], size - first[fits] - second[fits])))
         patterns = patterns[(left[patterns] > 0).sum(axis=1) == (patterns > 0).sum(axis=1)]
+        longer = longer_patterns(left, rng)
+        patterns = np.concatenate([np.pad(p, ((0, 0), (0, max(3, longer.shape[1]) - p.shape[1]))) for p in (patterns, longer)])
         if len(patterns):
             repeats = fit_repeats(left, patterns)
             for k in np.argsort(-repeats, kind="stable"):

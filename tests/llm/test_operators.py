@@ -89,6 +89,18 @@ def test_plan_uses_up_the_histogram():
     assert (used == counts).all()
 
 
+def test_patterns_for_short_lengths_fill_sequences():
+    counts = np.zeros(1025, np.int64)
+    counts[150:300] = np.random.default_rng(2).integers(500, 1000, 150)
+    plan = packing.plan_sequences(counts)
+    used = np.zeros_like(counts)
+    for pattern, repeats_ in plan:
+        np.add.at(used, list(pattern), repeats_)
+    assert (used == counts).all()
+    total = sum(repeats_ for _, repeats_ in plan)
+    assert total <= 1.02 * (counts @ np.arange(1025)) / 1024
+
+
 def test_language_of_held_out_texts(spark, docs, empty):
     words = {lang: prose(lang, 80, letters).split() for lang, letters in (("x", "abcdef"), ("y", "cdefgh"))}
     texts = [(lang, " ".join(random.Random(k).choices(words[lang], k=30))) for k in range(80) for lang in words]
