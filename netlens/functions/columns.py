@@ -43,6 +43,11 @@ def strip_space(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITESPACE))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z as a-z and every other character kept, as DNS names compare."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant, independent of the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

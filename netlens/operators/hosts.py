@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netlens.operators.ids_reports import scoped
+from netlens.operators.ids_reports import narrowed, scoped
 from netlens.operators.scope import NO_PROTOCOL, filter_substring, non_flow
 from netlens.operators.topk import top
 
@@ -16,14 +17,18 @@ BREAKDOWN_KEYS = ["event_type", "proto", "app_proto", "dest_ip", "dest_port"]
 
 
 def active_hosts(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY,
-                 k: int = 1000) -> DataFrame:
+                 k: int = 1000,
+                 protocols: Iterable[str] | None = None, catalog: Iterable[str] | None = None) -> DataFrame:
     """Busiest addresses of scoped non-flow events, source and destination counts added.
 
+    A selection of only some protocols counts source addresses alone.
+
     One scan: each event contributes its source and its destination address
     through ``explode``; counts are combined map-side before the shuffle.
     """
-    df = scoped(events, anchor, length).where(non_flow())
-    ips = df.select(F.explode(F.array(F.col("src_ip"), F.col("dest_ip"))).alias("ip")).where(
+    df = scoped(events, anchor, length, protocols, catalog).where(non_flow())
+    ends = ["src_ip"] if narrowed(protocols, catalog) else ["src_ip", "dest_ip"]
+    ips = df.select(F.explode(F.array(*ends)).alias("ip")).where(
         F.col("ip").isNotNull())
     counts = ips.groupBy("ip").agg(F.count(F.lit(1)).alias("events"))
     return top(counts, k, ["events"], ["ip"])
@@ -87,13 +92,14 @@ def host_directory(active: DataFrame, search: str | None = None) -> DataFrame:
 
 
 def host_breakdown(events: DataFrame, ip: str, anchor: datetime | Column, length: timedelta | None = DAY,
-                   k: int = 200) -> DataFrame:
+                   k: int = 200,
+                   protocols: Iterable[str] | None = None, catalog: Iterable[str] | None = None) -> DataFrame:
     """Scoped non-flow events from the host plus those to it, per type, protocols and destination.
 
     An event from the host to itself counts twice. Written as one scan with a
     weight of 0, 1 or 2 per event instead of a union of two scans.
     """
-    df = scoped(events, anchor, length).where(non_flow())
+    df = scoped(events, anchor, length, protocols, catalog).where(non_flow())
     def hit(col: str) -> Column:
         return F.coalesce((F.col(col) == F.lit(ip)).cast("int"), F.lit(0))
 

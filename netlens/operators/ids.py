@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netlens.functions.columns import utc_date
+from netlens.functions.columns import ascii_lower, utc_date
 
 EVENT_SCHEMA = (
     "timestamp STRING, flow_id BIGINT, in_iface STRING, event_type STRING, vlan VARIANT, "
@@ -24,7 +24,7 @@ EVENT_SCHEMA = (
     "app_proto STRING, pkt_src STRING, "
     "alert STRUCT<signature: STRING, severity: INT>, "
     "dns STRUCT<type: STRING, tx_id: INT, id: INT, flags: STRING, rcode: STRING, opcode: INT, "
-    "queries: VARIANT>, "
+    "queries: VARIANT, answers: VARIANT>, "
     "flow STRUCT<pkts_toserver: BIGINT, pkts_toclient: BIGINT, bytes_toserver: BIGINT, "
     "bytes_toclient: BIGINT, start: STRING, `end`: STRING, age: INT, state: STRING, reason: STRING, "
     "alerted: BOOLEAN, tx_cnt: INT>, "
@@ -121,11 +121,12 @@ def decoded(lines: DataFrame) -> DataFrame:
     return decoded_from_parsed(parsed(lines))
 
 
-def decoded_from_parsed(parsed_lines: DataFrame) -> DataFrame:
+def decoded_from_parsed(parsed_lines: DataFrame, *keep: str) -> DataFrame:
+    """The typed rows of parsed lines; ``keep`` names columns of the lines to pass through."""
     j = F.col("j")
     checked = parsed_lines.where(F.col("is_object")).withColumn("not_text", F.col("line").rlike(_NOT_TEXT))
     rows = checked.select(
-        F.sha1(F.col("line")).alias("event_hash"),
+        *keep, F.sha1(F.col("line")).alias("event_hash"),
         _instant(_text("timestamp")).alias("timestamp"),
         j.flow_id.alias("flow_id"), _text("in_iface").alias("in_iface"), _text("event_type").alias("event_type"),
         _vlan(j.vlan).alias("vlan"),
@@ -138,6 +139,15 @@ def decoded_from_parsed(parsed_lines: DataFrame) -> DataFrame:
     return rows.withColumn("event_date", utc_date(F.col("timestamp")))
 
 
+def lines_with(lines: DataFrame, value: str) -> DataFrame:
+    """Lines that may hold the JSON text ``value``, found without parsing them.
+
+    JSON may spell letters as escapes, so lines with an escape stay too.
+    """
+    line = F.col("line")
+    return lines.where(line.contains(F.lit(f'"{value}"')) | line.contains(F.lit("\\u")))
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each distinct line once. A line's decode depends on its text alone, so
     de-duplicating the raw text (a hash aggregate on one string, combined
@@ -169,6 +179,19 @@ def dns_from(rows: DataFrame) -> DataFrame:
         F.when(no_queries, F.lit("[]")).otherwise(F.to_json(queries)).alias("queries"))
 
 
+def dns_answers(rows: DataFrame) -> DataFrame:
+    """The addresses that DNS answers gave to names: one row (timestamp, name, address) for each text ``rdata``.
+
+    ``name`` is the queried name with A-Z in lower case. Answers of another JSON shape give no row.
+    """
+    answer = F.explode(F.try_variant_get(F.col("_dns.answers"), "$", "array<variant>")).alias("answer")
+    data = F.try_variant_get(F.col("answer"), "$.rdata", "variant")
+    return (rows.where((F.col("event_type") == "dns") & F.col("_dns").isNotNull() & F.col("timestamp").isNotNull())
+            .select("timestamp", F.try_variant_get(F.col("_dns.queries"), "$[0].rrname", "string").alias("name"), answer)
+            .where(F.col("name").isNotNull() & (F.schema_of_variant(data) == "STRING"))
+            .select("timestamp", ascii_lower(F.col("name")).alias("name"), data.cast("string").alias("address")))
+
+
 def flows_from(rows: DataFrame) -> DataFrame:
     """Flow companion rows of decoded events."""
     f = F.col("_flow")

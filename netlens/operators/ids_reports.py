@@ -15,7 +15,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netlens.functions.columns import floor_time, mib
+from netlens.functions.columns import ascii_lower, floor_time, mib
 from netlens.operators.scope import (
     WEB_PROTOCOLS,
     alert_predicate,
@@ -69,14 +69,8 @@ def kpis(events: DataFrame, dns: DataFrame, anchor: datetime | Column, length: t
     source scope; DNS rows are restricted by the source scope only, which is
     how a protocol choice reaches DNS.
     """
-    window_events = in_window(events, length, anchor)
+    dns = scoped_dns(dns, events, anchor, length, protocols, catalog)
     events = scoped(events, anchor, length, protocols, catalog)
-    dns = in_window(dns, length, anchor)
-    if protocols is not None:
-        chosen = set(protocols)
-        proper = catalog is None or not chosen >= set(catalog)
-        if chosen and proper:
-            dns = scope_sources(dns, window_events, chosen)
     narrow = (events.select(F.lit("event").alias("kind"), non_flow().alias("nf"),
                                          alert_predicate().alias("al"))
               .unionByName(dns.select(F.lit("dns").alias("kind"), F.lit(False).alias("nf"),
@@ -114,44 +108,49 @@ def scoped(events: DataFrame, anchor: datetime | Column, length: timedelta | Non
            protocols: Iterable[str] | None = None, catalog: Iterable[str] | None = None) -> DataFrame:
     """The events of the window, with an optional protocol selection.
 
-    A proper, non-empty selection also keeps only rows whose source sent a
-    selected protocol in the window; selecting every catalog protocol is no filter.
+    ``protocols`` are the selected ones of ``catalog``; selecting all of them is no filter.
+    A proper, non-empty selection also needs a source address: every other row has its
+    own source among those that sent a selected protocol.
     """
     df = in_window(events, length, anchor)
-    if protocols is None:
+    if not narrowed(protocols, catalog):
         return df
     chosen = set(protocols)
-    if catalog is not None and chosen >= set(catalog):
-        return df
-    window_events = df
     df = filter_protocols(df, chosen)
-    if chosen:
-        df = scope_sources(df, window_events, chosen)
-    return df
+    return df.where(F.col("src_ip").isNotNull()) if chosen else df
+
+
+def narrowed(protocols: Iterable[str] | None, catalog: Iterable[str] | None) -> bool:
+    """Whether a protocol selection leaves anything of the catalog out."""
+    return protocols is not None and (catalog is None or not set(protocols) >= set(catalog))
 
 
 def top_talkers(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY, k: int = 15,
-                side: str = "src_ip", contains: str | None = None) -> DataFrame:
+                side: str = "src_ip", contains: str | None = None,
+                protocols: Iterable[str] | None = None, catalog: Iterable[str] | None = None) -> DataFrame:
     """Events of every type, flows included, per non-NULL source (or destination) address."""
-    df = scoped(events, anchor, length).where(F.col(side).isNotNull())
+    df = scoped(events, anchor, length, protocols, catalog).where(F.col(side).isNotNull())
     term = (contains or "").strip()
     if term:
         df = df.where(F.col(side).contains(F.lit(term)))
     return top(counted(df, [side], "events"), k, ["events"], [side])
 
 
-def event_type_mix(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY) -> DataFrame:
-    df = scoped(events, anchor, length).where(non_flow())
+def event_type_mix(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY,
+                   protocols: Iterable[str] | None = None, catalog: Iterable[str] | None = None) -> DataFrame:
+    df = scoped(events, anchor, length, protocols, catalog).where(non_flow())
     return top(counted(df, ["event_type"], "events"), None, ["events"], ["event_type"])
 
 
-def top_alerts(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY, k: int = 25) -> DataFrame:
-    df = scoped(events, anchor, length).where(alert_predicate())
+def top_alerts(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY, k: int = 25,
+               protocols: Iterable[str] | None = None, catalog: Iterable[str] | None = None) -> DataFrame:
+    df = scoped(events, anchor, length, protocols, catalog).where(alert_predicate())
     return top(counted(df, ["alert_signature"], "alerts"), k, ["alerts"], ["alert_signature"])
 
 
-def alert_severity(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY) -> DataFrame:
-    df = scoped(events, anchor, length).where(alert_predicate())
+def alert_severity(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY,
+                   protocols: Iterable[str] | None = None, catalog: Iterable[str] | None = None) -> DataFrame:
+    df = scoped(events, anchor, length, protocols, catalog).where(alert_predicate())
     label = F.lit("Other")
     for level, text in sorted(SEVERITY_LABELS.items(), reverse=True):
         label = F.when(F.col("alert_severity") == level, F.lit(text)).otherwise(label)
@@ -159,14 +158,16 @@ def alert_severity(events: DataFrame, anchor: datetime | Column, length: timedel
             .select("alert_severity", "label", "alerts").orderBy(F.col("alert_severity").asc_nulls_last()))
 
 
-def transport_mix(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY) -> DataFrame:
-    df = scoped(events, anchor, length).where(non_flow()).withColumn("proto", protocol_label("proto"))
+def transport_mix(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY,
+                  protocols: Iterable[str] | None = None, catalog: Iterable[str] | None = None) -> DataFrame:
+    df = scoped(events, anchor, length, protocols, catalog).where(non_flow()).withColumn("proto", protocol_label("proto"))
     return top(counted(df, ["proto"], "events"), None, ["events"], ["proto"])
 
 
 def top_app_protocols(events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY,
-                      k: int = 15) -> DataFrame:
-    df = scoped(events, anchor, length).where(non_flow()).withColumn(
+                      k: int = 15,
+                      protocols: Iterable[str] | None = None, catalog: Iterable[str] | None = None) -> DataFrame:
+    df = scoped(events, anchor, length, protocols, catalog).where(non_flow()).withColumn(
         "app_proto", F.coalesce(F.col("app_proto"), F.lit(UNKNOWN)))
     return top(counted(df, ["app_proto"], "events"), k, ["events"], ["app_proto"])
 
@@ -183,9 +184,10 @@ def protocol_counts(events: DataFrame, anchor: datetime | Column, length: timede
 
 
 def throughput(flows: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY,
-               bucket_seconds: int = 60, contains: str | None = None) -> DataFrame:
+               bucket_seconds: int = 60, contains: str | None = None,
+               protocols: Iterable[str] | None = None, catalog: Iterable[str] | None = None) -> DataFrame:
     """Flow bytes to server (tx) and to client (rx) per bucket of the flow record time."""
-    df = in_window(flows, length, anchor)
+    df = scoped(flows, anchor, length, protocols, catalog)
     term = (contains or "").strip()
     if term:
         df = df.where(F.col("src_ip").contains(F.lit(term)))
@@ -195,7 +197,17 @@ def throughput(flows: DataFrame, anchor: datetime | Column, length: timedelta |
             .withColumn("tx_mib", mib(F.col("tx_bytes"))).withColumn("rx_mib", mib(F.col("rx_bytes"))))
 
 
+def scoped_dns(dns: DataFrame, events: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY,
+               protocols: Iterable[str] | None = None, catalog: Iterable[str] | None = None) -> DataFrame:
+    """DNS rows of the window. A proper, non-empty protocol selection keeps those whose source sent such an event."""
+    dns = in_window(dns, length, anchor)
+    if not narrowed(protocols, catalog) or not set(protocols):
+        return dns
+    return scope_sources(dns, in_window(events, length, anchor), protocols)
+
+
 def top_dns_names(dns: DataFrame, anchor: datetime | Column, length: timedelta | None = DAY, k: int = 20) -> DataFrame:
+    """Most queried names; for a protocol selection pass the rows of ``scoped_dns``."""
     df = in_window(dns, length, anchor).where(F.col("rrname").isNotNull())
     return top(counted(df, ["rrname"], "queries"), k, ["queries"], ["rrname"])
 
@@ -220,3 +232,33 @@ def dns_by_protocol_sources(dns: DataFrame, events: DataFrame, anchor: datetime
     """DNS rows of the window whose source sent an event with a selected protocol in the window."""
     window_events = in_window(events, length, anchor)
     return scope_sources(in_window(dns, length, anchor), window_events, protocols)
+
+
+def first_seen(dns: DataFrame) -> DataFrame:
+    """Each DNS name (A-Z as a-z) with the earliest time it was seen: rrname, first_seen."""
+    return (dns.where("timestamp is not null and rrname is not null")
+            .groupBy(ascii_lower(F.col("rrname")).alias("rrname")).agg(F.min("timestamp").alias("first_seen")))
+
+
+def new_dns_names(dns: DataFrame, anchor: datetime | Column, length: timedelta = DAY,
+                  known: DataFrame | None = None) -> DataFrame:
+    """Names first seen within ``length`` before ``anchor``, with who asked first; requests and responses alike.
+
+    ``dns`` may hold copies of an event. With ``known``, the first-seen times of earlier
+    batches, it needs only the rows of the window. Rows before the window shrink to one
+    per name before they are shuffled, so the history costs little more than its scan.
+    """
+    inside = trailing_window(length, anchor)
+    source = F.col("src_ip")
+    seen = dns.where("timestamp is not null and rrname is not null").select(
+        ascii_lower(F.col("rrname")).alias("rrname"), F.when(inside, F.col("event_hash")).alias("event_hash"),
+        F.struct("timestamp", source.isNull().alias("unknown"), F.when(inside, source).alias("src_ip")).alias("row"))
+    if known is not None:
+        seen = seen.unionByName(known.select("rrname", F.lit(None).cast("string").alias("event_hash"), F.struct(
+            F.col("first_seen").alias("timestamp"), F.lit(True).alias("unknown"), F.lit(None).cast("string").alias("src_ip")).alias("row")))
+    names = (seen.groupBy("rrname", "event_hash").agg(F.min("row").alias("row")).groupBy("rrname")
+             .agg(F.min("row").alias("first"), F.count("event_hash").alias("dns_rows"),
+                  F.count_distinct("row.src_ip").alias("sources")))
+    return (names.select("rrname", F.col("first.timestamp").alias("first_seen"), F.col("first.src_ip").alias("first_source"),
+                         "dns_rows", "sources")
+            .where(trailing_window(length, anchor, ts="first_seen")))

@@ -6,9 +6,10 @@ count unless it says distinct; ``bytes`` is sent + received.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netlens.functions.columns import blocked_action, floor_time, mib, readable_size
@@ -28,66 +29,70 @@ def _volume(df: DataFrame, keys: list[str]) -> DataFrame:
             .withColumn("mib", mib(F.col("bytes"))))
 
 
-def in_window(df: DataFrame, now: datetime, length: timedelta | None = DAY) -> DataFrame:
-    """Rows of the trailing window; on stored tables the date bound prunes partitions."""
+def in_window(df: DataFrame, now: datetime, length: timedelta | None = DAY, ip: str | None = None) -> DataFrame:
+    """Rows of the trailing window; on stored tables the date bound prunes partitions.
+
+    With ``ip`` only rows that have this focus host at either end.
+    """
     date_col = "event_date" if "event_date" in df.columns else None
-    return df.where(trailing_window(length, now, date_col=date_col))
+    df = df.where(trailing_window(length, now, date_col=date_col))
+    return df if ip is None else df.where(host_predicate(ip))
+
+
+INDICATORS = ["sessions", "threats_blocked", "url_blocks", "bytes"]
+
+
+def window_kpis(traffic: DataFrame, threat: DataFrame, url: DataFrame, now: datetime,
+                windows: Mapping[str, timedelta | None]) -> DataFrame:
+    """Headline indicators for every window, each against the period of equal length before it.
+
+    One row per window: distinct sessions, blocked threats, blocked URL hits and bytes,
+    with ``_prev`` and ``_delta``. A window of None holds all data and has no period
+    before, so these two are NULL. The tables are read once: rows are first combined per
+    session, which gives the distinct sessions of all windows without repeating any row.
+    """
+    lengths = list(windows.values())
+    earliest = None if None in lengths else max(lengths) * 2
+
+    def narrow(df: DataFrame, session: Column, **given: Column) -> DataFrame:
+        rows = df if earliest is None else in_window(df, now, earliest)
+        return rows.select("timestamp", session.alias("session_id"), *(
+            given.get(c, F.lit(0)).cast("bigint").alias(c) for c in INDICATORS[1:]))
+
+    none = F.lit(None).cast("bigint")
+    blocked = F.coalesce(blocked_action(F.col("action")), F.lit(False))
+    rows = (narrow(traffic, F.col("session_id"), bytes=_bytes())
+            .unionByName(narrow(threat, none, threats_blocked=blocked))
+            .unionByName(narrow(url, none, url_blocks=blocked)))
+
+    periods = {}
+    for k, length in enumerate(lengths):
+        periods[f"now{k}"] = trailing_window(length, now)
+        periods[f"before{k}"] = previous_window(length, now) if length else F.lit(False)
+    per_session = rows.groupBy("session_id").agg(
+        *(F.max(when & F.col("session_id").isNotNull()).cast("bigint").alias(f"{p}_sessions") for p, when in periods.items()),
+        *(F.sum(F.when(when, F.col(c)).otherwise(0)).alias(f"{p}_{c}") for p, when in periods.items() for c in INDICATORS[1:]))
+    totals = per_session.agg(*(F.coalesce(F.sum(f"{p}_{c}"), F.lit(0)).alias(f"{p}_{c}") for p in periods for c in INDICATORS))
+
+    def measures(k: int, length: timedelta | None) -> list[Column]:
+        out = []
+        for c in INDICATORS:
+            before = F.col(f"before{k}_{c}") if length else none
+            out += [F.col(f"now{k}_{c}").alias(c), before.alias(f"{c}_prev"), (F.col(f"now{k}_{c}") - before).alias(f"{c}_delta")]
+        return out
+
+    return totals.select(F.inline(F.array(*(
+        F.struct(F.lit(name).alias("window"), *measures(k, length)) for k, (name, length) in enumerate(windows.items())))))
 
 
 def kpis(traffic: DataFrame, threat: DataFrame, url: DataFrame, now: datetime,
-         length: timedelta = DAY) -> DataFrame:
+         length: timedelta | None = DAY) -> DataFrame:
     """Headline indicators for the window and the one before it, with differences and flags.
 
-    The three tables are unioned into one narrow frame and measured by a
-    single aggregation, so each table is scanned once for both windows.
+    Without ``length`` they cover all data and have no period to compare with.
     """
-    cur = trailing_window(length, now)
-    prev = previous_window(length, now)
-
-    def narrow(df, kind, session=None, nbytes=None, blocked=None):
-        date_col = "event_date" if "event_date" in df.columns else None
-        lower = trailing_window(length * 2, now, date_col=date_col)
-        return df.where(lower).select(
-            F.lit(kind).alias("kind"), cur.alias("cur"), prev.alias("prev"),
-            (session if session is not None else F.lit(None).cast("bigint")).alias("session_id"),
-            (nbytes if nbytes is not None else F.lit(None).cast("bigint")).alias("bytes"),
-            (blocked if blocked is not None else F.lit(None).cast("boolean")).alias("blocked"))
-
-    rows = (narrow(traffic, "traffic", F.col("session_id"), _bytes())
-            .unionByName(narrow(threat, "threat", blocked=blocked_action(F.col("action"))))
-            .unionByName(narrow(url, "url", blocked=blocked_action(F.col("action")))))
-    kind = F.col("kind")
-
-    def distinct_sessions(when):
-        return F.count_distinct(F.when((kind == "traffic") & when, F.col("session_id")))
-
-    def blocked_count(name, when):
-        return F.count_if((kind == name) & when & F.coalesce(F.col("blocked"), F.lit(False)))
-
-    def byte_sum(when):
-        return F.coalesce(F.sum(F.when((kind == "traffic") & when, F.col("bytes"))), F.lit(0)).cast("bigint")
-
-    agg = rows.agg(
-        distinct_sessions(F.col("cur")).alias("sessions"),
-        distinct_sessions(F.col("prev")).alias("sessions_prev"),
-        blocked_count("threat", F.col("cur")).alias("threats_blocked"),
-        blocked_count("threat", F.col("prev")).alias("threats_blocked_prev"),
-        blocked_count("url", F.col("cur")).alias("url_blocks"),
-        blocked_count("url", F.col("prev")).alias("url_blocks_prev"),
-        byte_sum(F.col("cur")).alias("bytes"),
-        byte_sum(F.col("prev")).alias("bytes_prev"))
-    out = agg.select(
-        *[F.col(c).cast("bigint").alias(c) for c in
-          ("sessions", "sessions_prev")],
-        (F.col("sessions") - F.col("sessions_prev")).cast("bigint").alias("sessions_delta"),
-        F.col("threats_blocked").cast("bigint"), F.col("threats_blocked_prev").cast("bigint"),
-        (F.col("threats_blocked") - F.col("threats_blocked_prev")).cast("bigint").alias("threats_blocked_delta"),
-        F.col("url_blocks").cast("bigint"), F.col("url_blocks_prev").cast("bigint"),
-        (F.col("url_blocks") - F.col("url_blocks_prev")).cast("bigint").alias("url_blocks_delta"),
-        "bytes", "bytes_prev", (F.col("bytes") - F.col("bytes_prev")).alias("bytes_delta"),
-        (F.col("threats_blocked") > 0).alias("threat_flag"),
-        (F.col("url_blocks") > 0).alias("url_flag"))
-    return out
+    return window_kpis(traffic, threat, url, now, {"window": length}).drop("window").select(
+        "*", (F.col("threats_blocked") > 0).alias("threat_flag"), (F.col("url_blocks") > 0).alias("url_flag"))
 
 
 def throughput(traffic: DataFrame, now: datetime, length: timedelta | None = DAY,
@@ -143,7 +148,7 @@ def action_mix(traffic: DataFrame, now: datetime, length: timedelta | None = DAY
 
 
 def focus(traffic: DataFrame, ip: str, now: datetime, length: timedelta | None = DAY) -> DataFrame:
-    return in_window(traffic, now, length).where(host_predicate(ip))
+    return in_window(traffic, now, length, ip)
 
 
 def focus_summary(traffic: DataFrame, ip: str, now: datetime, length: timedelta | None = DAY) -> DataFrame:
@@ -173,9 +178,9 @@ USAGE_KEYS = ["app", "app_category", "app_subcategory", "app_technology", "app_r
 
 
 def application_usage(traffic: DataFrame, now: datetime, length: timedelta | None = DAY,
-                      k: int | None = 25) -> DataFrame:
-    """Usage per application and its metadata, rows with an app and a category only."""
-    df = in_window(traffic, now, length).where(
+                      k: int | None = 25, ip: str | None = None) -> DataFrame:
+    """Usage per application and its metadata, rows with an app and a category only; optionally of one host."""
+    df = in_window(traffic, now, length, ip).where(
         F.col("app").isNotNull() & (F.col("app") != "")
         & F.col("app_category").isNotNull() & (F.col("app_category") != ""))
     return top(_volume(df, USAGE_KEYS), k, ["bytes"], USAGE_KEYS)

@@ -8,6 +8,7 @@ is exact because a record ID contains its time.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from netlens.functions.columns import WHITESPACE
 from netlens.operators import firewall as fw
 from netlens.operators import threats as th
 from netlens.operators import traffic as tr
-from netlens.operators.scope import trailing_window
-from netlens.plans.params import FOCUS_HOST, REPORT_NOW, REPORT_WINDOW, URL_SEARCH
+from netlens.operators.scope import WINDOWS, trailing_window
+from netlens.plans.params import FIREWALL_WINDOWS, FOCUS_HOST, REPORT_NOW, REPORT_WINDOW, URL_SEARCH
+from netlens.session import saved
 from netlens.sources.landed import landed_table
 
 RECORD_COLUMNS = ["file_name", "line_no", "serial", "log_type", "subtype", "n_fields",
@@ -79,11 +81,16 @@ def parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Traffic reports.
 
 def kpis(spark: SparkSession, data_dir: str, now: datetime = REPORT_NOW,
-         length: timedelta = REPORT_WINDOW) -> DataFrame:
-    lines = fw_lines(spark, data_dir)
-    keep = trailing_window(length * 2, now)
-    return tr.kpis(fw.fw_traffic(lines, keep=keep), fw.fw_threat(lines, keep=keep),
-                   fw.fw_url(lines, keep=keep), now, length)
+         length: timedelta | None = REPORT_WINDOW) -> DataFrame:
+    span = length * 2 if length else None
+    return tr.kpis(traffic_table(spark, data_dir, now, span), threat_table(spark, data_dir, now, span),
+                   url_table(spark, data_dir, now, span), now, length)
+
+
+def window_kpis(spark: SparkSession, data_dir: str, now: datetime = REPORT_NOW) -> DataFrame:
+    """Headline indicators for every window of the dashboard, all data included, each against the period before."""
+    return tr.window_kpis(traffic_table(spark, data_dir), threat_table(spark, data_dir), url_table(spark, data_dir),
+                          now, {name: WINDOWS[name] for name in FIREWALL_WINDOWS})
 
 
 def throughput(spark: SparkSession, data_dir: str, now: datetime = REPORT_NOW,
@@ -142,6 +149,39 @@ def focus_threats(spark: SparkSession, data_dir: str, ip: str = FOCUS_HOST, now:
     return th.focus_threats(threat_table(spark, data_dir, now, length), ip, now, length)
 
 
+FOCUS_COLUMNS = ["hour", "app", "name", "type", "category", "subcategory", "technology", "risk", "severity", "action",
+                 "hits", "blocked", "bytes", "score"]
+# How the reports name what the common columns hold.
+FOCUS_NAMES = {"threat_name": "name", "url": "name", "threat_type": "type", "app_category": "category",
+               "app_subcategory": "subcategory", "app_technology": "technology", "app_risk": "risk",
+               "sessions": "hits", "total": "hits", "top_app": "app", "total_bytes": "bytes"}
+
+
+def focus_reports(spark: SparkSession, data_dir: str, ip: str = FOCUS_HOST, now: datetime = REPORT_NOW,
+                  length: timedelta = REPORT_WINDOW) -> DataFrame:
+    """Application, risk, threat and URL reports of one focus host, as rows with common columns.
+
+    The host's threat records are decoded once for the seven reports on them.
+    """
+    usage = tr.application_usage(traffic_table(spark, data_dir, now, length), now, length, ip=ip)
+    usage = saved(usage, "focus-applications")
+    threat = saved(tr.in_window(threat_table(spark, data_dir, now, length), now, length, ip), "focus-threats")
+    scope = {"now": now, "length": length, "ip": ip}
+    sections = {
+        "application": usage, "risk_score": tr.risk_score(usage),
+        "threat_type": th.threats_by_type(threat, **scope), "threat_hour": th.threat_timeline(threat, **scope),
+        "threat": th.top_threats(threat, **scope), "url_action": th.url_action_mix(threat, **scope),
+        "url_category": th.url_category_pivot(threat, **scope), "url_blocked": th.blocked_url_categories(threat, **scope),
+        "url": th.top_urls(threat, **scope)}
+    found = []
+    for name, report in sections.items():
+        report = report.withColumnsRenamed(FOCUS_NAMES)
+        kept = [c for c in report.columns if c in FOCUS_COLUMNS]
+        found.append(report.select(F.lit(name).alias("section"), *kept))
+    whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+    return whole.select("section", *FOCUS_COLUMNS)
+
+
 def application_usage(spark: SparkSession, data_dir: str, now: datetime = REPORT_NOW,
                       length: timedelta = REPORT_WINDOW, k: int = 25) -> DataFrame:
     return tr.application_usage(traffic_table(spark, data_dir, now, length), now, length, k)
@@ -521,6 +561,48 @@ UNION ALL SELECT 'lines', count(*), min(line) FROM r
 """
 
 
+def _focused(sql: str) -> str:
+    """A report's statement over the rows of the focus host alone."""
+    return sql.replace("w AS (SELECT * FROM t WHERE", f"w AS (SELECT * FROM t WHERE {_FOCUS} AND")
+
+
+def _focus_section(name: str, sql: str, columns: str) -> str:
+    given = dict(part.split("=") for part in columns.split())
+    types = {"hour": "TIMESTAMP", "risk": "INTEGER", "hits": "BIGINT", "blocked": "BIGINT", "bytes": "BIGINT", "score": "DOUBLE"}
+    return f"SELECT '{name}' AS section, " + ", ".join(
+        f"CAST({given.get(c, 'NULL')} AS {types.get(c, 'VARCHAR')}) AS {c}" for c in FOCUS_COLUMNS) + f" FROM ({_focused(sql)})"
+
+
+_USAGE = "app=app category=app_category subcategory=app_subcategory technology=app_technology risk=app_risk"
+FW_FOCUS_REPORTS_SQL = " UNION ALL ".join([
+    _focus_section("application", FW_APPLICATION_USAGE_SQL, f"{_USAGE} hits=sessions bytes=bytes"),
+    _focus_section("risk_score", FW_RISK_SCORE_SQL, "app=top_app bytes=total_bytes score=score"),
+    _focus_section("threat_type", THREATS_BY_TYPE_SQL, "type=threat_type hits=hits"),
+    _focus_section("threat_hour", THREAT_TIMELINE_SQL, "hour=hour type=threat_type hits=hits"),
+    _focus_section("threat", TOP_THREATS_SQL, "name=threat_name type=threat_type severity=severity hits=hits blocked=blocked"),
+    _focus_section("url_action", URL_ACTION_MIX_SQL, "action=action hits=hits"),
+    _focus_section("url_category", URL_CATEGORY_PIVOT_SQL, "category=category subcategory=subcategory hits=total"),
+    _focus_section("url_blocked", BLOCKED_URL_CATEGORIES_SQL, "category=category hits=hits"),
+    _focus_section("url", TOP_URLS_SQL.replace(f" AND contains(threat_name, '{URL_SEARCH}')", ""),
+                   "name=url category=category subcategory=subcategory severity=severity action=action hits=hits")])
+
+_PERIOD = "timestamp >= b.since AND (b.until IS NULL OR timestamp < b.until)"
+FW_WINDOW_KPIS_SQL = f"""
+WITH t AS ({FW_TRAFFIC_SQL}), h AS ({FW_THREAT_SQL}), u AS ({FW_URL_SQL}),
+l("window", length) AS (VALUES ('15m', INTERVAL 15 MINUTE), ('1h', INTERVAL 1 HOUR), ('6h', INTERVAL 6 HOUR),
+                        ('24h', INTERVAL 24 HOUR), ('7d', INTERVAL 7 DAY), ('all', NULL)),
+b AS (SELECT "window", false AS prev, coalesce(TIMESTAMP '2024-03-11' - length, TIMESTAMP '1900-01-01') AS since, NULL AS until FROM l
+      UNION ALL SELECT "window", true, TIMESTAMP '2024-03-11' - 2 * length, TIMESTAMP '2024-03-11' - length FROM l WHERE "window" <> 'all'),
+m AS (SELECT "window", prev,
+  (SELECT count(DISTINCT session_id) FROM t WHERE {_PERIOD}) AS sessions,
+  (SELECT count(*) FROM h WHERE {_PERIOD} AND {_BLOCKED}) AS threats_blocked,
+  (SELECT count(*) FROM u WHERE {_PERIOD} AND {_BLOCKED}) AS url_blocks,
+  (SELECT CAST(coalesce(sum(bytes_sent + bytes_recv), 0) AS BIGINT) FROM t WHERE {_PERIOD}) AS bytes FROM b)
+SELECT c."window", {", ".join(f"c.{x}, p.{x} AS {x}_prev, c.{x} - p.{x} AS {x}_delta" for x in tr.INDICATORS)}
+FROM m c LEFT JOIN m p ON c."window" = p."window" AND p.prev WHERE NOT c.prev
+"""
+
+
 def stored_top_sources(spark: SparkSession, data_dir: str, now: datetime = REPORT_NOW,
                        length: timedelta = REPORT_WINDOW, k: int = 25, root: str | None = None) -> DataFrame:
     """Top sources from the stored tables: ingest the landed lines once, then report

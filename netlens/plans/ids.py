@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.operators import hosts as h
@@ -24,7 +25,8 @@ from netlens.plans.params import (
     REPORT_WINDOW,
     SOURCE_PROTOCOLS,
 )
-from netlens.operators.scope import WINDOWS, filter_protocols, preset_protocols
+from netlens.operators.scope import PRESETS, WINDOWS, filter_protocols, preset_protocols, protocol_label
+from netlens.session import saved
 from netlens.sources.landed import landed_table
 
 
@@ -38,11 +40,21 @@ class Decoded:
     Lines are decoded map-side and de-duplicated on their hash afterwards, so
     a report parses and shuffles only the fields it reads; the full decode
     jobs instead drop copies of the raw text before decoding.
+
+    With ``length`` the tables hold only that window back from the newest event.
+    Copies of a line share their time, so the window is cut before copies are
+    dropped and a report shuffles no older events.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, length: timedelta | None = None):
         self.lines = ids_lines(spark, data_dir)
-        self.rows = ids.decoded(self.lines)
+        self.rows = self.all_rows = ids.decoded(self.lines)
+        if length is not None:
+            self.rows = r.in_window(self.all_rows, length, self.anchor)
+
+    def distinct(self, condition: Column | str) -> DataFrame:
+        """Decoded rows that meet a condition on their content, one for each event."""
+        return ids.distinct_events(self.rows.where(condition))
 
     @property
     def events(self) -> DataFrame:
@@ -50,16 +62,16 @@ class Decoded:
 
     @property
     def dns(self) -> DataFrame:
-        return ids.dns_from(ids.distinct_events(self.rows.where(F.col("event_type") == "dns")))
+        return ids.dns_from(self.distinct("event_type = 'dns'"))
 
     @property
     def flows(self) -> DataFrame:
-        return ids.flows_from(ids.distinct_events(self.rows.where(F.col("event_type") == "flow")))
+        return ids.flows_from(self.distinct("event_type = 'flow'"))
 
     @property
     def anchor(self):
         # Copies share their time, so the newest time needs no de-duplication.
-        return r.newest_event(self.rows.select("timestamp"))
+        return r.newest_event(self.all_rows.select("timestamp"))
 
 
 def _full_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,21 +95,60 @@ def flows_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports.
 
 def kpis(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW) -> DataFrame:
-    d = Decoded(spark, data_dir)
+    d = Decoded(spark, data_dir, length)
     return r.kpis(d.events, d.dns, d.anchor, length)
 
 
+def observed_protocols(d: Decoded) -> list[str]:
+    """The distinct protocol labels of the whole history, by which a preset is resolved; they are few."""
+    return [row[0] for row in d.all_rows.select(protocol_label()).distinct().collect()]
+
+
 def scoped_kpis(spark: SparkSession, data_dir: str, preset: str = "no_dns",
                 length: timedelta = REPORT_WINDOW) -> DataFrame:
     """Headline counts under a protocol preset: the selection filters events and,
     through the source scope, DNS rows. Only the catalog of distinct protocol
     labels is brought to the driver to resolve the preset."""
-    d = Decoded(spark, data_dir)
-    catalog = [row.app_proto for row in r.protocol_catalog(d.events).select("app_proto").collect()]
+    d = Decoded(spark, data_dir, length)
+    catalog = observed_protocols(d)
     chosen = preset_protocols(preset, catalog)
     return r.kpis(d.events, d.dns, d.anchor, length, protocols=chosen, catalog=catalog)
 
 
+def preset_reports(spark: SparkSession, data_dir: str, presets: Iterable[str] = PRESETS,
+                   length: timedelta = REPORT_WINDOW) -> DataFrame:
+    """Talkers, alerts, protocols, hosts and DNS names of the window under each protocol preset.
+
+    One row per preset, section and label. The window's events are decoded once for all reports.
+    """
+    d = Decoded(spark, data_dir, length)
+    catalog, anchor = observed_protocols(d), F.lit(None)
+    events = saved(ids.distinct_events(d.rows).select(
+        "event_hash", "timestamp", "event_type", "src_ip", "dest_ip", "proto", "app_proto", "alert_signature",
+        "alert_severity", F.col("_dns").isNotNull().alias("has_dns"),
+        F.try_variant_get("_dns.queries", "$[0].rrname", "string").alias("rrname")), "ids-presets")
+    dns = events.where("event_type = 'dns' and has_dns")
+    found = []
+    for preset in presets:
+        scope = {"length": None, "protocols": preset_protocols(preset, catalog), "catalog": catalog}
+        severity = r.alert_severity(events, anchor, **scope).groupBy("label").agg(F.sum("alerts").alias("alerts"))
+        sections = {
+            "source": r.top_talkers(events, anchor, **scope),
+            "destination": r.top_talkers(events, anchor, side="dest_ip", **scope),
+            "alert": r.top_alerts(events, anchor, **scope),
+            "severity": severity,
+            "event_type": r.event_type_mix(events, anchor, **scope),
+            "transport": r.transport_mix(events, anchor, **scope),
+            "app_protocol": r.top_app_protocols(events, anchor, **scope),
+            "host": h.active_hosts(events, anchor, **scope),
+            "dns_name": r.top_dns_names(r.scoped_dns(dns, events, anchor, **scope), anchor, None),
+        }
+        found += [df.select(F.lit(preset).alias("preset"), F.lit(name).alias("section"),
+                            F.col(df.columns[0]).alias("label"), F.col(df.columns[1]).alias("events"))
+                  for name, df in sections.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
 def window_kpis(spark: SparkSession, data_dir: str, now: datetime = REPORT_NOW) -> DataFrame:
     """Headline counts for every window of the dashboard, with and without alert suppression."""
     d = Decoded(spark, data_dir)
@@ -106,40 +157,40 @@ def window_kpis(spark: SparkSession, data_dir: str, now: datetime = REPORT_NOW)
 
 
 def top_talkers(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW, k: int = 15) -> DataFrame:
-    d = Decoded(spark, data_dir)
+    d = Decoded(spark, data_dir, length)
     return r.top_talkers(d.events, d.anchor, length, k)
 
 
 def top_destination_talkers(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW,
                             k: int = 15) -> DataFrame:
     """Busiest destination addresses of the window, flows included."""
-    d = Decoded(spark, data_dir)
+    d = Decoded(spark, data_dir, length)
     return r.top_talkers(d.events, d.anchor, length, k, side="dest_ip")
 
 
 def event_type_mix(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW) -> DataFrame:
-    d = Decoded(spark, data_dir)
+    d = Decoded(spark, data_dir, length)
     return r.event_type_mix(d.events, d.anchor, length)
 
 
 def top_alerts(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW, k: int = 25) -> DataFrame:
-    d = Decoded(spark, data_dir)
+    d = Decoded(spark, data_dir, length)
     return r.top_alerts(d.events, d.anchor, length, k)
 
 
 def alert_severity(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW) -> DataFrame:
-    d = Decoded(spark, data_dir)
+    d = Decoded(spark, data_dir, length)
     return r.alert_severity(d.events, d.anchor, length)
 
 
 def transport_mix(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW) -> DataFrame:
-    d = Decoded(spark, data_dir)
+    d = Decoded(spark, data_dir, length)
     return r.transport_mix(d.events, d.anchor, length)
 
 
 def top_app_protocols(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW,
                       k: int = 15) -> DataFrame:
-    d = Decoded(spark, data_dir)
+    d = Decoded(spark, data_dir, length)
     return r.top_app_protocols(d.events, d.anchor, length, k)
 
 
@@ -148,18 +199,18 @@ def protocol_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def protocol_counts(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW) -> DataFrame:
-    d = Decoded(spark, data_dir)
+    d = Decoded(spark, data_dir, length)
     return r.protocol_counts(d.events, d.anchor, length)
 
 
 def throughput(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW,
                bucket_seconds: int = 60) -> DataFrame:
-    d = Decoded(spark, data_dir)
+    d = Decoded(spark, data_dir, length)
     return r.throughput(d.flows, d.anchor, length, bucket_seconds)
 
 
 def top_dns_names(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW, k: int = 20) -> DataFrame:
-    d = Decoded(spark, data_dir)
+    d = Decoded(spark, data_dir, length)
     return r.top_dns_names(d.dns, d.anchor, length, k)
 
 
@@ -174,14 +225,14 @@ def protocol_filter(spark: SparkSession, data_dir: str,
 
 
 def web_preset(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW) -> DataFrame:
-    d = Decoded(spark, data_dir)
+    d = Decoded(spark, data_dir, length)
     return r.web_preset(d.events, d.anchor, length).select("event_hash", "app_proto")
 
 
 def dns_by_protocol_sources(spark: SparkSession, data_dir: str,
                             protocols: Iterable[str] = SOURCE_PROTOCOLS,
                             length: timedelta = REPORT_WINDOW) -> DataFrame:
-    d = Decoded(spark, data_dir)
+    d = Decoded(spark, data_dir, length)
     return r.dns_by_protocol_sources(d.dns, d.events, d.anchor, protocols, length).select(
         "event_hash", "src_ip", "rrname")
 
@@ -190,7 +241,7 @@ def dns_by_protocol_sources(spark: SparkSession, data_dir: str,
 
 def active_hosts(spark: SparkSession, data_dir: str, length: timedelta = REPORT_WINDOW,
                  k: int = 1000) -> DataFrame:
-    d = Decoded(spark, data_dir)
+    d = Decoded(spark, data_dir, length)
     return h.active_hosts(d.events, d.anchor, length, k)
 
 
@@ -201,7 +252,7 @@ def host_directory(spark: SparkSession, data_dir: str, length: timedelta = REPOR
 
 def host_breakdown(spark: SparkSession, data_dir: str, ip: str = FOCUS_HOST,
                    length: timedelta = REPORT_WINDOW, k: int = 200) -> DataFrame:
-    d = Decoded(spark, data_dir)
+    d = Decoded(spark, data_dir, length)
     return h.host_breakdown(d.events, ip, d.anchor, length, k)
 
 
@@ -381,3 +432,33 @@ SELECT n.anchor, w.name AS window, count(*) FILTER (event_type <> 'flow') AS eve
   count(*) FILTER (event_type = 'alert') AS alerts_all
 FROM n CROSS JOIN w LEFT JOIN x ON w.length IS NULL OR n.at IS NULL OR x.timestamp >= n.at - w.length
 GROUP BY n.anchor, w.name""".lstrip("\n"))
+
+
+def _preset_sql(preset: str, picked: str) -> str:
+    """The reports of one preset; ``picked`` is a condition on a protocol label p."""
+    part = f"{picked} AND src_ip IS NOT NULL"
+    whole = f"(SELECT count(*) FROM c WHERE NOT ({picked})) = 0"
+    return _scoped(f"""
+, c AS (SELECT DISTINCT coalesce(app_proto, '(none)') AS p FROM e),
+ps AS (SELECT * FROM (SELECT s.*, coalesce(app_proto, '(none)') AS p FROM s) WHERE {whole} OR ({part})),
+pn AS (SELECT * FROM ps WHERE event_type <> 'flow'),
+pa AS (SELECT * FROM ps WHERE event_type = 'alert' AND alert_signature <> 'ENGINE Ethertype unknown'),
+pd AS (SELECT * FROM dw WHERE {whole} OR NOT EXISTS (SELECT 1 FROM c WHERE {picked}) OR src_ip IN (SELECT src_ip FROM ps)),
+x AS (
+  (SELECT 'source' AS section, src_ip AS label, count(*) AS events FROM ps WHERE src_ip IS NOT NULL GROUP BY 2 ORDER BY 3 DESC, 2 LIMIT 15)
+  UNION ALL (SELECT 'destination', dest_ip, count(*) FROM ps WHERE dest_ip IS NOT NULL GROUP BY 2 ORDER BY 3 DESC, 2 LIMIT 15)
+  UNION ALL (SELECT 'alert', alert_signature, count(*) FROM pa GROUP BY 2 ORDER BY 3 DESC, 2 LIMIT 25)
+  UNION ALL (SELECT 'severity', CASE alert_severity WHEN 1 THEN '1 High' WHEN 2 THEN '2 Medium' WHEN 3 THEN '3 Low'
+             ELSE 'Other' END, count(*) FROM pa GROUP BY 2)
+  UNION ALL (SELECT 'event_type', event_type, count(*) FROM pn GROUP BY 2)
+  UNION ALL (SELECT 'transport', coalesce(proto, '(none)'), count(*) FROM pn GROUP BY 2)
+  UNION ALL (SELECT 'app_protocol', coalesce(app_proto, '(unknown)'), count(*) FROM pn GROUP BY 2 ORDER BY 3 DESC, 2 LIMIT 15)
+  UNION ALL (SELECT 'host', ip, count(*) FROM (SELECT src_ip AS ip FROM pn UNION ALL SELECT dest_ip FROM pn WHERE {whole})
+             WHERE ip IS NOT NULL GROUP BY 2 ORDER BY 3 DESC, 2 LIMIT 1000)
+  UNION ALL (SELECT 'dns_name', rrname, count(*) FROM pd WHERE rrname IS NOT NULL GROUP BY 2 ORDER BY 3 DESC, 2 LIMIT 20))
+SELECT '{preset}' AS preset, * FROM x""".lstrip("\n"))
+
+
+IDS_PRESET_REPORTS_SQL = " UNION ALL ".join(f"(SELECT * FROM ({_preset_sql(*given)}))" for given in (
+    ("all", "true"), ("no_dns", "p <> 'dns'"), ("web", "p IN ('http', 'tls', 'quic')"),
+    ("alerts_only", "(p = 'alert' OR NOT EXISTS (SELECT 1 FROM e WHERE app_proto = 'alert'))")))

@@ -24,6 +24,10 @@ PROTOCOL_SELECTION = ("dns", "tls", "(none)")
 SOURCE_PROTOCOLS = ("tls", "quic")
 # Windows for which the IDS headline counts are shown together.
 KPI_WINDOWS = ("1m", "5m", "15m", "1h", "24h", "7d", "all")
+# Windows for which the firewall's headline indicators are shown together.
+FIREWALL_WINDOWS = ("15m", "1h", "6h", "24h", "7d", "all")
+# A source that sends nothing for longer than this is silent.
+LONGEST_SILENCE = timedelta(minutes=15)
 # IDS window used when anchoring at the newest event.
 IDS_LATEST_WINDOW = timedelta(minutes=15)
 # First and last event date rebuilt by the partition backfill job.
