@@ -26,8 +26,10 @@ TOP = 2000
 #: Texts are joined to pieces of about this many bytes, and their phrases counted together.
 JOINED = 1 << 22
 #: Phrase occurrences that a task counts at once, and those meant for a hash partition.
-COUNTED = 1 << 23
+COUNTED = 1 << 22
 PARTITION = 1 << 24
+#: A task passes its exact counts on when it has so many.
+HELD = 400_000
 #: A summary has this many times the counters it needs, so that little else is kept.
 SPARE = 8
 #: The bits of the table of kept phrases.
@@ -180,21 +182,34 @@ def phrase_counts(texts: DataFrame, least: int, longest: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases, table = Phrases(longest), shared.value
+        # A phrase's row by its hash, which also depends on the language; the language's own row has none.
+        held: dict[int | str, list] = {}
+
+        def counted() -> pa.RecordBatch:
+            types = (pa.string(), pa.string(), pa.int32(), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*held.values()), types)],
+                                              names=["lang", "phrase", "words", "a"])
+
         for lang, data in joined(batches):
             starts, lengths = phrases(lang, data)
-            rows = [(lang, None, 0, len(starts))]
+            held.setdefault(lang, [lang, None, 0, 0])[3] += len(starts)
             ends = np.append(starts, len(data))
             for words, first, hashes in lengths:
                 bit = (hashes >> shift) * slice_bits + ((hashes & np.uint64(0xFFFFFFFF)) * slice_bits >> np.uint64(32))
                 kept = np.flatnonzero(table[bit >> np.uint64(3)] >> (np.uint8(7) - (bit & np.uint64(7)).astype(np.uint8)) & 1)
-                _, place, counts = np.unique(hashes[kept], return_index=True, return_counts=True)
-                for at, n in zip(first[kept[place]].tolist(), counts.tolist()):
+                found, place, counts = np.unique(hashes[kept], return_index=True, return_counts=True)
+                for key, at, n in zip(found.tolist(), first[kept[place]].tolist(), counts.tolist()):
+                    if key in held:
+                        held[key][3] += n
+                        continue
                     phrase = data[ends[at] : ends[at + words]].translate(_PLAIN).replace(b"\t", b" ").split(b" ")
                     phrase = b" ".join([w for w in phrase if w][:words])
-                    rows.append((lang, phrase.decode("utf-8", "replace"), words, n))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int32(), pa.int64()))],
-                names=["lang", "phrase", "words", "a"])
+                    held[key] = [lang, phrase.decode("utf-8", "replace"), words, n]
+            if len(held) > HELD:
+                yield counted()
+                held.clear()
+        if held:
+            yield counted()
 
     return (texts.mapInArrow(count, "lang string, phrase string, words int, a bigint")
             .groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where((F.col("a") >= least) | F.col("phrase").isNull()))
