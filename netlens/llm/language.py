@@ -69,11 +69,8 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], narrow:
     langs = sorted(dictionaries)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import re
-
         import zstandard
 
-        letter = re.compile(r"[^\W\d_]")
         packers = []
         for lang in langs:
             sample = zstandard.ZstdCompressionDict(dictionaries[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -81,7 +78,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], narrow:
             packers.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=sample, write_checksum=False))
 
         def best(value: str | None) -> tuple[str, float]:
-            if not langs or not value or not letter.search(value):
+            if not langs or not value or not any(map(str.isalpha, value)):
                 return UNDETERMINED, 0.0
             data = letters(value)
             pieces = [data[k : k + PIECE] for k in range(0, len(data), PIECE)]
