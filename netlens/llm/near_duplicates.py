@@ -25,6 +25,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: The chance that two sets just alike enough have no sketch word in common.
 MISSED = 1e-9
+#: Each shingle turns over one of so many bits of a set's parity.
+PARITY_BITS = 512
 #: A leader's candidates are compared in this many tasks.
 SALTS = 16
 
@@ -70,6 +72,12 @@ def sketch(shingles: np.ndarray, percent: int, sizes: dict[int, int]) -> np.ndar
     return np.concatenate(keys)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Bits that two sets differ in at most as often as they have different shingles."""
+    turned = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS)
+    return np.packbits((turned & 1).astype(np.uint8)).view(np.int64)
+
+
 class Shingler:
     """Sets of hashed word shingles; fewer words than a shingle has count as one shingle."""
 
@@ -89,27 +97,29 @@ class Shingler:
 
 
 def sketched(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """doc_id, n_shingles, two checksums that stand for the set, and its sketch."""
+    """doc_id, n_shingles, two checksums that stand for the set, its sketch and its parity."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, bands = Shingler(shingle_words), {}
         for batch in batches:
-            sizes, xors, sums, keys = [], [], [], []
+            sizes, xors, sums, keys, bits = [], [], [], [], []
             for value in batch.column(1):
                 s = shingler(value.as_py())
                 sizes.append(len(s))
                 xors.append(np.bitwise_xor.reduce(s) if len(s) else np.uint64(0))
                 sums.append(np.sum(text.mix(s)) if len(s) else np.uint64(0))
                 keys.append(sketch(s, percent, bands))
+                bits.append(parity(s))
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(np.array(xors, np.uint64).view(np.int64)), pa.array(np.array(sums, np.uint64).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)))],
-                names=["doc_id", "n_shingles", "set_xor", "set_sum", "keys"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64))),
+                 pa.array(bits, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_xor", "set_sum", "keys", "parity"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        rows, "doc_id bigint, n_shingles bigint, set_xor bigint, set_sum bigint, keys array<bigint>")
+        rows, "doc_id bigint, n_shingles bigint, set_xor bigint, set_sum bigint, keys array<bigint>, parity array<bigint>")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
@@ -140,6 +150,28 @@ def verified(pairs: DataFrame, docs: DataFrame, percent: int, shingle_words: int
             .mapInArrow(compare, "a bigint, b bigint"))
 
 
+def across_components(held: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) with an equal sketch word that are in different components and can be alike enough.
+
+    ``held`` has a row for each sketch word of a set. The component most seen among a word's holders
+    is not compared within itself. Sets whose parities differ in more places than alike sets can
+    have different shingles drop out before anything is read.
+    """
+    mixed = (held.groupBy("word", "component").agg(F.count("*").alias("n")).groupBy("word")
+             .agg(F.count("*").alias("components"), F.max(F.struct("n", "component")).alias("most"))
+             .where("components > 1").select("word", F.col("most.component").alias("most")))
+    held = text.saved(held.join(mixed, "word").join(parities, "id"), "near-duplicates")
+    own = held.where("component <> most").select(
+        "word", *(F.col(c).alias(f"own_{c}") for c in ("id", "n", "component", "parity")))
+    different = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("own_parity")[k])) for k in range(PARITY_BITS // 64))
+    once = (F.col("component") == F.col("most")) | (F.col("own_id") < F.col("id"))
+    return (own.join(held, "word")
+            .where((F.col("component") != F.col("own_component")) & once
+                   & (100 * F.least("n", "own_n") >= percent * F.greatest("n", "own_n"))
+                   & ((100 + percent) * different <= (100 - percent) * (F.col("n") + F.col("own_n"))))
+            .select(F.least("id", "own_id").alias("a"), F.greatest("id", "own_id").alias("b")).distinct())
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of ``docs`` (doc_id, text).
 
@@ -151,7 +183,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words
     Documents with equal sets are one class, and only the class's smallest doc_id goes
     on. Among the holders of an equal sketch word, four leaders are compared with all
     others instead of all with all. That repeats with other leaders, over the words whose
-    holders are still in different components, until no more links are found.
+    holders are still in different components, until no more links are found. Then all pairs
+    across the components that are left are compared.
     """
     sketches = text.saved(sketched(docs, percent, shingle_words), "near-duplicates")
     sets = ["n_shingles", "set_xor", "set_sum"]
@@ -184,9 +217,15 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words
                 .withColumn("component", F.coalesce("component", "id")))
         turn += 1
 
+    parities = sketches.select(F.col("doc_id").alias("id"), "parity").dropDuplicates(["id"])
+    rest = across_components(held, parities, percent).join(tried, ["a", "b"], "left_anti")
+    last = text.saved(verified(text.saved(rest, "near-duplicates"), docs, percent, shingle_words), "near-duplicates")
+    if not last.isEmpty():
+        components = connected_components(links.union(last))
+
     classes = (classes.join(components.withColumnRenamed("node", "class_id"), "class_id", "left")
                .select(*sets, F.coalesce("component", "class_id").alias("component_id")))
-    return (sketches.drop("keys").join(classes, sets, "left")
+    return (sketches.drop("keys", "parity").join(classes, sets, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
