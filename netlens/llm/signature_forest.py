@@ -7,9 +7,10 @@ sharing the first values of a tree, a region, are candidates.
 
 First the signatures are sorted in a few of these orders, and every document is compared
 with its neighbour, which has the longest common prefix: however many copies fill a
-region, they are told apart as deep as needed. That joins most groups. Then each region
-whose documents are still in different groups is compared across the groups, the closest
-documents of two groups first, and the others only where these were no link.
+region, they are told apart as deep as needed. Then the documents of each region are
+compared with its centre. That joins most groups. Regions whose documents are still in
+different groups are compared across the groups, the closest documents of two groups
+first, and the others only where these were no link.
 """
 
 from __future__ import annotations
@@ -132,27 +133,44 @@ def grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
             .withColumn("size", F.coalesce("size", F.lit(1))))
 
 
-def across_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of one region and different groups that may be linked, with their ``difference``.
-
-    A region's largest group is only compared with the others, not within itself.
-    """
+def mixed_regions(sets: DataFrame) -> DataFrame:
+    """The members of the regions whose documents are in different groups, with the region's largest group and its size."""
     members = sets.select("key", "group", "size", "n_shingles", "bits", F.explode("regions").alias("region"))
-    mixed = (members.groupBy("region").agg(F.min("group").alias("x"), F.max("group").alias("y"),
+    mixed = (members.groupBy("region").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count("*").alias("crowd"),
                                            F.max(F.struct("size", "group")).alias("largest"))
-             .where("x <> y").select("region", F.col("largest.group").alias("largest")))
-    members = text.saved(members.join(mixed, "region"), "signature-forest")
-    others = members.where("group <> largest").select(
-        "region", *(F.col(c).alias(f"own_{c}") for c in ("key", "group", "n_shingles", "bits")))
-    once = (F.col("group") == F.col("largest")) | (F.col("own_key") < F.col("key"))
+             .where("x <> y").select("region", "crowd", F.col("largest.group").alias("largest")))
+    return text.saved(members.join(mixed, "region"), "signature-forest")
+
+
+def _candidates(one: DataFrame, members: DataFrame, condition: Column, percent: int) -> DataFrame:
+    """Pairs (a, b) of one region and different groups that may be linked, with their ``difference``."""
+    one = one.select("region", *(F.col(c).alias(f"own_{c}") for c in ("key", "group", "n_shingles", "bits")))
     alike = 100 * F.least("n_shingles", "own_n_shingles") >= percent * F.greatest("n_shingles", "own_n_shingles")
     difference = _different("bits", "own_bits")
-    return (others.join(members, "region")
-            .where((F.col("group") != F.col("own_group")) & once & alike & (difference <= most_different(percent)))
+    return (one.join(members, "region")
+            .where((F.col("group") != F.col("own_group")) & condition & alike & (difference <= most_different(percent)))
             .select(F.least("key", "own_key").alias("a"), F.greatest("key", "own_key").alias("b"), difference.alias("difference"))
             .distinct())
 
 
+def with_centres(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each region's members with its centre.
+
+    The centre is the document that shares its regions with the most others. The text that many
+    edited copies stem from is one: each copy is like it, though the copies may not be like each other.
+    """
+    crowds = members.groupBy("key").agg(F.sum("crowd").alias("met"))
+    centre = F.max(F.struct("met", "key", "group", "n_shingles", "bits")).alias("centre")
+    centres = members.join(crowds, "key").groupBy("region").agg(centre).select("region", "centre.*")
+    return _candidates(centres, members, F.lit(True), percent).select("a", "b")
+
+
+def across_groups(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs across the groups of a region; its largest group is not compared within itself."""
+    once = (F.col("group") == F.col("largest")) | (F.col("own_key") < F.col("key"))
+    return _candidates(members.where("group <> largest"), members, once, percent)
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
 
@@ -177,8 +195,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     for tree in ORDERS[1:]:
         pairs = pairs.union(neighbours(sets, tree, percent))
     links = confirmed(pairs.distinct())
+    members = mixed_regions(grouped(sets, links))
+    links = links.union(confirmed(with_centres(members, percent)))
     placed = text.saved(grouped(sets, links), "signature-forest")
-    pairs = text.saved(across_groups(placed, percent), "signature-forest")
+    pairs = text.saved(across_groups(mixed_regions(placed), percent), "signature-forest")
 
     def between(state: DataFrame) -> DataFrame:
         """The pairs whose documents are in different groups."""
