@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from netlens.llm import signature_forest
+from netlens.llm import near_duplicates, signature_forest
 from tests.llm.test_operators import plain_words, prose
 
 SCHEMA = "doc_id bigint, text string, key string, size int"
@@ -61,3 +61,19 @@ def test_odd_rows(spark):
     assert sorted(got, key=str) == sorted(plain_groups(rows[:11]) + [
         (None, 1, None, True), (None, 0, None, True), *plain_groups(rows[13:])], key=str)
     assert signature_forest.near_duplicates(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_families_by_parity_sketches_equal_all_pairs(spark, seed):
+    pick = random.Random(seed)
+    template = prose(seed, 100).split()
+    rows = [(k, changed(template, 3, pick)) for k in range(400)]
+    sets = [shingles(t, 5) for _, t in rows]
+    group = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(a & b) >= 75 * len(a | b):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert [r.component_id for r in got.orderBy("doc_id").collect()] == group
