@@ -15,14 +15,18 @@ from netlens.llm import contamination, language, lines, near_duplicates, packing
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; the dictionaries come from the labelled ones."""
-    judged = language.identify_languages(docs, language.train_dictionaries(docs))
-    return judged.where("not rejected").select(docs.columns)
+    # The judgement brings its own columns, so the given ones travel as one.
+    rows = docs.select("text", F.struct("*").alias("given"))
+    judged = language.identify_languages(rows, language.train_dictionaries(docs))
+    return judged.where("not rejected").select("given.*")
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without near-repeated lines; those left without text go."""
     kept = lines.remove_repeated_lines(docs).where(F.trim("text") != "")
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,10 +45,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without benchmark passages."""
+    """Documents without benchmark passages; rows are told apart by doc_id and text."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = contamination.find_contamination(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    found = contamination.find_contamination(keyed.select(F.col("__key").alias("doc_id"), "text"), benchmark)
+    return keyed.join(found.select(F.col("doc_id").alias("__key")).distinct(), "__key", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
