@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 import pytest
 
+from netlens.operators import correlation, ids_reports, stretches
 from netlens.plans import firewall as fwp
 from netlens.plans import health as hp
 from netlens.plans import ids as idp
@@ -24,3 +27,41 @@ CASES = [
 def test_jobs_match_reference_sql(spark, odd_dir, job, sql):
     got = [r.asDict() for r in job(spark, odd_dir).collect()]
     assert got and norm(got) == norm(duck(odd_dir, sql, TABLES))
+
+
+def test_windowed_ids_reports_cut_the_window_before_they_shuffle(spark, small_dir):
+    plan = idp.top_talkers(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    # Lower operators stand further down; the last exchange is the one that drops copies.
+    copies = plan.rindex("Exchange hashpartitioning(event_hash")
+    assert "Subquery" in plan[copies:] and "timestamp" in plan[copies:].split("Subquery")[0]
+
+
+def test_first_seen_times_stand_for_the_history(spark):
+    start = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    rows = [(f"e{k}", start + timedelta(hours=k), name, ip) for k, (name, ip) in enumerate(
+        [("old.example", "a"), ("OLD.example", "b"), (None, "a")] + [("x", None)] * 20 + [("New.example", None), ("new.example", "b"),
+         ("old.example", "c"), ("new.example", "a"), ("new.example", "a")])]
+    dns = spark.createDataFrame(rows + rows[-2:], "event_hash string, timestamp timestamp, rrname string, src_ip string")
+    anchor, day = rows[-1][1], timedelta(hours=5)
+    whole = ids_reports.new_dns_names(dns, anchor, day).collect()
+    assert [tuple(r) for r in whole] == [("new.example", rows[23][1].replace(tzinfo=None), None, 4, 2)]
+    cut = anchor - day
+    known = ids_reports.first_seen(dns.where(dns.timestamp < cut))
+    assert ids_reports.new_dns_names(dns.where(dns.timestamp >= cut), anchor, day, known).collect() == whole
+
+
+def test_incidents_end_after_the_pause_and_cross_midnight(spark):
+    day = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    minutes = [-40, -10, 20, 50, 81, 111]
+    alerts = spark.createDataFrame([("a", "t", day + timedelta(minutes=m), "s") for m in minutes] + [(None, "t", day, "s"), ("", "t", day, "s")],
+                                   "src_ip string, dest_ip string, timestamp timestamp, alert_signature string")
+    threats = spark.createDataFrame([], "src_ip string, dest_ip string, timestamp timestamp, threat_name string, threat_type string, action string")
+    got = correlation.security_incidents(alerts, threats).orderBy("started").collect()
+    assert [(r.src_ip, r.ids_alerts, (r.ended - r.started).total_seconds() / 60) for r in got] == [("a", 4, 90), ("a", 2, 30)]
+
+
+def test_a_silence_as_long_as_allowed_is_no_gap(spark):
+    now = datetime(2024, 3, 1, 1, tzinfo=timezone.utc)
+    times = spark.createDataFrame([("s", now - timedelta(minutes=m)) for m in (55, 40, 24, -5)] + [("s", None)], "source string, timestamp timestamp")
+    got = stretches.silent_stretches(times, ["source"], now, timedelta(minutes=15)).orderBy("gap_start").collect()
+    assert [(r.seconds, r.ongoing) for r in got] == [(960.0, False), (1440.0, True)]
