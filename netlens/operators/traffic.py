@@ -223,3 +223,13 @@ def hourly_sessions_estimate(traffic: DataFrame, lg_config_k: int = 14) -> DataF
     return (traffic.groupBy("serial", floor_time(F.col("timestamp"), 3600).alias("hour"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_config_k))
                  .cast("double").alias("sessions_est")))
+
+
+def rule_usage(traffic: DataFrame, now: datetime, idle_after: timedelta) -> DataFrame:
+    """Hits, refusals, bytes and variety of each device's rules; ``idle`` if the last hit is older than ``idle_after``."""
+    return traffic.groupBy("serial", "rule").agg(
+        F.count("*").alias("hits"), F.count_if(F.col("action") != "allow").alias("refused"),
+        F.sum(F.col("bytes_sent") + F.col("bytes_recv")).alias("bytes"), F.count_distinct("src_ip").alias("sources"),
+        F.count_distinct("dest_ip").alias("destinations"), F.count_distinct("app").alias("apps"),
+        F.min("timestamp").alias("first_hit"), F.max("timestamp").alias("last_hit"),
+        (F.max("timestamp") < F.lit(now - idle_after)).alias("idle"))

@@ -255,6 +255,12 @@ def url_subcategory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return th.url_subcategory_audit(threat_table(spark, data_dir))
 
 
+def rule_usage(spark: SparkSession, data_dir: str, now: datetime = REPORT_NOW,
+               idle_after: timedelta = REPORT_WINDOW) -> DataFrame:
+    """Usage of each firewall rule over the whole history, to find idle and overly broad ones."""
+    return tr.rule_usage(traffic_table(spark, data_dir), now, idle_after)
+
+
 # Reference SQL (DuckDB dialect) over ``fw_log_lines`` registered as a view,
 # stating what the decode and report jobs return. Field i (zero-based) is
 # ``fields[i + 1]`` in DuckDB's one-based lists.
@@ -613,3 +619,11 @@ def stored_top_sources(spark: SparkSession, data_dir: str, now: datetime = REPOR
     root = root or run_folder(spark, "warehouse")
     firewall_batch_ingest(spark, data_dir, root).collect()
     return tr.top_sources(read_table(spark, root, "fw_traffic"), now, length, k)
+
+FW_RULE_USAGE_SQL = f"""
+SELECT serial, rule, count(*) AS hits, count(*) FILTER (action <> 'allow') AS refused,
+  CAST(sum(bytes_sent + bytes_recv) AS BIGINT) AS bytes, count(DISTINCT src_ip) AS sources,
+  count(DISTINCT dest_ip) AS destinations, count(DISTINCT app) AS apps, min(timestamp) AS first_hit,
+  max(timestamp) AS last_hit, max(timestamp) < TIMESTAMP '2024-03-10 00:00:00' AS idle
+FROM ({FW_TRAFFIC_SQL}) GROUP BY serial, rule
+"""

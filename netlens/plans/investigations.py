@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.functions.columns import as_instant
-from netlens.operators import contacts, correlation, ids, ids_reports, stretches
+from netlens.operators import contacts, correlation, hunting, ids, ids_reports, stretches
 from netlens.operators import firewall as fw
 from netlens.plans import firewall as fwp
 from netlens.plans import ids as idp
-from netlens.plans.params import LONGEST_SILENCE, REPORT_NOW, REPORT_WINDOW
+from netlens.plans.params import FOCUS_HOST, LONGEST_SILENCE, REPORT_NOW, REPORT_WINDOW
 from netlens.sources.landed import landed_table
 
 
@@ -78,6 +78,33 @@ def feed_gaps(spark: SparkSession, data_dir: str, now: datetime = REPORT_NOW,
     return stretches.silent_stretches(times, ["feed", "source"], now, longest)
 
 
+def scan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The widest sweep of every source: the most targets it tried within any five minutes."""
+    return hunting.scan_sources(fwp.traffic_table(spark, data_dir))
+
+
+def malicious_name_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients that ever looked up or visited a host name classed as malicious, in both feeds."""
+    return hunting.malicious_name_contacts(
+        fwp.threat_table(spark, data_dir), fwp.url_table(spark, data_dir), idp.Decoded(spark, data_dir).dns)
+
+
+def dns_tunnel_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much text left in DNS names under each parent domain."""
+    return hunting.dns_tunnel_domains(idp.Decoded(spark, data_dir).dns)
+
+
+def user_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts and threats per user, by who held the source address at that time."""
+    return hunting.user_alerts(_alerts(spark, data_dir), fwp.threat_table(spark, data_dir),
+                               fwp.traffic_table(spark, data_dir), fwp.url_table(spark, data_dir))
+
+
+def compromise_spread(spark: SparkSession, data_dir: str, ip: str = FOCUS_HOST) -> DataFrame:
+    """Where an intruder on an alerted host could have moved, how early and through whom."""
+    return hunting.compromise_spread(_alerts(spark, data_dir), fwp.traffic_table(spark, data_dir), ip)
+
+
 # Reference SQL (DuckDB dialect) over the landed tables registered as views.
 
 _ALERTS = f"""
@@ -182,3 +209,61 @@ g AS (SELECT feed, source, seen AS gap_start, coalesce(following, TIMESTAMP '202
 SELECT feed, source, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS seconds, ongoing
 FROM g WHERE gap_end - gap_start > INTERVAL 15 MINUTE
 """
+
+SCAN_SOURCES_SQL = f"""
+WITH t AS (SELECT * FROM ({fwp.FW_TRAFFIC_SQL}) WHERE src_ip <> '' AND dest_ip <> ''),
+s AS (SELECT DISTINCT src_ip, timestamp AS window_start FROM t)
+SELECT s.src_ip, window_start, count(DISTINCT (dest_ip, dest_port)) AS targets, count(DISTINCT dest_ip) AS hosts,
+  count(DISTINCT dest_port) AS ports, count(*) AS attempts, count(*) FILTER (action <> 'allow') AS refused
+FROM s JOIN t ON s.src_ip = t.src_ip AND timestamp >= window_start AND timestamp < window_start + INTERVAL 5 MINUTE
+GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY s.src_ip ORDER BY targets DESC, window_start) = 1
+"""
+
+MALICIOUS_NAME_CONTACTS_SQL = f"""
+WITH u AS (SELECT threat_name AS url, src_ip, timestamp, category, action FROM ({fwp.FW_THREAT_SQL}) WHERE threat_type = 'url'
+           UNION ALL SELECT url, src_ip, timestamp, category, action FROM ({fwp.FW_URL_SQL})),
+v AS (SELECT translate(regexp_extract(url, '^[^/:?]*'), {_A_TO_Z}) AS host, * FROM u),
+c AS (SELECT host, src_ip AS client, timestamp, false AS lookup, {_BLOCKED} AS blocked FROM v
+      UNION ALL SELECT translate(rrname, {_A_TO_Z}), src_ip, timestamp, true, false FROM ({idp.IDS_DNS_SQL})
+      WHERE dns_type IS DISTINCT FROM 'response')
+SELECT host, client, count(*) FILTER (lookup) AS lookups, count(*) FILTER (NOT lookup) AS visits,
+  count(*) FILTER (blocked) AS blocked, min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM c WHERE client <> '' AND host <> ''
+  AND host IN (SELECT host FROM v WHERE category IN ('malware', 'phishing', 'command-and-control')) GROUP BY ALL
+"""
+
+DNS_TUNNEL_DOMAINS_SQL = f"""
+WITH d AS (SELECT translate(rrname, {_A_TO_Z}) AS lower, src_ip, rcode FROM ({idp.IDS_DNS_SQL}) WHERE rrname IS NOT NULL),
+n AS (SELECT CASE WHEN suffix(lower, '.') THEN left(lower, length(lower) - 1) ELSE lower END AS name, src_ip, rcode FROM d),
+l AS (SELECT *, string_split(name, '.') AS labels FROM n),
+k AS (SELECT *, unnest(range(2, len(labels))) AS first FROM l),
+p AS (SELECT *, array_to_string(labels[first:], '.') AS parent FROM k),
+o AS (SELECT DISTINCT parent, name, length(name) - length(parent) - 1 AS sent FROM p),
+s AS (SELECT parent, count(*) AS names, CAST(sum(sent) AS BIGINT) AS payload, max(sent) AS longest FROM o GROUP BY parent)
+SELECT s.*, c.* EXCLUDE (parent) FROM s JOIN (
+  SELECT parent, count(*) AS dns_rows, count(*) FILTER (rcode = 'NXDOMAIN') AS failed, count(DISTINCT src_ip) AS clients
+  FROM p GROUP BY parent) c USING (parent)
+"""
+
+USER_ALERTS_SQL = f"""
+WITH {_ALERTS},
+w AS (SELECT src_ip, timestamp, "user" FROM ({fwp.FW_TRAFFIC_SQL}) UNION ALL SELECT src_ip, timestamp, "user" FROM ({fwp.FW_URL_SQL})),
+s AS (SELECT src_ip, timestamp, min(translate("user", {_A_TO_Z})) AS "user" FROM w WHERE src_ip <> '' AND "user" <> '' GROUP BY 1, 2),
+h AS (SELECT src_ip, timestamp, true AS alert FROM al
+      UNION ALL SELECT src_ip, timestamp, false FROM ({fwp.FW_THREAT_SQL}) WHERE threat_type <> 'url')
+SELECT s."user", count(*) FILTER (alert) AS ids_alerts, count(*) FILTER (NOT alert) AS fw_threats,
+  count(DISTINCT h.src_ip) AS addresses, min(h.timestamp) AS first_hit, max(h.timestamp) AS last_hit
+FROM (SELECT * FROM h WHERE src_ip <> '') h ASOF LEFT JOIN s ON h.src_ip = s.src_ip AND h.timestamp >= s.timestamp GROUP BY 1
+"""
+
+COMPROMISE_SPREAD_SQL = f"""
+WITH RECURSIVE {_ALERTS},
+l AS (SELECT DISTINCT src_ip, dest_ip, timestamp AS seen FROM ({fwp.FW_TRAFFIC_SQL}) WHERE action = 'allow' AND src_ip <> '' AND dest_ip <> ''),
+r(ip, since) AS (SELECT src_ip, min(timestamp) FROM al WHERE src_ip = '{FOCUS_HOST}' GROUP BY 1
+                 UNION SELECT dest_ip, seen FROM r JOIN l ON src_ip = ip AND seen > since),
+f AS (SELECT ip, min(since) AS since FROM r GROUP BY ip),
+v AS (SELECT dest_ip, seen, min(src_ip) AS via FROM l JOIN f ON src_ip = ip AND seen > since GROUP BY 1, 2),
+w AS (SELECT ip, since, via FROM f LEFT JOIN v ON dest_ip = ip AND seen = since),
+h(ip, hops) AS (SELECT ip, 0 FROM w WHERE via IS NULL UNION ALL SELECT w.ip, hops + 1 FROM h JOIN w ON via = h.ip)
+SELECT w.ip, since AS first_reached, via AS reached_from, hops FROM w JOIN h USING (ip)
+"""

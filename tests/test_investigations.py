@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from netlens.operators import correlation, ids_reports, stretches
+from netlens.operators import correlation, hunting, ids_reports, stretches
 from netlens.plans import firewall as fwp
 from netlens.plans import health as hp
 from netlens.plans import ids as idp
@@ -20,7 +20,10 @@ CASES = [
     (inv.new_dns_names, inv.NEW_DNS_NAMES_SQL), (inv.beacon_candidates, inv.BEACON_CANDIDATES_SQL),
     (inv.feed_gaps, inv.FEED_GAPS_SQL), (hp.daily_report, hp.HEALTH_DAILY_REPORT_SQL),
     (fwp.window_kpis, fwp.FW_WINDOW_KPIS_SQL), (fwp.focus_reports, fwp.FW_FOCUS_REPORTS_SQL),
-    (idp.preset_reports, idp.IDS_PRESET_REPORTS_SQL)]
+    (idp.preset_reports, idp.IDS_PRESET_REPORTS_SQL), (fwp.rule_usage, fwp.FW_RULE_USAGE_SQL),
+    (inv.scan_sources, inv.SCAN_SOURCES_SQL), (inv.malicious_name_contacts, inv.MALICIOUS_NAME_CONTACTS_SQL),
+    (inv.dns_tunnel_domains, inv.DNS_TUNNEL_DOMAINS_SQL), (inv.user_alerts, inv.USER_ALERTS_SQL),
+    (inv.compromise_spread, inv.COMPROMISE_SPREAD_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
@@ -65,3 +68,35 @@ def test_a_silence_as_long_as_allowed_is_no_gap(spark):
     times = spark.createDataFrame([("s", now - timedelta(minutes=m)) for m in (55, 40, 24, -5)] + [("s", None)], "source string, timestamp timestamp")
     got = stretches.silent_stretches(times, ["source"], now, timedelta(minutes=15)).orderBy("gap_start").collect()
     assert [(r.seconds, r.ongoing) for r in got] == [(960.0, False), (1440.0, True)]
+
+
+def test_sweeps_are_found_in_any_five_minutes(spark):
+    midnight = datetime(2024, 3, 2, tzinfo=timezone.utc)
+    # Made-up contacts: (source, seconds after midnight, target, port).
+    rows = [("a", s, f"t{k}", 1) for k, s in enumerate([-200, -100, 0, 99, 100, 350, 380])] + [("a", 99, "t0", 1)]
+    rows += [("b", 0, "t", 1), ("b", 300, "u", 2), ("b", 900, "t", 1), ("c", 5, "t", 1), ("c", 5, "t", 2), ("", 5, "t", 1)]
+    traffic = spark.createDataFrame([(src, midnight + timedelta(seconds=s), dest, port, "deny") for src, s, dest, port in rows],
+                                    "src_ip string, timestamp timestamp, dest_ip string, dest_port int, action string")
+
+    def widest(src):
+        mine = [r for r in rows if r[0] == src]
+        found = [(len({r[2:] for r in mine if start <= r[1] < start + 300}), -start) for _, start, *_ in mine]
+        targets, start = max(found)
+        return targets, (midnight + timedelta(seconds=-start)).replace(tzinfo=None)
+
+    got = {r.src_ip: (r.targets, r.window_start) for r in hunting.scan_sources(traffic).collect()}
+    assert got == {src: widest(src) for src in "abc"}
+
+
+def test_movement_needs_later_connections_at_every_step(spark):
+    start = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    at = lambda minutes: start + timedelta(minutes=minutes)
+    alerts = spark.createDataFrame([("a", at(9)), ("a", at(5)), ("z", at(0))], "src_ip string, timestamp timestamp")
+    # d is reached early by way of c and late directly; e only had connections before its source was reached.
+    links = [("a", "b", 6), ("b", "c", 7), ("c", "d", 8), ("a", "d", 20), ("d", "e", 8), ("d", "f", 9), ("a", "g", 5), ("f", "a", 10),
+             ("b", "h", 30), ("a", "h", 30)]
+    traffic = spark.createDataFrame([(s, d, at(m), "allow") for s, d, m in links] + [("a", "x", at(7), "deny")],
+                                    "src_ip string, dest_ip string, timestamp timestamp, action string")
+    got = {r.ip: (r.reached_from, r.hops) for r in hunting.compromise_spread(alerts, traffic, "a").collect()}
+    assert got == {"a": (None, 0), "b": ("a", 1), "c": ("b", 2), "d": ("c", 3), "f": ("d", 4), "h": ("a", 1)}
+    assert hunting.compromise_spread(alerts, traffic, "b").collect() == []
