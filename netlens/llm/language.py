@@ -19,7 +19,8 @@ from netlens.llm import text
 
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 400
-SAMPLE_CHARS = 500
+#: Texts of more characters are sampled only where a language has too few others.
+SAMPLE_CHARS = 20_000
 NARROW_MARGIN = 0.005
 #: Longer texts are compressed in pieces of this many bytes, whose sizes are added up.
 PIECE = 1 << 14
@@ -28,13 +29,8 @@ ADDED = ("lang_pred", "score", "rejected")
 
 
 def letters(value: str) -> bytes:
-    """The text's different words, lower-cased, without ASCII signs and digits.
-
-    Each word counts once, so that a text which repeats itself is not judged by
-    how well it compresses with its own start.
-    """
-    words = value.lower().encode("utf-8", "replace").translate(_LETTERS).split()
-    return b" " + b" ".join(dict.fromkeys(words)) + b" "
+    """The text's words in their order, lower-cased, without ASCII signs and digits."""
+    return b" " + b" ".join(value.lower().encode("utf-8", "replace").translate(_LETTERS).split()) + b" "
 
 
 _LETTERS = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
@@ -44,13 +40,13 @@ def train_dictionaries(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS,
                        sample_chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
     """A dictionary for each language of ``labelled`` (lang, text).
 
-    It is made from the start of ``sample_texts`` texts a language, chosen by a hash
-    of their content; with the defaults a dictionary has about 0.2 MB. Rows without
-    language or text are skipped. The languages are few, so their samples fit the driver.
+    It is made from ``sample_texts`` whole texts a language, chosen by a hash of their
+    content, those of up to ``sample_chars`` characters first. Rows without language or text
+    are skipped. The languages are few, so their samples fit the driver.
     """
-    first = Window.partitionBy("lang").orderBy("h", "text")
+    first = Window.partitionBy("lang").orderBy(F.length("text") > sample_chars, "h", "text")
     rows = (labelled.where("lang is not null and text is not null")
-            .select("lang", F.xxhash64("text").alias("h"), F.substring("text", 1, sample_chars).alias("text"))
+            .select("lang", F.xxhash64("text").alias("h"), "text")
             .withColumn("place", F.row_number().over(first)).where(F.col("place") <= sample_texts))
     found: dict[str, list[bytes]] = {}
     for lang, sample in sorted(rows.select("lang", "text").collect()):
