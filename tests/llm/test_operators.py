@@ -1,8 +1,10 @@
 """The corpus operators against plain versions, over rows made up for the tests."""
 
+import math
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -195,6 +197,28 @@ def test_items_without_their_closing_words_are_found(spark):
     assert {r.doc_id for r in found.collect()} == {1, 2}
 
 
+def test_reworded_items_that_share_only_common_words_are_found(spark):
+    # Made-up prose: common words, and for each of 20 subjects a set of words that stand for one another.
+    rng = random.Random(5)
+    common, subjects = prose(1, 30).split(), [prose(100 + k, 30).split() for k in range(20)]
+    mixed = lambda own, n: " ".join(rng.choice(own if k % 5 in (1, 3) else common) for k in range(n))
+    clean = [(k, mixed(subjects[k % 20], 80)) for k in range(400)]
+    items = [(k, mixed(subjects[k][:15], 40)) for k in range(20)]
+    reworded = [(1000 + k, " ".join(rng.choice(subjects[k][15:]) if w in subjects[k] else w for w in item.split()))
+                for k, item in items]
+    docs = clean + reworded
+
+    counts = Counter(w for _, value in docs for w in set(value.split()))
+    def cosine(a, b):
+        a, b = ({w: n * math.log(len(docs) / counts[w]) for w, n in Counter(x.split()).items() if w in counts} for x in (a, b))
+        return sum(v * b.get(w, 0) for w, v in a.items()) / math.hypot(*a.values()) / math.hypot(*b.values())
+    assert max(cosine(item, other) for (_, item), (_, other) in zip(items, reworded)) < contamination.CLOSE
+
+    found = contamination.find_contamination(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                             spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1000 + k, k) for k in range(20)}
+
+
 def test_fingerprints_of_edited_and_other_texts(spark, docs, empty, rows):
     got = fingerprints.compare_with_next(docs).collect()
     order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
