@@ -26,9 +26,13 @@ LINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
 
 def landed_line_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A landed Parquet table of lines, one file or a folder of parts, read as a stream of files."""
+    """A landed Parquet table of lines, one file or a folder of parts, read as a stream of files.
+
+    All parts that have landed form one micro-batch. Parts need not follow each other in time:
+    read one by one, a part would find its rows late as soon as another had newer ones.
+    """
     # The pattern matches the one name; a stream takes a single file only by a pattern.
-    return (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", "1")
+    return (spark.readStream.schema(LINE_SCHEMA)
             .parquet(f"{data_dir.rstrip('/')}/{table}.parque[t]"))
 
 

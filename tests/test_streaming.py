@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import json
+import os
 import tempfile
 from datetime import datetime, timedelta
 
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from netlens.operators import health as hl
 from netlens.streaming.state import stream_counter_rates
+from netlens.streaming import timelines
 from netlens.streaming.timelines import current_view, fw_throughput_timeline, run_update_log
 
 T0 = datetime(2024, 3, 5, 10, 0)
@@ -87,3 +90,22 @@ def test_session_sketches_on_a_stream_match_the_batch_estimate(spark, odd_dir):
     want = {(r.serial, r.hour): r.sessions_est for r in batch.collect()}
     assert set(got) == set(want)
     assert all(abs(got[k] - v) <= 0.05 * v for k, v in want.items())
+
+
+def _landed_newest_first(table, newest, oldest, spark):
+    """A landed table in three parts: the newer lines, a copy of them, and last the older lines."""
+    folder = tempfile.mkdtemp(prefix="netlens-parts-")
+    for k, lines in enumerate((newest, newest, oldest)):
+        part = spark.createDataFrame([(f"{k}.log", i, line) for i, line in enumerate(lines, 1)], timelines.LINE_SCHEMA)
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+        for name in os.listdir(f"{folder}/{table}.parquet"):
+            path = f"{folder}/{table}.parquet/{name}"
+            if os.path.getmtime(path) > 1_700_000_100:
+                os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+    return folder
+
+
+def test_firewall_throughput_counts_parts_that_land_out_of_time_order(spark):
+    folder = _landed_newest_first("fw_log_lines", [_traffic_line(1, "2024/03/08 10:00:10", 100)],
+                                  [_traffic_line(2, "2024/03/05 10:00:10", 7)], spark)
+    assert sorted(r.tx_bytes for r in timelines.fw_throughput_stream(spark, folder).collect()) == [7, 100]
