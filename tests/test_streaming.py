@@ -109,3 +109,9 @@ def test_firewall_throughput_counts_parts_that_land_out_of_time_order(spark):
     folder = _landed_newest_first("fw_log_lines", [_traffic_line(1, "2024/03/08 10:00:10", 100)],
                                   [_traffic_line(2, "2024/03/05 10:00:10", 7)], spark)
     assert sorted(r.tx_bytes for r in timelines.fw_throughput_stream(spark, folder).collect()) == [7, 100]
+
+
+def test_hourly_sessions_count_parts_that_land_out_of_time_order(spark):
+    folder = _landed_newest_first("fw_log_lines", [_traffic_line(1, "2024/03/08 10:00:10", 100)],
+                                  [_traffic_line(k, "2024/03/05 10:00:10", 7) for k in (2, 3)], spark)
+    assert sorted(round(r.sessions_est) for r in timelines.hourly_sessions_stream(spark, folder).collect()) == [1, 2]
