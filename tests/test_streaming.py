@@ -115,3 +115,14 @@ def test_hourly_sessions_count_parts_that_land_out_of_time_order(spark):
     folder = _landed_newest_first("fw_log_lines", [_traffic_line(1, "2024/03/08 10:00:10", 100)],
                                   [_traffic_line(k, "2024/03/05 10:00:10", 7) for k in (2, 3)], spark)
     assert sorted(round(r.sessions_est) for r in timelines.hourly_sessions_stream(spark, folder).collect()) == [1, 2]
+
+
+def test_ids_throughput_counts_parts_that_land_out_of_time_order(spark):
+    def flow(time, sent):
+        # A made-up flow event.
+        return json.dumps({"timestamp": time, "flow_id": sent, "event_type": "flow", "src_ip": "10.9.0.1",
+                           "dest_ip": "192.0.2.1", "flow": {"bytes_toserver": sent, "bytes_toclient": 1}})
+
+    folder = _landed_newest_first("ids_log_lines", [flow("2024-03-08T10:00:10.000000-0600", 100)],
+                                  [flow("2024-03-05T10:00:10.000000-0600", 7)], spark)
+    assert sorted(r.tx_bytes for r in timelines.ids_throughput_stream(spark, folder).collect()) == [7, 100]
