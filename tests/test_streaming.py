@@ -126,3 +126,12 @@ def test_ids_throughput_counts_parts_that_land_out_of_time_order(spark):
     folder = _landed_newest_first("ids_log_lines", [flow("2024-03-08T10:00:10.000000-0600", 100)],
                                   [flow("2024-03-05T10:00:10.000000-0600", 7)], spark)
     assert sorted(r.tx_bytes for r in timelines.ids_throughput_stream(spark, folder).collect()) == [7, 100]
+
+
+def test_threat_timeline_counts_parts_that_land_out_of_time_order(spark):
+    def threat(time):
+        return _traffic_line(1, time, 1).replace("TRAFFIC,end", "THREAT,virus")
+
+    folder = _landed_newest_first("fw_log_lines", [threat("2024/03/08 10:00:10")], [threat("2024/03/05 10:00:10")], spark)
+    got = timelines.threat_timeline_stream(spark, folder).collect()
+    assert [(r.threat_type, r.hits) for r in got] == [("virus", 1)] * 2
