@@ -126,3 +126,22 @@ def test_a_stored_table_is_found_by_plain_path_and_uri(spark, small_dir):
     assert first == {"ids_events": 0}
     assert stored["ids_events"] > 0
     assert _counts(spark, f"file:{root}", ["ids_events"]) == stored
+
+
+def test_large_files_are_numbered_without_moving_their_lines(spark):
+    folder = _folder()
+    rows = [(name, i, f"line {i} of {name}") for name in ("a/b.log", "c.log", "d.log.gz") for i in range(1, 400)]
+    _land(rows, folder)
+    settings = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        lines = read_logs(spark, folder)
+        got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert got == sorted(rows)
+    assert "SortMergeJoin" not in plan
