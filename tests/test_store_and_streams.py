@@ -145,3 +145,13 @@ def test_large_files_are_numbered_without_moving_their_lines(spark):
             spark.conf.set(k, v)
     assert got == sorted(rows)
     assert "SortMergeJoin" not in plan
+
+
+def test_many_small_files_make_one_micro_batch(spark):
+    run = _folder()
+    _land([(f"{k}.json", 1, "not an event") for k in range(20)], f"{run}/landing")
+    query = si.stream_ids(spark, f"{run}/landing", f"{run}/warehouse", f"{run}/ckpt", available_now=True,
+                          max_bytes_per_trigger=1 << 20)
+    query.awaitTermination()
+    assert [p.numInputRows > 0 for p in query.recentProgress].count(True) == 1
+    assert _counts(spark, f"{run}/warehouse", ["ids_rejects"]) == {"ids_rejects": 20}
