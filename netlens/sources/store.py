@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +72,12 @@ def append_new(spark: SparkSession, batch: DataFrame, root: str, table: str,
     partitioned = is_partitioned(table)
     cols = [f.name for f in schema(table).fields]
     batch = batch.select(*cols)
-    if table_exists(spark, root, table):
+    if not table_exists(spark, root, table):
+        _write(batch, path, partitioned)
+        return
+    # The batch is read for its dates and again for the join; what made it runs once.
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         stored = read_table(spark, root, table)
         if partitioned:
             dates = batch_dates(batch)
@@ -80,8 +86,9 @@ def append_new(spark: SparkSession, batch: DataFrame, root: str, table: str,
             if any(d is None for d in dates):
                 pred = pred | F.col(PARTITION_COLUMN).isNull()
             stored = stored.where(pred)
-        batch = batch.join(stored.select(*keys), keys, "left_anti")
-    _write(batch, path, partitioned)
+        _write(batch.join(stored.select(*keys), keys, "left_anti"), path, partitioned)
+    finally:
+        batch.unpersist()
 
 
 def append_rows(batch: DataFrame, root: str, table: str) -> None:

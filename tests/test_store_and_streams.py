@@ -155,3 +155,18 @@ def test_many_small_files_make_one_micro_batch(spark):
     query.awaitTermination()
     assert [p.numInputRows > 0 for p in query.recentProgress].count(True) == 1
     assert _counts(spark, f"{run}/warehouse", ["ids_rejects"]) == {"ids_rejects": 20}
+
+
+def test_append_computes_its_batch_once(spark, small_dir):
+    root = _folder()
+    traffic = fw.fw_traffic(landed_table(spark, small_dir, "fw_log_lines"))
+    store.append_new(spark, traffic.limit(10), root, "fw_traffic")
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    store.append_new(spark, traffic.mapInArrow(count, traffic.schema), root, "fw_traffic")
+    assert passed.value == traffic.count() == store.read_table(spark, root, "fw_traffic").count()
