@@ -170,3 +170,13 @@ def test_append_computes_its_batch_once(spark, small_dir):
 
     store.append_new(spark, traffic.mapInArrow(count, traffic.schema), root, "fw_traffic")
     assert passed.value == traffic.count() == store.read_table(spark, root, "fw_traffic").count()
+
+
+def test_small_firewall_files_make_one_micro_batch(spark):
+    run = _folder()
+    _land([(f"{k}.log", 1, "not a record") for k in range(20)], f"{run}/landing")
+    query = si.stream_firewall(spark, f"{run}/landing", f"{run}/warehouse", f"{run}/ckpt", available_now=True,
+                               max_bytes_per_trigger=1 << 20)
+    query.awaitTermination()
+    assert [p.numInputRows > 0 for p in query.recentProgress].count(True) == 1
+    assert _counts(spark, f"{run}/warehouse", ["fw_rejects"]) == {"fw_rejects": 20}
