@@ -163,10 +163,10 @@ def kept_phrases(texts: DataFrame, least: int, longest: int) -> tuple[int, np.nd
             yield table()
 
     slices = (texts.mapInArrow(count, "part int, mass bigint, keys binary, counts binary")
-              .repartition(parts, "part").sortWithinPartitions("part", F.col("mass").isNull())
+              .repartitionById(parts, F.col("part")).sortWithinPartitions("part", F.col("mass").isNull())
               .mapInArrow(summarise, "part int, bits binary"))
     found = np.zeros(parts * slice_bits // 8, np.uint8)
-    for part, bits in slices.toLocalIterator():
+    for part, bits in slices.collect():
         found[part * slice_bits // 8 : (part + 1) * slice_bits // 8] = np.frombuffer(bits, np.uint8)
     return parts, found
 

@@ -70,3 +70,14 @@ def test_summaries_keep_every_frequent_key():
         lowered += by
     assert len(keys) <= len(seen) // 100 + 1 and lowered < 100
     assert set(range(20)) <= set(keys[counts + lowered >= 100].tolist())
+
+
+def test_the_table_of_kept_phrases_is_made_in_one_go(spark):
+    texts = spark.createDataFrame([("en", b"one two three")] * 5, "lang string, text binary")
+    spark.sparkContext.setJobGroup("kept phrases", "")
+    try:
+        collocations.kept_phrases(texts, 2, 5)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Not a job for each of the 32 hash partitions, one after the other.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("kept phrases")) < 10
