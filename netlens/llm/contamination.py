@@ -23,9 +23,8 @@ from netlens.llm import text
 FEATURES = 1 << 14
 #: Directions of the latent space that describe the documents, and those that describe the benchmark.
 CORPUS_RANK, BENCHMARK_RANK = 64, 192
-#: About so many different texts shape the documents' directions; word counts and the search cover all.
-FITTED_DOCUMENTS = 2_000
-FITTED_PARTS = 4
+#: Signs of a document's random vector, and word features whose sums travel together.
+SKETCH, BLOCK = 128, 1024
 #: Passages start every STEP words and have SPAN steps, or SHORT_SPAN for items of at most one step.
 STEP, SPAN, SHORT_SPAN = 10, 4, 2
 #: Words of a document whose vectors are held at a time.
@@ -58,10 +57,11 @@ def features(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(40)).astype(np.int64) % FEATURES
 
 
-def passages(words: np.ndarray, vectors: np.ndarray, span: int = SPAN) -> np.ndarray:
-    """A row for each passage: the sum of its words' vectors."""
-    steps = np.add.reduceat(vectors[features(words)], np.arange(0, len(words), STEP), axis=0)
-    return joined(steps, span)
+def step_sums(words: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The sum of the words' vectors for every STEP words, the last of which may be fewer."""
+    found, whole = np.take(vectors, features(words), axis=0), len(words) // STEP * STEP
+    steps = found[:whole].reshape(-1, STEP, found.shape[1]).sum(axis=1)
+    return steps if whole == len(words) else np.concatenate([steps, found[whole:].sum(axis=0, keepdims=True)])
 
 
 def joined(steps: np.ndarray, span: int) -> np.ndarray:
@@ -97,7 +97,7 @@ def spread(texts: DataFrame, weights: np.ndarray, rank: int, basis: np.ndarray |
                 all_words = words(value.as_py())
                 for start in range(0, len(all_words), WORDS_HELD):
                     w = all_words[start : start + WORDS_HELD]
-                    rows = passages(w, weighted)
+                    rows = joined(step_sums(w, weighted), SPAN)
                     rows = rows[:, :-1] / rows[:, -1:]
                     # A word belongs to the passages that start in its step or just before.
                     reach = np.concatenate([np.zeros((1, rows.shape[1]), np.float32), np.cumsum(rows, axis=0)])
@@ -123,22 +123,22 @@ def main_directions(texts: DataFrame, weights: np.ndarray, rank: int, known: np.
     return basis
 
 
-def word_vectors(sample: DataFrame, weights: np.ndarray, corpus: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """The word features' vectors in the space of both bases, in that of ``corpus`` alone, and their squared weights.
+def word_vectors(sketch: np.ndarray, weights: np.ndarray, corpus: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word features' vectors in the space of both bases with their squared weights, and each direction's scale.
 
-    In the first, directions in which most passages of the documents differ count less, by the root of that difference.
+    Directions in which most documents differ count less, by the root of that difference.
     """
     basis = np.column_stack([corpus, own])
-    squares, turn = np.linalg.eigh(basis.T @ spread(sample, weights, basis.shape[1], basis))
-    scale = (np.maximum(squares, 0) / max(squares.max(), 1e-9) + 0.1) ** -0.25
-    return np.column_stack([weights[:, None] * np.column_stack([basis @ (turn * scale), corpus]), weights**2]).astype(np.float16)
+    squares = np.square(basis.T @ sketch).sum(axis=1)
+    scale = ((squares / max(squares.max(), 1e-9) + 0.1) ** -0.25).astype(np.float32)
+    return np.column_stack([weights[:, None] * (basis * scale), weights**2]).astype(np.float16), scale
 
 
 def subspaces(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sums of word vectors as places in the whole space, their lengths there, and places by subject."""
-    whole, subject = rows[:, : -CORPUS_RANK - 1], rows[:, -CORPUS_RANK - 1 : -1]
-    lengths = np.maximum(np.linalg.norm(whole, axis=1), 1e-9)
-    return whole, lengths, subject / np.sqrt(rows[:, -1:])
+    whole = rows[:, :-1]
+    lengths = np.maximum(np.sqrt(np.einsum("ij,ij->i", whole, whole)), 1e-9)
+    return whole, lengths, rows[:, :CORPUS_RANK] / np.sqrt(rows[:, -1:])
 
 
 def word_places(item: np.ndarray) -> dict[int, int]:
@@ -159,23 +159,62 @@ def common_subsequence(places: dict[int, int], length: int, passage: np.ndarray)
     return length - row.bit_count()
 
 
-def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
-    """The number of texts, and for each word feature the number of texts that have it."""
+def word_uses(docs: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of texts, for each word feature the number of texts that have it, and in which ones, as a sketch.
+
+    Every text has a random vector of signs, and a word feature's row in the sketch is the sum over
+    its texts. Up to a factor, the sketch multiplied by its transpose so tells how often words share
+    a text. Tasks send sums over their texts, which are added up for each block of features.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, total = Words(), np.zeros(FEATURES + 1, np.int64)
+        words, counts, total, n = Words(), np.zeros(FEATURES, np.int64), np.zeros((FEATURES, SKETCH), np.float32), 0
         for batch in batches:
-            for value in batch.column(0):
-                total[np.unique(features(words(value.as_py())))] += 1
-                total[FEATURES] += 1
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["feature", "n"])
-
-    counts = np.zeros(FEATURES + 1, np.int64)
-    for feature, n in (docs.select("text").mapInArrow(count, "feature bigint, n bigint")
-                       .groupBy("feature").agg(F.sum("n")).collect()):
-        counts[feature] = n
-    return int(counts[FEATURES]), counts[:FEATURES]
+            for doc, value in zip(*(c.to_pylist() for c in batch.columns)):
+                w = words(value)
+                n += 1
+                if not len(w):
+                    continue
+                found = np.unique(features(w))
+                counts[found] += 1
+                seeds = w.sum() + text.mix(np.arange(SKETCH // 64, dtype=np.uint64) + np.uint64((doc or 0) % 2**64))
+                signs = np.unpackbits(text.mix(seeds).view(np.uint8)).astype(np.float32) * 2 - 1
+                total[found] += signs / np.float32(len(found) ** 0.5)
+        rows = [(-1, n, None, None, None)]
+        for block in range(0, FEATURES, BLOCK):
+            found = block + np.flatnonzero(counts[block : block + BLOCK])
+            if len(found):
+                # Means are at most 1, so that half the precision holds them.
+                means = (total[found] / counts[found, None]).astype(np.float16)
+                rows.append((block, 0, found.tobytes(), counts[found].tobytes(), means.tobytes()))
+        yield batch_of(rows)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, sums = 0, {}
+        for batch in batches:
+            for block, own, found, counts, means in zip(*(c.to_pylist() for c in batch.columns)):
+                n += own
+                if found is not None:
+                    at, counts = np.frombuffer(found, np.int64) - block, np.frombuffer(counts, np.int64)
+                    total = sums.setdefault(block, (np.zeros(BLOCK, np.int64), np.zeros((BLOCK, SKETCH), np.float32)))
+                    total[0][at] += counts
+                    total[1][at] += np.frombuffer(means, np.float16).reshape(-1, SKETCH) * counts[:, None].astype(np.float32)
+        yield batch_of([(-1, n, None, None, None)] + [
+            (block, 0, None, counts.tobytes(), total.tobytes()) for block, (counts, total) in sums.items()])
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        types = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                          names=["block", "n", "found", "counts", "sums"])
+
+    schema = "block int, n bigint, found binary, counts binary, sums binary"
+    n, frequencies, sketch = 0, np.zeros(FEATURES, np.int64), np.zeros((FEATURES, SKETCH), np.float32)
+    for row in docs.select("doc_id", "text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect():
+        n += row.n
+        if row.counts is not None:
+            frequencies[row.block : row.block + BLOCK] = np.frombuffer(row.counts, np.int64)
+            sketch[row.block : row.block + BLOCK] = np.frombuffer(row.sums, np.float32).reshape(-1, SKETCH)
+    return n, frequencies, sketch
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, close: float = CLOSE, common: float = COMMON) -> DataFrame:
@@ -188,15 +227,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, close: float = CLO
 
     A passage is close to an item when their cosine in the latent space, or the share of the
     item that the passage holds there, is at least ``close``, or when both are of one subject.
-    Word counts cover all documents.
+    Word counts and the latent space cover all documents.
     """
-    n, frequencies = document_frequencies(docs)
+    n, frequencies, sketch = word_uses(docs)
     # A word that no document has cannot be found, so it hardly adds to an item's length.
     weights = (np.where(frequencies > 0, np.log((n + 1) / (frequencies + 1)), 0) + 0.1).astype(np.float32)
-    chance = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
-    sample = docs.select("text").where(F.col("text").isNotNull() & (chance < FITTED_DOCUMENTS / max(n, 1))).distinct()
-    sample = text.saved(sample.repartition(FITTED_PARTS), "contamination-sample")
-    corpus = main_directions(sample, weights, CORPUS_RANK)
+    sketch *= weights[:, None]
+    corpus = np.linalg.svd(sketch, full_matrices=False)[0][:, :CORPUS_RANK]
 
     benchmark = benchmark.select("item_id", "text")
     blocks = -(-benchmark.count() // ITEMS) or 1
@@ -204,47 +241,64 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, close: float = CLO
     for block in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) if blocks > 1 else benchmark
         own = main_directions(part, weights, BENCHMARK_RANK, corpus)
-        vectors = word_vectors(sample, weights, corpus, own)
-        matches = _matches(docs, part.collect(), vectors, close, common)
+        matches = _matches(docs, part.collect(), *word_vectors(sketch, weights, corpus, own), close, common)
         found = matches if found is None else found.union(matches)
     return found.groupBy("doc_id", "item_id").agg(*(F.max(c).alias(c) for c in ("cosine", "common", "answer")))
 
 
-def _matches(docs: DataFrame, items: list, sent: np.ndarray, close: float, common: float) -> DataFrame:
+def _matches(docs: DataFrame, items: list, sent: np.ndarray, scale: np.ndarray, close: float, common: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, vectors = Words(), sent.astype(np.float32)
-        known = [(i, w, word_places(w), *part) for i, value in items if len(w := words(value)) for part in item_parts(w)]
+        given = [(i, w, word_places(w)) for i, value in items if len(w := words(value))]
+        known = [(k, *part) for k, (_, w, _) in enumerate(given) for part in item_parts(w)]
         groups = []
         for span, group in ((SHORT_SPAN, [k for k in known if len(k[-1]) <= STEP]), (SPAN, [k for k in known if len(k[-1]) > STEP])):
             if group:
                 whole, lengths, subject = subspaces(np.stack([vectors[features(part)].sum(axis=0) for *_, part in group]))
-                groups.append((span, group, (whole / lengths[:, None]).T.copy(), lengths, subject.T.copy()))
+                groups.append((span, np.array([k[:2] for k in group]), (whole / lengths[:, None]).T.copy(), lengths,
+                               (subject / scale[:CORPUS_RANK] ** 2).T.copy()))
+        vocabulary = np.unique(np.concatenate([w for _, w, _ in given] or [np.zeros(1, np.uint64)]))
+        held_by = [np.searchsorted(vocabulary, np.unique(w)) for _, w, _ in given]
 
-        def near(w: np.ndarray) -> Iterator[tuple]:
-            """The item, its words and their places, where it would start in a close passage, and their cosine."""
+        def near(w: np.ndarray) -> Iterator[np.ndarray]:
+            """Columns of close passages: the item's number, where it would start, and their cosine."""
             for first in range(0, len(w), WORDS_HELD):
                 held = w[first : first + WORDS_HELD + STEP * (SPAN - 1)]
-                steps = np.add.reduceat(vectors[features(held)], np.arange(0, len(held), STEP), axis=0)
+                steps = step_sums(held, vectors)
                 for span, group, directions, lengths, subjects in groups:
                     whole, size, subject = subspaces(joined(steps, span))
                     product = whole @ directions
-                    alike = product >= close * np.minimum(size[:, None], lengths)
+                    alike = product >= close * size[:, None]
+                    alike |= product >= close * lengths
                     alike |= subject @ subjects >= CLOSE_SUBJECT
-                    for at, k in zip(*(x.tolist() for x in np.nonzero(alike))):
-                        item, own, places, offset, _ = group[k]
-                        yield item, own, places, first + at * STEP - offset, float(product[at, k] / size[at])
+                    at, k = np.nonzero(alike)
+                    if len(at):
+                        yield group[k, 0], first + at * STEP - group[k, 1], product[at, k] / size[at]
 
         for batch in batches:
             rows = []
             for doc, value in zip(*(c.to_pylist() for c in batch.columns)):
                 w = words(value)
-                for item, own, places, start, cosine in near(w):
-                    passage = w[max(0, start - STEP) : start + STEP * SPAN + len(own)]
-                    share = common_subsequence(places, len(own), passage) / len(own)
-                    if share >= common:
-                        answer = float(np.isin(own[-ANSWER_WORDS:], passage).mean())
-                        if share >= CERTAIN or answer >= ANSWER_COMMON:
-                            rows.append((doc, item, min(1.0, max(0.0, cosine)), share, answer))
+                place = np.minimum(np.searchsorted(vocabulary, w), len(vocabulary) - 1)
+                place[vocabulary[place] != w] = len(vocabulary)
+                for item, start, cosine in near(w):
+                    order = np.argsort(item, kind="stable")
+                    for of_item in np.split(order, np.flatnonzero(np.diff(item[order])) + 1):
+                        number = item[of_item[0]]
+                        name, own, places = given[number]
+                        since = np.maximum(0, start[of_item] - STEP)
+                        until = np.minimum(start[of_item] + STEP * SPAN + len(own), len(w))
+                        # A common subsequence has no more words than the passage shares with the item.
+                        has = np.zeros(len(vocabulary) + 1, bool)
+                        has[held_by[number]] = True
+                        shared = np.concatenate([[0], np.cumsum(has[place])])
+                        for k in np.flatnonzero(shared[until] - shared[since] >= common * len(own)).tolist():
+                            passage = w[since[k] : until[k]]
+                            share = common_subsequence(places, len(own), passage) / len(own)
+                            if share >= common:
+                                answer = float(np.isin(own[-ANSWER_WORDS:], passage).mean())
+                                if share >= CERTAIN or answer >= ANSWER_COMMON:
+                                    rows.append((doc, name, min(1.0, max(0.0, float(cosine[of_item[k]]))), share, answer))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], pa.int64() if k < 2 else pa.float64()) for k in range(5)],
                 names=["doc_id", "item_id", "cosine", "common", "answer"])

@@ -219,6 +219,19 @@ def test_reworded_items_that_share_only_common_words_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1000 + k, k) for k in range(20)}
 
 
+def test_every_document_shapes_the_space_of_the_contamination_search(spark):
+    # Made-up texts: each of the 40 words stands in 150 texts, always next to the same other one.
+    pairs = [(f"left{k}", f"right{k}") for k in range(20)]
+    docs = spark.createDataFrame([(k, " ".join(pairs[k % 20])) for k in range(3000)] + [(None, None), (None, "")],
+                                 "doc_id bigint, text string").repartition(3)
+    n, frequencies, sketch = contamination.word_uses(docs)
+    places = [[contamination.features(contamination.Words()(w))[0] for w in pair] for pair in pairs]
+    assert n == 3002 and frequencies.sum() == 6000 and all(frequencies[p] == 150 for pair in places for p in pair)
+    rows = sketch / np.maximum(np.linalg.norm(sketch, axis=1, keepdims=True), 1e-9)
+    alike = np.array([[rows[a] @ rows[b] for _, b in places] for a, _ in places])
+    assert np.diag(alike).min() > 0.99 and np.abs(alike - np.diag(np.diag(alike))).max() < 0.5
+
+
 def test_fingerprints_of_edited_and_other_texts(spark, docs, empty, rows):
     got = fingerprints.compare_with_next(docs).collect()
     order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
