@@ -37,7 +37,7 @@ def landed_line_stream(spark: SparkSession, data_dir: str, table: str) -> DataFr
 
 
 def fw_throughput_timeline(lines: DataFrame, lateness: str = "6 hours", bucket: str = "1 minute") -> DataFrame:
-    traffic = fw.traffic_rows(fw.routed(lines))
+    traffic = fw.traffic_rows(fw.routed(fw.lines_of_type(lines, "TRAFFIC")))
     once = traffic.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["serial", "event_id"])
     return (once.groupBy(F.window("timestamp", bucket).alias("w"))
             .agg(F.sum("bytes_sent").alias("tx_bytes"), F.sum("bytes_recv").alias("rx_bytes")))
@@ -53,7 +53,7 @@ def ids_throughput_timeline(lines: DataFrame, lateness: str = "6 hours", bucket:
 
 
 def threat_timeline_stream_df(lines: DataFrame, lateness: str = "6 hours", bucket: str = "1 hour") -> DataFrame:
-    threats = fw.threat_rows(fw.routed(lines)).where(F.col("threat_type") != "url")
+    threats = fw.threat_rows(fw.routed(fw.lines_of_type(lines, "THREAT"))).where(F.col("threat_type") != "url")
     once = threats.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["serial", "event_id"])
     return once.groupBy(F.window("timestamp", bucket).alias("w"), "threat_type").agg(
         F.count(F.lit(1)).alias("hits"))
@@ -118,7 +118,7 @@ def session_sketch_timeline(lines: DataFrame, lateness: str = "6 hours", lg_conf
     Exact distinct counts cannot be maintained on a stream; a sketch per
     (serial, hour) can, and sketches of several hours or devices merge.
     """
-    traffic = fw.traffic_rows(fw.routed(lines))
+    traffic = fw.traffic_rows(fw.routed(fw.lines_of_type(lines, "TRAFFIC")))
     once = traffic.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["serial", "event_id"])
     return once.groupBy("serial", F.window("timestamp", "1 hour").alias("w")).agg(
         F.hll_sketch_agg("session_id", lg_config_k).alias("sketch"))

@@ -135,3 +135,15 @@ def test_threat_timeline_counts_parts_that_land_out_of_time_order(spark):
     folder = _landed_newest_first("fw_log_lines", [threat("2024/03/08 10:00:10")], [threat("2024/03/05 10:00:10")], spark)
     got = timelines.threat_timeline_stream(spark, folder).collect()
     assert [(r.threat_type, r.hits) for r in got] == [("virus", 1)] * 2
+
+
+def _plan(spark, capsys, timeline, table):
+    folder = tempfile.mkdtemp(prefix="netlens-plan-")
+    spark.createDataFrame([], timelines.LINE_SCHEMA).write.parquet(f"{folder}/{table}.parquet")
+    timeline(timelines.landed_line_stream(spark, folder, table)).explain()
+    return capsys.readouterr().out
+
+
+def test_threat_timeline_splits_only_lines_that_may_hold_threats(spark, capsys):
+    plan = _plan(spark, capsys, timelines.threat_timeline_stream_df, "fw_log_lines")
+    assert "THREAT) > 0" in plan
