@@ -44,7 +44,7 @@ def fw_throughput_timeline(lines: DataFrame, lateness: str = "6 hours", bucket:
 
 
 def ids_throughput_timeline(lines: DataFrame, lateness: str = "6 hours", bucket: str = "1 minute") -> DataFrame:
-    rows = ids.decoded(lines).where((F.col("event_type") == "flow") & F.col("_flow").isNotNull())
+    rows = ids.decoded(ids.lines_with(lines, "flow")).where((F.col("event_type") == "flow") & F.col("_flow").isNotNull())
     flows = ids.flows_from(rows).where(F.col("timestamp").isNotNull())
     once = flows.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["event_hash"])
     return (once.groupBy(F.window("timestamp", bucket).alias("w"))

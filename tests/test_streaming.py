@@ -147,3 +147,8 @@ def _plan(spark, capsys, timeline, table):
 def test_threat_timeline_splits_only_lines_that_may_hold_threats(spark, capsys):
     plan = _plan(spark, capsys, timelines.threat_timeline_stream_df, "fw_log_lines")
     assert "THREAT) > 0" in plan
+
+
+def test_ids_throughput_parses_only_lines_that_may_hold_flows(spark, capsys):
+    plan = _plan(spark, capsys, timelines.ids_throughput_timeline, "ids_log_lines")
+    assert 'Contains(line' in plan and '"flow")' in plan
