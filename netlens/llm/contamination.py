@@ -29,6 +29,8 @@ SKETCH, BLOCK = 128, 1024
 STEP, SPAN, SHORT_SPAN = 10, 4, 2
 #: Words of a document whose vectors are held at a time.
 WORDS_HELD = 8_000
+#: Texts of about so many bytes are hashed and compared together.
+BYTES_HELD = 1 << 16
 CLOSE = 0.5
 #: The like for the documents' directions alone, against the whole lengths: it finds other words of the same subject.
 CLOSE_SUBJECT = 0.15
@@ -52,6 +54,16 @@ class Words:
     def __call__(self, value: str | None) -> np.ndarray:
         return self.hasher((value or "").encode("utf-8", "surrogatepass").translate(_PLAIN))[0]
 
+    def blocks(self, values: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Texts in a row, hashed together: the first one's number, all words, and the bounds of each text's words."""
+        first = 0
+        encoded = ((value or "").encode("utf-8", "surrogatepass") for value in values)
+        for held in text.chunks(encoded, len, BYTES_HELD):
+            words, starts = self.hasher(b" ".join(held).translate(_PLAIN))
+            ends = np.cumsum([len(value) + 1 for value in held])
+            yield first, words, np.concatenate([[0], np.searchsorted(starts, ends)])
+            first += len(held)
+
 
 def features(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(40)).astype(np.int64) % FEATURES
@@ -70,6 +82,27 @@ def joined(steps: np.ndarray, span: int) -> np.ndarray:
     return sum(steps[k : k + count] for k in range(min(span, len(steps))))
 
 
+def pieces(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The texts between ``bounds`` in pieces that overlap by a passage, many at a time.
+
+    For each piece its text's number, its first word's place and its number of steps. Then the
+    features of all pieces, a row for each step; FEATURES fills up steps, and pieces shorter than a passage.
+    """
+    parts = -(-np.diff(bounds) // WORDS_HELD)
+    of_text = np.repeat(np.arange(len(parts)), parts)
+    first = bounds[of_text] + (np.arange(len(of_text)) - np.repeat(np.cumsum(parts) - parts, parts)) * WORDS_HELD
+    lengths = np.minimum(first + WORDS_HELD + STEP * (SPAN - 1), bounds[of_text + 1]) - first
+    turn = np.cumsum(lengths) // (2 * WORDS_HELD)
+    for held in np.split(np.arange(len(first)), np.flatnonzero(np.diff(turn)) + 1):
+        own, steps = lengths[held], -(-lengths[held] // STEP)
+        rows = np.maximum(steps, SPAN)
+        within = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
+        laid = np.full(rows.sum() * STEP, FEATURES)
+        laid[np.repeat((np.cumsum(rows) - rows) * STEP, own) + within] = features(words[np.repeat(first[held], own) + within])
+        if len(held):
+            yield of_text[held], first[held], steps, laid.reshape(-1, STEP)
+
+
 def item_parts(words: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """Parts of about one size, none longer than a passage, with the places where they start."""
     parts = np.array_split(words, -(-len(words) // (STEP * SPAN)))
@@ -80,6 +113,16 @@ def random_basis(rank: int) -> np.ndarray:
     return np.random.default_rng(0).standard_normal((FEATURES, rank), np.float32)
 
 
+def tall_qr(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The QR decomposition of a matrix with a row for each word feature, in little more memory than that matrix."""
+    parts = [np.linalg.qr(rows) for rows in np.split(matrix, FEATURES // BLOCK)]
+    turns, r = np.linalg.qr(np.concatenate([own for _, own in parts]))
+    q = np.empty_like(matrix)
+    for (own, _), turn, rows in zip(parts, np.split(turns, len(parts)), np.split(q, len(parts))):
+        np.matmul(own, turn, out=rows)
+    return q, r
+
+
 def spread(texts: DataFrame, weights: np.ndarray, rank: int, basis: np.ndarray | None = None) -> np.ndarray:
     """``basis`` multiplied by the TF-IDF passages of all texts, each of length 1, and by their transpose.
 
@@ -119,7 +162,7 @@ def main_directions(texts: DataFrame, weights: np.ndarray, rank: int, known: np.
         basis = spread(texts, weights, rank, basis)
         if known is not None:
             basis -= known @ (known.T @ basis)
-        basis = np.linalg.qr(basis)[0]
+        basis = tall_qr(basis)[0]
     return basis
 
 
@@ -128,10 +171,14 @@ def word_vectors(sketch: np.ndarray, weights: np.ndarray, corpus: np.ndarray, ow
 
     Directions in which most documents differ count less, by the root of that difference.
     """
-    basis = np.column_stack([corpus, own])
-    squares = np.square(basis.T @ sketch).sum(axis=1)
+    squares = np.concatenate([np.square(basis.T @ sketch).sum(axis=1) for basis in (corpus, own)])
     scale = ((squares / max(squares.max(), 1e-9) + 0.1) ** -0.25).astype(np.float32)
-    return np.column_stack([weights[:, None] * (basis * scale), weights**2]).astype(np.float16), scale
+    vectors = np.empty((FEATURES, len(scale) + 1), np.float16)
+    for since, basis in ((0, corpus), (corpus.shape[1], own)):
+        for k in range(basis.shape[1]):
+            vectors[:, since + k] = weights * (basis[:, k] * scale[since + k])
+    vectors[:, -1] = weights**2
+    return vectors, scale
 
 
 def subspaces(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,16 +217,23 @@ def word_uses(docs: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts, total, n = Words(), np.zeros(FEATURES, np.int64), np.zeros((FEATURES, SKETCH), np.float32), 0
         for batch in batches:
-            for doc, value in zip(*(c.to_pylist() for c in batch.columns)):
-                w = words(value)
-                n += 1
+            docs, values = (c.to_pylist() for c in batch.columns)
+            n += len(docs)
+            for first, w, bounds in words.blocks(values):
+                own = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
                 if not len(w):
                     continue
-                found = np.unique(features(w))
-                counts[found] += 1
-                seeds = w.sum() + text.mix(np.arange(SKETCH // 64, dtype=np.uint64) + np.uint64((doc or 0) % 2**64))
-                signs = np.unpackbits(text.mix(seeds).view(np.uint8)).astype(np.float32) * 2 - 1
-                total[found] += signs / np.float32(len(found) ** 0.5)
+                # Every word feature of every text once, text by text.
+                keys = np.sort(own * FEATURES + features(w))
+                own, found = np.divmod(keys[np.flatnonzero(np.diff(keys, prepend=-1))], FEATURES)
+                counts += np.bincount(found, minlength=FEATURES)
+                ids = np.array([(doc or 0) % 2**64 for doc in docs[first : first + len(bounds) - 1]], np.uint64)
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(w)])[bounds]
+                seeds = np.diff(sums)[:, None] + text.mix(np.arange(SKETCH // 64, dtype=np.uint64) + ids[:, None])
+                signs = np.unpackbits(text.mix(seeds).view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+                ends = np.searchsorted(own, np.arange(len(bounds)))
+                for k in np.unique(own).tolist():
+                    total[found[ends[k] : ends[k + 1]]] += signs[k] / np.float32((ends[k + 1] - ends[k]) ** 0.5)
         rows = [(-1, n, None, None, None)]
         for block in range(0, FEATURES, BLOCK):
             found = block + np.flatnonzero(counts[block : block + BLOCK])
@@ -233,7 +287,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, close: float = CLO
     # A word that no document has cannot be found, so it hardly adds to an item's length.
     weights = (np.where(frequencies > 0, np.log((n + 1) / (frequencies + 1)), 0) + 0.1).astype(np.float32)
     sketch *= weights[:, None]
-    corpus = np.linalg.svd(sketch, full_matrices=False)[0][:, :CORPUS_RANK]
+    corpus, rest = tall_qr(sketch)
+    corpus = corpus @ np.linalg.svd(rest)[0][:, :CORPUS_RANK]
 
     benchmark = benchmark.select("item_id", "text")
     blocks = -(-benchmark.count() // ITEMS) or 1
@@ -248,7 +303,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, close: float = CLO
 
 def _matches(docs: DataFrame, items: list, sent: np.ndarray, scale: np.ndarray, close: float, common: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, vectors = Words(), sent.astype(np.float32)
+        # The last vector stands for no word.
+        words, vectors = Words(), np.concatenate([sent, np.zeros((1, sent.shape[1]), np.float16)]).astype(np.float32)
         given = [(i, w, word_places(w)) for i, value in items if len(w := words(value))]
         known = [(k, *part) for k, (_, w, _) in enumerate(given) for part in item_parts(w)]
         groups = []
@@ -260,45 +316,57 @@ def _matches(docs: DataFrame, items: list, sent: np.ndarray, scale: np.ndarray,
         vocabulary = np.unique(np.concatenate([w for _, w, _ in given] or [np.zeros(1, np.uint64)]))
         held_by = [np.searchsorted(vocabulary, np.unique(w)) for _, w, _ in given]
 
-        def near(w: np.ndarray) -> Iterator[np.ndarray]:
-            """Columns of close passages: the item's number, where it would start, and their cosine."""
-            for first in range(0, len(w), WORDS_HELD):
-                held = w[first : first + WORDS_HELD + STEP * (SPAN - 1)]
-                steps = step_sums(held, vectors)
+        def near(w: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+            """Close passages of the texts between ``bounds``: their text's and item's numbers, where the item would start, and cosine."""
+            for of_text, first, lengths_in_steps, laid in pieces(w, bounds):
+                steps = np.take(vectors, laid, axis=0).sum(axis=1)
+                piece = np.repeat(np.arange(len(first)), np.maximum(lengths_in_steps, SPAN))
+                step = np.arange(len(laid)) - np.searchsorted(piece, piece)
                 for span, group, directions, lengths, subjects in groups:
-                    whole, size, subject = subspaces(joined(steps, span))
+                    begins = np.flatnonzero(step < np.maximum(1, lengths_in_steps - span + 1)[piece])
+                    whole, size, subject = subspaces(sum(steps[k : len(steps) - span + 1 + k] for k in range(span))[begins])
                     product = whole @ directions
                     alike = product >= close * size[:, None]
                     alike |= product >= close * lengths
                     alike |= subject @ subjects >= CLOSE_SUBJECT
                     at, k = np.nonzero(alike)
-                    if len(at):
-                        yield group[k, 0], first + at * STEP - group[k, 1], product[at, k] / size[at]
+                    own = piece[begins[at]]
+                    yield of_text[own], group[k, 0], first[own] + step[begins[at]] * STEP - group[k, 1], product[at, k] / size[at]
 
         for batch in batches:
-            rows = []
-            for doc, value in zip(*(c.to_pylist() for c in batch.columns)):
-                w = words(value)
+            rows, (docs, values) = [], (c.to_pylist() for c in batch.columns)
+            for head, w, bounds in words.blocks(values):
                 place = np.minimum(np.searchsorted(vocabulary, w), len(vocabulary) - 1)
                 place[vocabulary[place] != w] = len(vocabulary)
-                for item, start, cosine in near(w):
+                for of_text, item, start, cosine in near(w, bounds):
                     order = np.argsort(item, kind="stable")
-                    for of_item in np.split(order, np.flatnonzero(np.diff(item[order])) + 1):
+                    for of_item in np.split(order, np.flatnonzero(np.diff(item[order])) + 1) if len(order) else []:
                         number = item[of_item[0]]
                         name, own, places = given[number]
-                        since = np.maximum(0, start[of_item] - STEP)
-                        until = np.minimum(start[of_item] + STEP * SPAN + len(own), len(w))
+                        since = np.maximum(bounds[of_text[of_item]], start[of_item] - STEP)
+                        until = np.minimum(start[of_item] + STEP * SPAN + len(own), bounds[of_text[of_item] + 1])
                         # A common subsequence has no more words than the passage shares with the item.
                         has = np.zeros(len(vocabulary) + 1, bool)
                         has[held_by[number]] = True
-                        shared = np.concatenate([[0], np.cumsum(has[place])])
-                        for k in np.flatnonzero(shared[until] - shared[since] >= common * len(own)).tolist():
+                        shared = np.flatnonzero(has[place])
+                        shares = np.searchsorted(shared, until) - np.searchsorted(shared, since)
+                        likely = np.flatnonzero(shares >= common * len(own)).tolist()
+                        # Overlapping passages can only have what all of them have together.
+                        reach: dict[int, tuple[int, int]] = {}
+                        for k in likely:
+                            a, b = reach.get(t := of_text[of_item[k]], (since[k], until[k]))
+                            reach[t] = min(a, since[k]), max(b, until[k])
+                        together = {t: common_subsequence(places, len(own), w[a:b]) for t, (a, b) in reach.items()}
+                        for k in likely:
+                            if together[of_text[of_item[k]]] < common * len(own):
+                                continue
                             passage = w[since[k] : until[k]]
                             share = common_subsequence(places, len(own), passage) / len(own)
                             if share >= common:
                                 answer = float(np.isin(own[-ANSWER_WORDS:], passage).mean())
                                 if share >= CERTAIN or answer >= ANSWER_COMMON:
-                                    rows.append((doc, name, min(1.0, max(0.0, float(cosine[of_item[k]]))), share, answer))
+                                    rows.append((docs[head + of_text[of_item[k]]], name,
+                                                 min(1.0, max(0.0, float(cosine[of_item[k]]))), share, answer))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], pa.int64() if k < 2 else pa.float64()) for k in range(5)],
                 names=["doc_id", "item_id", "cosine", "common", "answer"])

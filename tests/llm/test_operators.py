@@ -219,6 +219,31 @@ def test_reworded_items_that_share_only_common_words_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1000 + k, k) for k in range(20)}
 
 
+def test_contamination_search_compares_many_texts_at_once(spark):
+    # Made-up texts in one partition: short and empty ones between some that are longer than a piece.
+    items = [(k, prose(30_000 + k, 30 + k)) for k in range(5)]
+    given = [(k, " ".join([prose(k, 3 + k % 40), *([items[k % 5][1]] if k % 4 == 0 else []), prose(900 + k, k % 7)]))
+             for k in range(400)] + [(401, ""), (402, None)]
+    given += [(500 + k, f"{prose(k, 7_950 + 10 * k)} {items[k][1]} {prose(50 + k, 9_000)}") for k in range(5)]
+    docs = spark.createDataFrame(given, "doc_id bigint, text string").coalesce(1)
+    found = contamination.find_contamination(docs, spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k % 5) for k in range(0, 400, 4)} | {(500 + k, k) for k in range(5)}
+
+    values, blocks = [t for _, t in given[:400]], []
+    for first, words, bounds in contamination.Words().blocks(values):
+        blocks.append(len(bounds) - 1)
+        for k, value in enumerate(values[first : first + blocks[-1]]):
+            assert np.array_equal(words[bounds[k] : bounds[k + 1]], contamination.Words()(value))
+    assert sum(blocks) == 400 and len(blocks) < 10
+
+
+def test_decomposition_by_blocks_is_one_of_the_whole_matrix():
+    matrix = np.random.default_rng(3).standard_normal((contamination.FEATURES, 24), np.float32)
+    matrix[:, 5] = matrix[:, 4]
+    q, r = contamination.tall_qr(matrix)
+    assert np.abs(q @ r - matrix).max() < 1e-4 and np.abs(q.T @ q - np.eye(24)).max() < 1e-4
+
+
 def test_every_document_shapes_the_space_of_the_contamination_search(spark):
     # Made-up texts: each of the 40 words stands in 150 texts, always next to the same other one.
     pairs = [(f"left{k}", f"right{k}") for k in range(20)]
