@@ -113,14 +113,20 @@ def random_basis(rank: int) -> np.ndarray:
     return np.random.default_rng(0).standard_normal((FEATURES, rank), np.float32)
 
 
-def tall_qr(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The QR decomposition of a matrix with a row for each word feature, in little more memory than that matrix."""
-    parts = [np.linalg.qr(rows) for rows in np.split(matrix, FEATURES // BLOCK)]
-    turns, r = np.linalg.qr(np.concatenate([own for _, own in parts]))
-    q = np.empty_like(matrix)
-    for (own, _), turn, rows in zip(parts, np.split(turns, len(parts)), np.split(q, len(parts))):
-        np.matmul(own, turn, out=rows)
-    return q, r
+def orthonormal(matrix: np.ndarray, by_size: bool = False) -> np.ndarray:
+    """Columns at right angles for a matrix with a row for each word feature, as from its QR decomposition.
+
+    With ``by_size`` they are its left singular vectors. Blocks of rows are decomposed one at a
+    time in double precision, so that this takes little more memory than the result.
+    """
+    blocks = np.split(matrix, FEATURES // BLOCK)
+    turns, r = np.linalg.qr(np.concatenate([np.linalg.qr(rows.astype(np.float64), mode="r") for rows in blocks]))
+    if by_size:
+        turns = turns @ np.linalg.svd(r)[0]
+    found = np.empty_like(matrix)
+    for rows, turn, out in zip(blocks, np.split(turns, len(blocks)), np.split(found, len(blocks))):
+        out[:] = np.linalg.qr(rows.astype(np.float64))[0] @ turn
+    return found
 
 
 def spread(texts: DataFrame, weights: np.ndarray, rank: int, basis: np.ndarray | None = None) -> np.ndarray:
@@ -162,7 +168,7 @@ def main_directions(texts: DataFrame, weights: np.ndarray, rank: int, known: np.
         basis = spread(texts, weights, rank, basis)
         if known is not None:
             basis -= known @ (known.T @ basis)
-        basis = tall_qr(basis)[0]
+        basis = orthonormal(basis)
     return basis
 
 
@@ -287,8 +293,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, close: float = CLO
     # A word that no document has cannot be found, so it hardly adds to an item's length.
     weights = (np.where(frequencies > 0, np.log((n + 1) / (frequencies + 1)), 0) + 0.1).astype(np.float32)
     sketch *= weights[:, None]
-    corpus, rest = tall_qr(sketch)
-    corpus = corpus @ np.linalg.svd(rest)[0][:, :CORPUS_RANK]
+    corpus = orthonormal(sketch, by_size=True)[:, :CORPUS_RANK]
 
     benchmark = benchmark.select("item_id", "text")
     blocks = -(-benchmark.count() // ITEMS) or 1

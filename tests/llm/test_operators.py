@@ -237,11 +237,14 @@ def test_contamination_search_compares_many_texts_at_once(spark):
     assert sum(blocks) == 400 and len(blocks) < 10
 
 
-def test_decomposition_by_blocks_is_one_of_the_whole_matrix():
-    matrix = np.random.default_rng(3).standard_normal((contamination.FEATURES, 24), np.float32)
+def test_decomposition_by_blocks_equals_that_of_the_whole_matrix():
+    matrix = np.random.default_rng(3).standard_normal((contamination.FEATURES, 24), np.float32) * np.arange(1, 25, dtype=np.float32)
+    for got, whole in ((contamination.orthonormal(matrix), np.linalg.qr(matrix)[0]),
+                       (contamination.orthonormal(matrix, by_size=True), np.linalg.svd(matrix, full_matrices=False)[0])):
+        assert np.abs(np.abs(got) - np.abs(whole)).max() < 1e-6
     matrix[:, 5] = matrix[:, 4]
-    q, r = contamination.tall_qr(matrix)
-    assert np.abs(q @ r - matrix).max() < 1e-4 and np.abs(q.T @ q - np.eye(24)).max() < 1e-4
+    got = contamination.orthonormal(matrix)
+    assert np.abs(got.T @ got - np.eye(24)).max() < 1e-4
 
 
 def test_every_document_shapes_the_space_of_the_contamination_search(spark):
