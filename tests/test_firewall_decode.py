@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import re
 from datetime import datetime
 
 import pytest
@@ -154,3 +156,26 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir, partitions):
     moved = fw.fw_traffic(frame.repartition(partitions))
     assert base.exceptAll(moved).count() == 0 and moved.exceptAll(base).count() == 0
     assert tr.top_sources(base, REPORT_NOW).collect() == tr.top_sources(moved, REPORT_NOW).collect()
+
+
+def test_quoted_and_plain_fields_keep_their_places(spark):
+    # Made-up payloads of few characters, so that quotes and commas meet in every way.
+    pick = random.Random(1)
+    payloads = ["1," + "".join(pick.choices('",,a\n', k=pick.randint(0, 12))) for _ in range(3000)]
+
+    def split(payload):
+        out, rest = [], payload
+        while rest is not None:
+            quoted = re.match(r'"((?:[^"]|"")*+)(?:"([^,]*))?', rest)
+            end = quoted.end() if quoted else len(rest.split(",")[0])
+            out.append(quoted[1].replace('""', '"') + (quoted[2] or "") if quoted else rest[:end])
+            rest = rest[end + 1:] if end < len(rest) else None
+        return out
+
+    rows = spark.createDataFrame([(p,) for p in payloads], "p string")
+    got = rows.select("p", fw.split_csv(F.col("p")).alias("fields")).collect()
+    assert [(r.p, r.fields) for r in got] == [(p, split(p)) for p in payloads]
+    # The work for a quoted line follows its quoted fields, not all of them.
+    line = "1," + "a," * 100 + '"b,c",' + "d," * 100
+    tokens = spark.createDataFrame([(line,)], "p string").select(F.regexp_extract_all("p", F.lit(fw.CSV_FIELD), 1)).first()[0]
+    assert len(tokens) == 3
