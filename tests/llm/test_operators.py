@@ -139,6 +139,22 @@ def test_near_duplicates_equal_all_pairs(docs, empty, rows):
     assert near_duplicates.group_near_duplicates(empty).count() == 0
 
 
+def test_documents_with_a_common_passage_are_not_compared(spark, monkeypatch):
+    compared = []
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return verified(pairs, *args)
+
+    verified = near_duplicates.verified
+    monkeypatch.setattr(near_duplicates, "verified", counted)
+    passage = prose(1, 70)
+    rows = [(k, f"{passage} {prose(100 + k, 50)}") for k in range(200)] + [(200, f"{passage} {prose(100, 50)} more")]
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: k % 200 for k in range(201)}
+    assert sum(compared) == 1
+
+
 def test_repeats_equal_a_scan_of_all_windows(docs, empty, rows):
     seen, expected = set(), {}
     for i, t in sorted({(i, t or "") for i, t in rows}, key=lambda r: (r[0] is not None, r[0] or 0)):
