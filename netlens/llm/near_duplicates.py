@@ -173,7 +173,7 @@ def verified(pairs: DataFrame, docs: DataFrame, percent: int, shingle_words: int
 
 
 def rare_words(sketches: DataFrame, classes: DataFrame) -> DataFrame:
-    """word, id, n and parity of the shared sketch words that an alike pair of ``classes`` can't do without.
+    """word and id of the shared sketch words that an alike pair of ``classes`` can't do without.
 
     Of words that the same classes hold, one is enough.
     """
@@ -190,7 +190,7 @@ def rare_words(sketches: DataFrame, classes: DataFrame) -> DataFrame:
     holders = [F.count("*").alias("holders"), *(F.bit_xor(F.xxhash64("set", F.lit(k))).alias(f"sum_{k}") for k in (0, 1))]
     groups = (rare.groupBy("word").agg(*holders).where("holders > 1")
               .groupBy("holders", "sum_0", "sum_1").agg(F.min("word").alias("word")).select("word"))
-    return text.saved(rare.join(groups, "word").join(classes, "set").select("word", "id", "n", "parity"), "near-duplicates")
+    return text.saved(rare.join(groups, "word").join(classes.select("set", "id"), "set").select("word", "id"), "near-duplicates")
 
 
 def can_be_alike(percent: int) -> Column:
@@ -203,25 +203,21 @@ def can_be_alike(percent: int) -> Column:
             & ((100 + percent) * different <= (100 - percent) * (F.col("n") + F.col("own_n"))))
 
 
-def _pairs(own: DataFrame, held: DataFrame, condition: Column, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets with an equal word that can be alike enough."""
-    own = own.select("word", *(F.col(c).alias(f"own_{c}") for c in own.columns if c != "word"))
-    return (own.join(held, "word").where(condition & can_be_alike(percent))
-            .select(F.least("id", "own_id").alias("a"), F.greatest("id", "own_id").alias("b")).distinct())
-
-
-def with_centres(held: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each word's holders with the one that holds the most words.
+def with_centres(held: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each word's holders with the one that holds the most words, if they can be alike enough.
 
     The text that many edited copies stem from is one: each copy is like it.
     """
     met = held.groupBy("id").agg(F.count("*").alias("met"))
-    centres = (held.join(met, "id").groupBy("word").agg(F.max(F.struct("met", "id", "n", "parity")).alias("centre"))
-               .select("word", "centre.id", "centre.n", "centre.parity"))
-    return _pairs(centres, held, F.col("id") != F.col("own_id"), percent)
+    centres = held.join(met, "id").groupBy("word").agg(F.max(F.struct("met", "id")).alias("centre")).select("word", "centre.id")
+    pairs = (held.join(centres.withColumnRenamed("id", "own_id"), "word").where("id <> own_id")
+             .select(F.least("id", "own_id").alias("id"), F.greatest("id", "own_id").alias("own_id")).distinct())
+    about = classes.select("id", "n", "parity")
+    return (pairs.join(about, "id").join(about.toDF("own_id", "own_n", "own_parity"), "own_id")
+            .where(can_be_alike(percent)).select(F.col("id").alias("a"), F.col("own_id").alias("b")))
 
 
-def across_components(held: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def across_components(held: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """All pairs (a, b) with an equal sketch word that are in different components and can be alike enough.
 
     The component most seen among a word's holders is not compared within itself.
@@ -231,10 +227,12 @@ def across_components(held: DataFrame, components: DataFrame, percent: int) -> D
     mixed = (held.groupBy("word", "component").agg(F.count("*").alias("n")).groupBy("word")
              .agg(F.count("*").alias("components"), F.max(F.struct("n", "component")).alias("most"))
              .where("components > 1").select("word", F.col("most.component").alias("most")))
-    held = text.saved(held.join(mixed, "word"), "near-duplicates")
+    held = text.saved(held.join(mixed, "word").join(classes.select("id", "n", "parity"), "id"), "near-duplicates")
+    own = held.where("component <> most").select(
+        "word", *(F.col(c).alias(f"own_{c}") for c in ("id", "n", "component", "parity")))
     once = (F.col("component") == F.col("most")) | (F.col("own_id") < F.col("id"))
-    own = held.where("component <> most").drop("most")
-    return _pairs(own, held, (F.col("component") != F.col("own_component")) & once, percent)
+    return (own.join(held, "word").where((F.col("component") != F.col("own_component")) & once & can_be_alike(percent))
+            .select(F.least("id", "own_id").alias("a"), F.greatest("id", "own_id").alias("b")).distinct())
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -262,9 +260,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words
         texts = docs.select(F.col("key").alias("doc_id"), "text")
         return text.saved(verified(text.saved(pairs, "near-duplicates"), texts, percent, shingle_words), "near-duplicates")
 
-    tried = text.saved(with_centres(held, percent), "near-duplicates")
+    tried = text.saved(with_centres(held, classes, percent), "near-duplicates")
     links = confirmed(tried)
-    rest = across_components(held, connected_components(links), percent).join(tried, ["a", "b"], "left_anti")
+    rest = across_components(held, classes, connected_components(links), percent).join(tried, ["a", "b"], "left_anti")
     links = links.union(confirmed(rest))
 
     names = classes.select("id", "class_id")
